@@ -81,7 +81,8 @@ def latest_per_symbol(view: DataFrame) -> DataFrame:
     aggregate keeps one candidate per symbol per task, so a hot symbol costs
     no more than any other."""
     values = [c for c in TRADE_COLUMNS if c != "symbol"]
-    best = F.max(F.struct(*[F.col(c) for c in values])).alias("_w")
+    ranked = ["timestamp"] + [c for c in values if c != "timestamp"]
+    best = F.max(F.struct(*[F.col(c) for c in ranked])).alias("_w")
     return view.groupBy("symbol").agg(best).select(
         "symbol", *[F.col("_w")[c].alias(c) for c in values]
     )
