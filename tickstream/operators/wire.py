@@ -74,7 +74,8 @@ def inspect_records(records: DataFrame) -> DataFrame:
             F.struct(
                 F.hex(F.col("key")).alias("key"),
                 F.struct("data", "type").alias("envelope"),
-            )
+            ),
+            {"ignoreNullFields": "false"},
         ),
     )
     return dec.select(*POSITION, "key", "decodable", "data", "type", preview.alias("preview"))
@@ -84,7 +85,9 @@ def envelope_preview(records: DataFrame) -> DataFrame:
     """Decoded records as JSON text ``{"data": [...], "type": ...}``; NULL
     when the value is missing or undecodable.  Per row, so it streams."""
     dec = decode_records(records, QUARANTINE)
-    preview = F.when(F.col("decodable"), F.to_json(F.struct("data", "type")))
+    preview = F.when(
+        F.col("decodable"), F.to_json(F.struct("data", "type"), {"ignoreNullFields": "false"})
+    )
     return dec.select(*POSITION, preview.alias("preview"))
 
 
