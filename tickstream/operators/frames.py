@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import json_frames as jf
 from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators.keyed import last_write_wins
+from tickstream.operators.sizing import spread, where_evaluated
 from tickstream.schemas import TRADE_COLUMNS
 
 FRAME_ORDER = ["received_at", "frame_id", "pos"]
@@ -29,7 +30,7 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     (length of data for admitted frames).  Keeps the frame's own columns.
     """
     env = jf.envelope_variant(F.col("raw"))
-    staged = frames.withColumn("_env", env).withColumn(
+    staged = spread(frames).withColumn("_env", env).withColumn(
         "_items", jf.trade_variants(F.col("_env")["data"])
     )
     reason = jf.rejection_reason(F.col("_env"), F.col("_items"))
@@ -65,7 +66,7 @@ def admit_frames(frames: DataFrame) -> DataFrame:
 def conform_frames(frames: DataFrame) -> DataFrame:
     """Every wire-schema violation of every trade, for frames that are JSON
     objects whose ``data`` is an array: ``(frame_id, pos, field, issue)``."""
-    checked = inspect_frames(frames).where(F.col("_items").isNotNull())
+    checked = where_evaluated(inspect_frames(frames), F.col("_items").isNotNull())
     per_trade = checked.select(
         "frame_id", F.posexplode("_items").alias("pos", "x")
     )
@@ -80,14 +81,14 @@ def conform_frames(frames: DataFrame) -> DataFrame:
 
 def quarantine(frames: DataFrame) -> DataFrame:
     """Rejected frames, text unchanged, with the reason."""
-    out = inspect_frames(frames).where(~F.col("admitted"))
+    out = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
     out = out.select("frame_id", "conn_id", "received_at", "raw", "reason")
     return out.dropDuplicates(["frame_id"])
 
 
 def rejection_summary(frames: DataFrame) -> DataFrame:
     """Rejected frames per UTC hour of landing and reason."""
-    rej = inspect_frames(frames).where(~F.col("admitted"))
+    rej = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
     hour = F.date_trunc("hour", F.col("received_at")).alias("hour")
     return (
         rej.select(hour, "reason", "frame_id")
@@ -98,7 +99,7 @@ def rejection_summary(frames: DataFrame) -> DataFrame:
 
 def frame_progress(frames: DataFrame) -> DataFrame:
     """Admitted frames with trades: how many, and the first trade's symbol."""
-    out = inspect_frames(frames).where(F.col("admitted") & (F.col("trades") > 0))
+    out = where_evaluated(inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0))
     out = out.select(
         "frame_id",
         F.col("trades").cast("int").alias("trades"),
@@ -115,8 +116,7 @@ def repeated_frames(frames: DataFrame) -> DataFrame:
     the text itself, so the comparison stays byte for byte.
     """
     admitted = (
-        inspect_frames(frames)
-        .where(F.col("admitted") & (F.col("trades") > 0))
+        where_evaluated(inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0))
         .select("frame_id", "received_at", "raw", F.sha2(F.col("raw"), 256).alias("digest"))
     )
     repeated_digests = (
@@ -143,9 +143,12 @@ def frame_trades(frames: DataFrame) -> DataFrame:
     Columns: ``frame_id, conn_id, received_at, pos`` and the stored trade
     columns.  Copies of a frame give equal rows.
     """
-    adm = inspect_frames(frames).where(F.col("admitted"))
-    per_trade = adm.select(
-        "frame_id", "conn_id", "received_at", F.posexplode("data").alias("pos", "trade")
+    checked = inspect_frames(frames)
+    per_trade = checked.select(
+        "frame_id",
+        "conn_id",
+        "received_at",
+        F.posexplode(F.when(F.col("admitted"), F.col("data"))).alias("pos", "trade"),
     )
     return per_trade.select(
         "frame_id",
@@ -158,7 +161,7 @@ def frame_trades(frames: DataFrame) -> DataFrame:
 
 def admitted_envelopes(frames: DataFrame) -> DataFrame:
     """Admitted frames with the envelope ``struct(data, type)`` to publish."""
-    adm = inspect_frames(frames).where(F.col("admitted"))
+    adm = where_evaluated(inspect_frames(frames), F.col("admitted"))
     return adm.select(
         "frame_id", "conn_id", "received_at", "raw", F.struct("data", "type").alias("envelope")
     )

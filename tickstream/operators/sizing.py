@@ -18,3 +18,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Per-row work that is CPU-heavy (JSON checks, Avro decoding) should use
+    every core.  A large input already arrives in many file splits and is left
+    alone; an input with fewer splits than cores (a small file with one row
+    group, a small micro-batch) is spread round-robin first.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def where_evaluated(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, tested on ``df``'s output.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, with the computation copied into the filter, so costly
+    checks would run twice.  Filtering through a generator (one row when the
+    condition holds, none otherwise) keeps the test above the projection.
+    """
+    gate = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", gate.alias("_gate")).drop("_gate")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import avro
 from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators.keyed import last_write_wins
+from tickstream.operators.sizing import spread
 from tickstream.schemas import TRADE_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -32,7 +33,7 @@ def decode_records(records: DataFrame, mode: str = FAIL) -> DataFrame:
     """
     if mode not in (FAIL, QUARANTINE):
         raise ValueError(f"mode must be {FAIL!r} or {QUARANTINE!r}, not {mode!r}")
-    dec = records.withColumn("_dec", avro.decode_envelope(F.col("value")))
+    dec = spread(records).withColumn("_dec", avro.decode_envelope(F.col("value")))
     status = F.col("_dec")["status"]
     if mode == FAIL:
         status = F.when(

@@ -65,20 +65,31 @@ def admit_frames_stream(spark: SparkSession, base: str) -> DataFrame:
 def frame_progress_stream(spark: SparkSession, base: str) -> DataFrame:
     """Trade count and lead symbol of each published frame, continuously."""
     run = new_run_dir(spark, "progress")
-    rows = sf.progress_rows(_frames_stream(spark, base))
-    run_to_end(sf.start_per_batch(spark, rows, f"{run}/out", sf.PROGRESS, f"{run}/checkpoint", ["frame_id"]))
+    run_to_end(
+        sf.start_per_batch(
+            spark, _frames_stream(spark, base), sf.progress_rows, f"{run}/out", sf.PROGRESS,
+            f"{run}/checkpoint", ["frame_id"],
+        )
+    )
     return sf.latest_rows(BatchTable(spark, f"{run}/out", sf.PROGRESS), ["frame_id"])
 
 
 def subscribed_trades_stream(spark: SparkSession, base: str) -> DataFrame:
     """Normalised trades of valid watchlist symbols from the frame stream."""
     run = new_run_dir(spark, "subscribed")
-    rows = sf.subscribed_rows(_frames_stream(spark, base), valid_symbols(spark, base))
+    valid = valid_symbols(spark, base).persist()
     run_to_end(
         sf.start_per_batch(
-            spark, rows, f"{run}/out", sf.SUBSCRIBED_TRADE, f"{run}/checkpoint", ["frame_id", "pos"]
+            spark,
+            _frames_stream(spark, base),
+            lambda batch: sf.subscribed_rows(batch, valid),
+            f"{run}/out",
+            sf.SUBSCRIBED_TRADE,
+            f"{run}/checkpoint",
+            ["frame_id", "pos"],
         )
     )
+    valid.unpersist()
     return sf.latest_rows(BatchTable(spark, f"{run}/out", sf.SUBSCRIBED_TRADE), ["frame_id", "pos"])
 
 
@@ -190,9 +201,13 @@ def read_topic_records(spark: SparkSession, base: str) -> DataFrame:
     offset, positions and bytes unchanged."""
     run = new_run_dir(spark, "topic_records")
     cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    rows = _records_stream(spark, base).select(*cols)
-    schema = rows.schema
-    run_to_end(sf.start_per_batch(spark, rows, f"{run}/out", schema, f"{run}/checkpoint", wire.POSITION))
+    source = _records_stream(spark, base)
+    schema = source.select(*cols).schema
+    run_to_end(
+        sf.start_per_batch(
+            spark, source, lambda b: b.select(*cols), f"{run}/out", schema, f"{run}/checkpoint", wire.POSITION
+        )
+    )
     return sf.latest_rows(BatchTable(spark, f"{run}/out", schema), wire.POSITION)
 
 

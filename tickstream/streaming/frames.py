@@ -4,6 +4,8 @@ batch tables (or a file sink) under a checkpoint."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from pyspark.sql.types import (
 
 from tickstream.operators import frames as fr
 from tickstream.operators.symbols import keep_valid_symbols
+from tickstream.operators.sizing import where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.publish import QUARANTINED_FRAME
 from tickstream.streaming.runner import available_now
@@ -100,25 +103,28 @@ def start_admission(
 
 def start_per_batch(
     spark: SparkSession,
-    rows: DataFrame,
+    source: DataFrame,
+    job: Callable[[DataFrame], DataFrame],
     out_path: str,
     schema: StructType,
     checkpoint: str,
     key: list[str],
 ) -> StreamingQuery:
-    """Write a per-row stream to a batch table, copies within a batch removed."""
+    """Run the per-row ``job`` on every micro-batch of ``source`` and write
+    its rows to a batch table, copies within a batch removed.  The job runs
+    on the batch DataFrame, so it is spread over all cores like a batch job."""
     out = BatchTable(spark, out_path, schema)
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        out.write_batch(batch.dropDuplicates(key), writer, batch_id)
+        out.write_batch(job(batch).dropDuplicates(key), writer, batch_id)
 
-    return available_now(rows.writeStream.foreachBatch(each_batch), checkpoint)
+    return available_now(source.writeStream.foreachBatch(each_batch), checkpoint)
 
 
 def progress_rows(frames: DataFrame) -> DataFrame:
-    """Per-row progress report of a frame stream (admitted, with trades)."""
-    checked = fr.inspect_frames(frames).where(F.col("admitted") & (F.col("trades") > 0))
+    """Per-row progress report of frames (admitted, with trades)."""
+    checked = where_evaluated(fr.inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0))
     return checked.select(
         "frame_id",
         F.col("trades").cast("int").alias("trades"),
@@ -127,8 +133,8 @@ def progress_rows(frames: DataFrame) -> DataFrame:
 
 
 def subscribed_rows(frames: DataFrame, valid: DataFrame) -> DataFrame:
-    """Normalised trades of valid symbols from a frame stream (stream-static
-    semi-join against the validated watchlist)."""
+    """Normalised trades of valid symbols from frames (a semi-join against
+    the validated watchlist, broadcast after a size check)."""
     trades = fr.frame_trades(frames).select(
         "frame_id", "pos", "symbol", "price", "timestamp", "volume", "trading_condition"
     )

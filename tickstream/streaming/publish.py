@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tickstream.functions.avro import encode_envelope
 from tickstream.operators.frames import inspect_frames
 from tickstream.schemas import TOPIC_RECORD
+from tickstream.operators.sizing import where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.runner import available_now
 
@@ -60,7 +61,7 @@ def kafka_sink_options(
 def publishable(frames: DataFrame, topic: str) -> DataFrame:
     """Admitted frames as topic records: key NULL, the encoded value, the
     topic, and archive positions (see the module notes)."""
-    checked = inspect_frames(frames).where(F.col("admitted"))
+    checked = where_evaluated(inspect_frames(frames), F.col("admitted"))
     return checked.select(
         F.lit(None).cast("binary").alias("key"),
         encode_envelope(F.struct("data", "type")).alias("value"),
@@ -73,7 +74,7 @@ def publishable(frames: DataFrame, topic: str) -> DataFrame:
 
 
 def rejected(frames: DataFrame) -> DataFrame:
-    checked = inspect_frames(frames).where(~F.col("admitted"))
+    checked = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
     return checked.select("frame_id", "conn_id", "received_at", "raw", "reason")
 
 
