@@ -249,3 +249,15 @@ def test_batch_write_is_idempotent(spark, tmp_path):
     assert t.view().count() == 1
     t.ensure("trading", "trades_idem")
     assert spark.catalog.tableExists("trading.trades_idem")
+
+
+def test_kafka_options():
+    from tickstream.sources import kafka_source_options
+    from tickstream.streaming.publish import kafka_sink_options
+
+    src = kafka_source_options("broker:29092", "trades", {0: 5, 3: 0})
+    assert src["subscribe"] == "trades" and src["failOnDataLoss"] == "false"
+    assert json.loads(src["startingOffsets"]) == {"trades": {"0": 5, "3": 0}}
+    assert kafka_source_options("b", "t")["startingOffsets"] == "earliest"
+    sink = kafka_sink_options("broker:29092", "trades")
+    assert sink["kafka.retries"] == "3" and sink["kafka.linger.ms"] == "50" and sink["kafka.batch.size"] == "16384"

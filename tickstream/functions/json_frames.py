@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickstream.functions.trade_fields import narrow_float
+
 # Rejection reasons, in the order the checks run; the first failing one wins.
 NOT_JSON = "not_json"
 NO_DATA = "no_data"
@@ -140,9 +142,9 @@ def typed_trades(items: Column) -> Column:
                 F.try_variant_get(x["c"], "$", "array<string>"),
             ).alias("c"),
             F.when(_is_string(x["s"]), F.variant_get(x["s"], "$", "string")).alias("s"),
-            F.when(_is_number(x["p"]), F.variant_get(x["p"], "$", "double").cast("float")).alias("p"),
+            F.when(_is_number(x["p"]), narrow_float(F.variant_get(x["p"], "$", "double"))).alias("p"),
             F.when(_is_integer(x["t"]), F.variant_get(x["t"], "$", "bigint")).alias("t"),
-            F.when(_is_number(x["v"]), F.variant_get(x["v"], "$", "double").cast("float")).alias("v"),
+            F.when(_is_number(x["v"]), narrow_float(F.variant_get(x["v"], "$", "double"))).alias("v"),
         )
 
     return F.when(

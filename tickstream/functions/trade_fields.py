@@ -40,3 +40,9 @@ def normalized_trade_columns(trade: str = "trade") -> list[Column]:
         t["v"].alias("volume"),
         join_conditions(t["c"]).alias("trading_condition"),
     ]
+
+
+def lead_symbol(data: Column) -> Column:
+    """Symbol of the first trade of a trade list; NULL for an empty list
+    (``get`` returns NULL where ``[0]`` would fail under ANSI mode)."""
+    return F.get(data, 0)["s"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import json_frames as jf
-from tickstream.functions.trade_fields import normalized_trade_columns
+from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns
 from tickstream.operators.keyed import last_write_wins
 from tickstream.operators.sizing import spread, where_evaluated
 from tickstream.schemas import TRADE_COLUMNS
@@ -103,7 +103,7 @@ def frame_progress(frames: DataFrame) -> DataFrame:
     out = out.select(
         "frame_id",
         F.col("trades").cast("int").alias("trades"),
-        F.get(F.col("data"), 0)["s"].alias("lead_symbol"),
+        lead_symbol(F.col("data")).alias("lead_symbol"),
     )
     return out.dropDuplicates(["frame_id"])
 

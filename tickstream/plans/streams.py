@@ -20,7 +20,8 @@ from tickstream.streaming.batch_table import BatchTable
 from tickstream.streaming.ingest import from_offsets, start_ingest
 from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.streaming.publish import QUARANTINED_FRAME, start_publish
-from tickstream.streaming.runner import available_now, run_to_end
+from tickstream.streaming.runner import run_to_end
+from tickstream.streaming.topic import start_preview
 from tickstream.workspace import new_run_dir
 
 TOPIC = "trades"
@@ -111,7 +112,10 @@ def publish_frames_stream(spark: SparkSession, base: str) -> DataFrame:
     rejected frames quarantined.  Returns the published records."""
     run = new_run_dir(spark, "publish")
     _publish(spark, base, run)
-    return BatchTable(spark, f"{run}/topic", TOPIC_RECORD).read().select("key", "value", "topic")
+    published = BatchTable(spark, f"{run}/topic", TOPIC_RECORD).read()
+    # A frame landing again in a later micro-batch is published again as an
+    # exact copy of its record (same offset); the topic holds it once.
+    return published.dropDuplicates(["topic", "partition", "offset"]).select("key", "value", "topic")
 
 
 def feed_to_table_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +219,5 @@ def topic_preview_stream(spark: SparkSession, base: str) -> DataFrame:
     """Decoded topic records as JSON text, streamed to an in-memory sink."""
     run = new_run_dir(spark, "preview")
     name = "topic_preview_" + run.rsplit("-", 1)[-1]
-    rows = wire.envelope_preview(_records_stream(spark, base))
-    w = rows.writeStream.format("memory").outputMode("append")
-    run_to_end(available_now(w, f"{run}/checkpoint", name))
+    run_to_end(start_preview(_records_stream(spark, base), f"{run}/checkpoint", name, "memory"))
     return spark.table(name).dropDuplicates(wire.POSITION)

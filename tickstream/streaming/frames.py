@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tickstream.functions.trade_fields import lead_symbol
 from tickstream.operators import frames as fr
 from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.operators.sizing import where_evaluated
@@ -128,7 +129,7 @@ def progress_rows(frames: DataFrame) -> DataFrame:
     return checked.select(
         "frame_id",
         F.col("trades").cast("int").alias("trades"),
-        F.get(F.col("data"), 0)["s"].alias("lead_symbol"),
+        lead_symbol(F.col("data")).alias("lead_symbol"),
     )
 
 

@@ -25,6 +25,7 @@ from tickstream.operators.frames import inspect_frames
 from tickstream.schemas import TOPIC_RECORD
 from tickstream.operators.sizing import where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
+from tickstream.streaming.retry import with_retries
 from tickstream.streaming.runner import available_now
 
 QUARANTINED_FRAME = StructType(
@@ -87,12 +88,16 @@ def start_publish(
     topic: str,
     attempts: int = 3,
     delay_s: float = 5.0,
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Publish a stream of landed frames to a topic archive at ``topic_path``.
+    """Publish a stream of landed frames to a topic archive at ``topic_path``,
+    or to Kafka when ``kafka_options`` (see :func:`kafka_sink_options`) are
+    given.
 
     Each micro-batch is written whole or rewritten whole on retry, so when the
     query stops every admitted frame of every committed batch is in the
-    topic.  Copies of a frame within a batch are published once."""
+    topic (a Kafka write returns once the producer has flushed).  Copies of a
+    frame within a batch are published once."""
     records = BatchTable(spark, topic_path, TOPIC_RECORD)
     quarantine = BatchTable(spark, quarantine_path, QUARANTINED_FRAME)
     writer = writer_id(checkpoint)
@@ -100,7 +105,16 @@ def start_publish(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         staged = batch.dropDuplicates(["frame_id"]).persist()
         try:
-            records.write_batch(publishable(staged, topic), writer, batch_id, attempts, delay_s)
+            out = publishable(staged, topic)
+            if kafka_options:
+                with_retries(
+                    lambda: out.select("key", "value").write.format("kafka").options(**kafka_options).save(),
+                    attempts,
+                    delay_s,
+                    what=f"publish of batch {batch_id}",
+                )
+            else:
+                records.write_batch(out, writer, batch_id, attempts, delay_s)
             quarantine.write_batch(rejected(staged), writer, batch_id, attempts, delay_s)
         finally:
             staged.unpersist()
