@@ -104,12 +104,12 @@ def collapse_loss(stored: DataFrame) -> DataFrame:
     """Per symbol: trades received, keys kept, trades overwritten, and volume
     received versus volume kept by the keyed upsert.
 
-    Rows are first clustered by ``(symbol, timestamp)``; removing exact copies
-    and collapsing each key then both run on that one clustering, so only the
-    final per-symbol sums shuffle again (after a partial aggregate).
+    Three aggregations, each with a partial phase before its exchange: exact
+    copies collapse per ``(symbol, timestamp, frame_id, pos)``, trades collapse
+    per key, keys sum per symbol.  However many copies or trades pile onto one
+    key or symbol, each task sends at most one partial row per group.
     """
-    clustered = stored.repartition("symbol", "timestamp")
-    trades = clustered.groupBy("symbol", "timestamp", "frame_id", "pos").agg(
+    trades = stored.groupBy("symbol", "timestamp", "frame_id", "pos").agg(
         F.max("volume").alias("volume")
     )
     per_key = trades.groupBy("symbol", "timestamp").agg(

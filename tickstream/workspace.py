@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary one if unset."""
+    """The session's checkpoint folder.  A local session without one gets a
+    new temporary folder; a cluster session without one is an error."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -25,6 +26,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs keep checkpoints and their tables there"
+            )
         root = tempfile.mkdtemp(prefix="tickstream-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
