@@ -16,13 +16,20 @@ def join_conditions(conditions: Column) -> Column:
     return F.array_join(conditions, ",")
 
 
+# Largest magnitude of epoch milliseconds a timestamp (microseconds in a
+# 64-bit long) can hold.
+MAX_TIMESTAMP_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp, exact to the microsecond.
 
     Dividing by 1000 and casting goes through a double and can land one
-    microsecond low; ``timestamp_millis`` is integer arithmetic.
+    microsecond low; ``timestamp_millis`` is integer arithmetic.  A value a
+    timestamp cannot hold gives NULL instead of failing the job.
     """
-    return F.timestamp_millis(millis)
+    in_range = F.abs(millis) <= F.lit(MAX_TIMESTAMP_MILLIS)
+    return F.when(in_range, F.timestamp_millis(F.when(in_range, millis)))
 
 
 def narrow_float(value: Column) -> Column:
