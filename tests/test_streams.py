@@ -99,3 +99,72 @@ def test_subscribed_trades_stream(spark, base):
         if t["symbol"] in valid
     }
     assert got == want
+
+
+@pytest.mark.parametrize("files", [3, 7])
+def test_ingest_restarts_across_many_batches(spark, base, tmp_path, files):
+    """The archive landed as several files, ingested one file per micro-batch;
+    the first run stops after writing (not committing) batch 1, the second
+    after writing the last batch; the final table equals the batch result."""
+    from pyspark.sql import functions as F
+
+    from tickstream import sources
+    from tickstream.schemas import TOPIC_RECORD
+    from tickstream.streaming.ingest import start_ingest
+    from tickstream.streaming.keyed_table import KeyedTradeTable
+    from tickstream.streaming.runner import run_to_end
+
+    landing = tmp_path / "landing"
+    records = sources.read_topic_records(spark, sources.table_path(base, "topic_records"))
+    part = (F.col("offset") % files).cast("int")
+    for i in range(files):
+        records.where(part == i).write.parquet(str(landing / f"part-{i}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i in range(files):
+        for f in (landing / f"part-{i}").glob("*.parquet"):
+            f.rename(flat / f"records-{i}-{f.name}")
+
+    def stream():
+        return sources.stream_table(spark, str(flat), TOPIC_RECORD, max_files_per_trigger=1)
+
+    table, ckpt, quar = str(tmp_path / "table"), str(tmp_path / "ckpt"), str(tmp_path / "quar")
+
+    class Stop(RuntimeError):
+        pass
+
+    def stop_at(n):
+        def hook(batch_id):
+            if batch_id == n:
+                raise Stop(f"stop at {batch_id}")
+        return hook
+
+    for hook in (stop_at(1), stop_at(files - 1)):
+        q = start_ingest(spark, stream(), table, ckpt, mode="quarantine", quarantine_path=quar, on_batch=hook)
+        with pytest.raises(Exception):
+            run_to_end(q)
+    run_to_end(start_ingest(spark, stream(), table, ckpt, mode="quarantine", quarantine_path=quar))
+    got = {tuple(r) for r in KeyedTradeTable(spark, table).view().collect()}
+    assert got == bf.keyed_tuples(bf.topic_table(base))
+    epochs = {r["epoch"] for r in KeyedTradeTable(spark, table).read().select("epoch").distinct().collect()}
+    assert epochs == set(range(files))
+
+
+def test_ingest_registers_table(spark, base, tmp_path):
+    from tickstream import sources
+    from tickstream.streaming.ingest import start_ingest
+    from tickstream.streaming.keyed_table import KeyedTradeTable
+    from tickstream.streaming.runner import run_to_end
+
+    records = sources.stream_topic_records(spark, sources.table_path(base, "topic_records"))
+    table = str(tmp_path / "table")
+    q = start_ingest(
+        spark, records, table, str(tmp_path / "c"), mode="quarantine",
+        quarantine_path=str(tmp_path / "q"), namespace="trading_test", table_name="trades",
+    )
+    run_to_end(q)
+    written = KeyedTradeTable(spark, table).read().count()
+    assert spark.table("trading_test.trades").count() == written > 0
+    # Creating again leaves the existing table alone.
+    KeyedTradeTable(spark, str(tmp_path / "elsewhere")).ensure("trading_test", "trades")
+    assert spark.table("trading_test.trades").count() == written

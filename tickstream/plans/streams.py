@@ -145,10 +145,17 @@ def _ingest(spark, base, run, records=None, mode=wire.QUARANTINE, checkpoint="ch
     )
 
 
+NAMESPACE = "trading"
+
+
 def ingest_trades_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The topic streamed into the keyed trade table (quarantine mode)."""
+    """The topic streamed into the keyed trade table (quarantine mode).
+
+    The table is registered as ``trading.trades_<run>`` (namespace and table
+    created if absent), so SQL users can read the appended rows too."""
     run = new_run_dir(spark, "ingest")
-    run_to_end(_ingest(spark, base, run))
+    name = "trades_" + run.rsplit("-", 1)[-1]
+    run_to_end(_ingest(spark, base, run, namespace=NAMESPACE, table_name=name))
     return KeyedTradeTable(spark, f"{run}/table").view()
 
 

@@ -46,12 +46,14 @@ class KeyedTradeTable(BatchTable):
     ):
         super().__init__(spark, path, StructType(list(STORED_TRADE.fields) + list(arrival.fields)))
         self.order = list(order)
+        self.catalog_name: str | None = None
 
     def ensure(self, namespace: str | None = None, table: str | None = None) -> None:
         """Create the namespace and register the table in the catalog if they
         are absent; an existing table is left unchanged."""
         if not namespace or not table:
             return
+        self.catalog_name = f"`{namespace}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.full_schema.fields)
         self.spark.sql(
@@ -59,6 +61,16 @@ class KeyedTradeTable(BatchTable):
             f"PARTITIONED BY (writer, epoch) LOCATION '{self.path}'"
         )
 
+    def write_batch(self, rows: DataFrame, writer: str, batch_id: int, *args, **kwargs) -> None:
+        """Write the batch's partition, then record the partition in the
+        catalog table if one is registered (the catalog tracks partitions)."""
+        super().write_batch(rows, writer, batch_id, *args, **kwargs)
+        if self.catalog_name:
+            self.spark.sql(
+                f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS "
+                f"PARTITION (writer = '{writer}', epoch = {int(batch_id)})"
+            )
+
     def collapse(self, trades: DataFrame) -> DataFrame:
         """One row per key of ``trades``, keeping the winner's arrival columns."""
         keep = [c for c in TRADE_COLUMNS if c not in ("symbol", "timestamp")] + [
