@@ -156,3 +156,22 @@ def test_watchlist_jobs(spark, base):
     subs = {(r["frame_id"], r["pos"]) for r in table.subscribed_trades(spark, base).collect()}
     valid = {s for s, x in v.items() if x}
     assert subs == {(r["frame_id"], r["pos"]) for r in bf.rows(base, "stored_trades") if r["symbol"] in valid}
+
+
+def test_trade_lateness(spark, base):
+    got = {(r["symbol"], r["trade_date"]): tuple(r)[2:] for r in topic.trade_lateness(spark, base).collect()}
+    want = {}
+    for t in bf.topic_trades(base):
+        d = (t["record_ts"] - t["timestamp"]).total_seconds()
+        k = (t["symbol"], t["timestamp"].date())
+        w = want.setdefault(k, [0, 0, 0, 0, None])
+        w[0] += 1
+        w[1] += d > 60
+        w[2] += d > 3600
+        w[3] += d > 86400
+        w[4] = d if w[4] is None else max(w[4], d)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert got[k][:4] == tuple(w[:4]), k
+        assert got[k][4] == pytest.approx(w[4], abs=1e-6)
+    assert any(w[3] for w in want.values()), "some trades arrive days late"

@@ -179,3 +179,31 @@ def topic_to_table(records: DataFrame, mode: str = QUARANTINE) -> DataFrame:
     """Topic records to the keyed trade table in one batch: the trade latest
     in ``(record_ts, partition, offset, pos)`` wins each key."""
     return last_write_wins(record_trades(records, mode), RECORD_ORDER).select(*TRADE_COLUMNS)
+
+
+# Delay thresholds of the lateness report, in seconds: a minute, an hour, a day.
+LATENESS_THRESHOLDS = {"late_1m": 60, "late_1h": 3600, "late_1d": 86400}
+
+
+def trade_lateness(trades: DataFrame) -> DataFrame:
+    """How late trades reach the topic, per symbol and UTC trade date.
+
+    ``trades`` are normalised trades with ``record_ts`` (see
+    :func:`record_trades`).  Delay is record time minus trade time, in
+    seconds.  Per group: trades, how many arrived more than a minute, an hour
+    and a day late, and the largest delay.  Partial aggregation keeps a hot
+    symbol to one row per task before the shuffle.
+    """
+    delay = (
+        F.unix_micros(F.col("record_ts")) - F.unix_micros(F.col("timestamp"))
+    ).cast("double") / 1e6
+    staged = trades.where(F.col("timestamp").isNotNull()).select(
+        "symbol", F.to_date("timestamp").alias("trade_date"), delay.alias("delay_s")
+    )
+    counts = [
+        F.count_if(F.col("delay_s") > F.lit(float(s))).alias(name)
+        for name, s in LATENESS_THRESHOLDS.items()
+    ]
+    return staged.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("trades"), *counts, F.max("delay_s").alias("max_delay_s")
+    )

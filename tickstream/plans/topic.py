@@ -74,3 +74,9 @@ def topic_table_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         sources.read_stored_trades(spark, sources.table_path(base, "stored_trades"))
     )
     return keyed.reconcile(expected, stored)
+
+
+def trade_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """How late trades reach the topic, per symbol and trade date, to choose
+    a watermark or size a replay window."""
+    return wire.trade_lateness(wire.normalize_trades(_records(spark, base)))
