@@ -168,3 +168,7 @@ def test_ingest_registers_table(spark, base, tmp_path):
     # Creating again leaves the existing table alone.
     KeyedTradeTable(spark, str(tmp_path / "elsewhere")).ensure("trading_test", "trades")
     assert spark.table("trading_test.trades").count() == written
+
+
+def test_compacted_ingest(spark, base):
+    assert keyed(streams.compacted_ingest(spark, base)) == bf.keyed_tuples(bf.topic_table(base))

@@ -228,3 +228,38 @@ def topic_preview_stream(spark: SparkSession, base: str) -> DataFrame:
     name = "topic_preview_" + run.rsplit("-", 1)[-1]
     run_to_end(start_preview(_records_stream(spark, base), f"{run}/checkpoint", name, "memory"))
     return spark.table(name).dropDuplicates(wire.POSITION)
+
+
+def compacted_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The ingest's table through one compaction cycle: the first half of
+    every partition's offsets is ingested, the appended batches are compacted
+    into a date-partitioned base, the rest of the topic is ingested into a new
+    log on top of that base, and base and log are read as one keyed table."""
+    run = new_run_dir(spark, "compacted_ingest")
+    archive = sources.read_topic_records(spark, sources.table_path(base, "topic_records"))
+    middle = archive.groupBy("partition").agg(
+        ((F.min("offset") + F.max("offset")) / 2).cast("bigint").alias("mid")
+    )
+    first = KeyedTradeTable(spark, f"{run}/log-1")
+    early = _records_stream(spark, base).join(F.broadcast(middle), "partition").where(
+        F.col("offset") < F.col("mid")
+    )
+    run_to_end(_ingest_into(spark, early, first, f"{run}/checkpoint-1", f"{run}/quarantine"))
+    compacted = first.compact_to(f"{run}/base")
+    second = KeyedTradeTable(spark, f"{run}/log-2", base=compacted.base)
+    late = _records_stream(spark, base).join(F.broadcast(middle), "partition").where(
+        F.col("offset") >= F.col("mid")
+    )
+    run_to_end(_ingest_into(spark, late, second, f"{run}/checkpoint-2", f"{run}/quarantine"))
+    return second.view()
+
+
+def _ingest_into(spark, records, table: KeyedTradeTable, checkpoint: str, quarantine: str):
+    return start_ingest(
+        spark,
+        records.select("topic", "partition", "offset", "timestamp", "value"),
+        table.path,
+        checkpoint,
+        mode=wire.QUARANTINE,
+        quarantine_path=quarantine,
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from tickstream.operators.keyed import last_write_wins
@@ -43,9 +44,11 @@ class KeyedTradeTable(BatchTable):
         path: str,
         order: Sequence[str] = RECORD_ORDER,
         arrival: StructType = ARRIVAL,
+        base: str | None = None,
     ):
         super().__init__(spark, path, StructType(list(STORED_TRADE.fields) + list(arrival.fields)))
         self.order = list(order)
+        self.base = base
         self.catalog_name: str | None = None
 
     def ensure(self, namespace: str | None = None, table: str | None = None) -> None:
@@ -78,6 +81,29 @@ class KeyedTradeTable(BatchTable):
         ]
         return last_write_wins(trades, self.order, keep=keep)
 
+    def rows(self) -> DataFrame:
+        """Every stored row with arrival columns: the compacted base, if any,
+        followed by the batches appended since."""
+        cols = [f.name for f in self.schema.fields]
+        log = self.read().select(*cols)
+        if not self.base:
+            return log
+        base = self.spark.read.schema(self.schema).parquet(self.base).select(*cols)
+        return base.unionByName(log)
+
     def view(self) -> DataFrame:
         """The keyed table: five stored columns, one row per key."""
-        return last_write_wins(self.read(), self.order).select(*TRADE_COLUMNS)
+        return last_write_wins(self.rows(), self.order).select(*TRADE_COLUMNS)
+
+    def compact_to(self, out: str, partitions: int | None = None) -> "KeyedTradeTable":
+        """Write one row per key (base and log together, arrival columns
+        kept) to ``out``, partitioned by UTC trade date and range-partitioned
+        by ``(date, symbol, timestamp)``.  Returns nothing to delete: the
+        caller continues with a new log whose base is ``out``."""
+        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        comp = self.collapse(self.rows()).withColumn("trade_date", F.to_date("timestamp"))
+        ranged = comp.repartitionByRange(n, "trade_date", "symbol", "timestamp")
+        ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
+            "trade_date"
+        ).parquet(out)
+        return KeyedTradeTable(self.spark, self.path, self.order, base=out)
