@@ -28,10 +28,12 @@ BAD_TRADE = "bad_trade"
 REASONS = [NOT_JSON, NO_DATA, NO_TYPE, BAD_DATA, BAD_TRADE]
 
 _TRADE_FIELDS = "struct<c:variant,s:variant,p:variant,t:variant,v:variant>"
-_NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGER = "^(TINYINT|SMALLINT|INT|BIGINT)$"
+# Type names schema_of_variant gives JSON numbers: integers, then the rest
+# (DECIMAL(p,s) names carry their precision, so they are matched by prefix).
+_INTEGERS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_FRACTIONALS = ["FLOAT", "DOUBLE"]
 # schema_of_variant of an array holding only strings and nulls.
-_STRING_LIST = "^ARRAY<(STRING|VOID)>$"
+_STRING_LISTS = ["ARRAY<STRING>", "ARRAY<VOID>"]
 
 
 def _jtype(v: Column) -> Column:
@@ -71,15 +73,20 @@ def _is_string(v: Column) -> Column:
 
 
 def _is_number(v: Column) -> Column:
-    return _jtype(v).rlike(_NUMBER)
+    t = _jtype(v)
+    return t.isin(_INTEGERS + _FRACTIONALS) | t.startswith("DECIMAL")
 
 
 def _is_integer(v: Column) -> Column:
-    return _jtype(v).rlike(_INTEGER)
+    return _jtype(v).isin(_INTEGERS)
+
+
+def _is_string_list(v: Column) -> Column:
+    return _jtype(v).isin(_STRING_LISTS)
 
 
 def _conditions_ok(c: Column) -> Column:
-    return c.isNull() | F.is_variant_null(c) | _jtype(c).rlike(_STRING_LIST)
+    return c.isNull() | F.is_variant_null(c) | _is_string_list(c)
 
 
 def trade_issues(x: Column) -> Column:
@@ -138,7 +145,7 @@ def typed_trades(items: Column) -> Column:
     def one(x: Column) -> Column:
         return F.struct(
             F.when(
-                _jtype(x["c"]).rlike(_STRING_LIST),
+                _is_string_list(x["c"]),
                 F.try_variant_get(x["c"], "$", "array<string>"),
             ).alias("c"),
             F.when(_is_string(x["s"]), F.variant_get(x["s"], "$", "string")).alias("s"),

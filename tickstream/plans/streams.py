@@ -25,17 +25,22 @@ from tickstream.streaming.topic import start_preview
 from tickstream.workspace import new_run_dir
 
 TOPIC = "trades"
+# Files per micro-batch: bounds each batch (and what it persists) on a large
+# landing folder; availableNow still reads everything, in several batches.
+MAX_FILES_PER_TRIGGER = 256
 # Default start of the offset-driven ingest: partition 0 from offset 100,
 # partition 1 from offset 0 (below or at its first record); others earliest.
 DEFAULT_START = {0: 100, 1: 0}
 
 
 def _frames_stream(spark: SparkSession, base: str) -> DataFrame:
-    return sources.stream_frames(spark, sources.table_path(base, "feed_frames"))
+    return sources.stream_frames(spark, sources.table_path(base, "feed_frames"), MAX_FILES_PER_TRIGGER)
 
 
 def _records_stream(spark: SparkSession, base: str) -> DataFrame:
-    return sources.stream_topic_records(spark, sources.table_path(base, "topic_records"))
+    return sources.stream_topic_records(
+        spark, sources.table_path(base, "topic_records"), MAX_FILES_PER_TRIGGER
+    )
 
 
 def read_landed_frames(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +128,9 @@ def feed_to_table_stream(spark: SparkSession, base: str) -> DataFrame:
     topic, then the topic ingested into the keyed trade table."""
     run = new_run_dir(spark, "feed_flow")
     _publish(spark, base, run)
-    topic = sources.stream_table(spark, f"{run}/topic", BatchTable(spark, "", TOPIC_RECORD).full_schema)
+    topic = sources.stream_table(
+        spark, f"{run}/topic", BatchTable(spark, f"{run}/topic", TOPIC_RECORD).full_schema, MAX_FILES_PER_TRIGGER
+    )
     run_to_end(
         start_ingest(spark, topic, f"{run}/table", f"{run}/ingest-checkpoint", mode=wire.FAIL)
     )
