@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import json_frames as jf
 from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns
 from tickstream.operators.keyed import last_write_wins
-from tickstream.operators.sizing import spread, where_evaluated
+from tickstream.operators.sizing import where_evaluated
 from tickstream.schemas import TRADE_COLUMNS
 
 FRAME_ORDER = ["received_at", "frame_id", "pos"]
@@ -30,7 +30,7 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     (length of data for admitted frames).  Keeps the frame's own columns.
     """
     env = jf.envelope_variant(F.col("raw"))
-    staged = spread(frames).withColumn("_env", env).withColumn(
+    staged = frames.withColumn("_env", env).withColumn(
         "_items", jf.trade_variants(F.col("_env")["data"])
     )
     reason = jf.rejection_reason(F.col("_env"), F.col("_items"))
@@ -113,19 +113,22 @@ def repeated_frames(frames: DataFrame) -> DataFrame:
 
     Texts are first grouped by a SHA-256 digest, which shuffles only digests
     and ids; only texts whose digest repeats are then shuffled and grouped by
-    the text itself, so the comparison stays byte for byte.
+    the text itself, so the comparison stays byte for byte.  Equal texts get
+    equal admission outcomes, so the second pass reads the landed rows again
+    without re-checking them.
     """
-    admitted = (
-        where_evaluated(inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0))
-        .select("frame_id", "received_at", "raw", F.sha2(F.col("raw"), 256).alias("digest"))
-    )
+    digest = F.sha2(F.col("raw"), 256).alias("digest")
+    admitted = where_evaluated(
+        inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0)
+    ).select("frame_id", digest)
     repeated_digests = (
         admitted.groupBy("digest")
         .agg(F.count_distinct("frame_id").alias("n"))
         .where(F.col("n") >= 2)
         .select("digest")
     )
-    candidates = admitted.join(repeated_digests, "digest", "left_semi")
+    landed = frames.select("frame_id", "received_at", "raw", digest)
+    candidates = landed.join(repeated_digests, "digest", "left_semi")
     copies = candidates.dropDuplicates(["frame_id"])
     out = copies.groupBy("raw").agg(
         F.count(F.lit(1)).alias("copies"),

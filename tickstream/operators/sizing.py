@@ -27,6 +27,10 @@ def spread(df: DataFrame) -> DataFrame:
     every core.  A large input already arrives in many file splits and is left
     alone; an input with fewer splits than cores (a small file with one row
     group, a small micro-batch) is spread round-robin first.
+
+    Apply it to a scan or a micro-batch: counting their splits only plans
+    them, whereas counting the partitions of a plan with a shuffle would run
+    the shuffle.
     """
     if df.isStreaming:
         return df

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickstream.functions import avro
 from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators.keyed import last_write_wins
-from tickstream.operators.sizing import spread
 from tickstream.schemas import TRADE_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
@@ -33,7 +32,7 @@ def decode_records(records: DataFrame, mode: str = FAIL) -> DataFrame:
     """
     if mode not in (FAIL, QUARANTINE):
         raise ValueError(f"mode must be {FAIL!r} or {QUARANTINE!r}, not {mode!r}")
-    dec = spread(records).withColumn("_dec", avro.decode_envelope(F.col("value")))
+    dec = records.withColumn("_dec", avro.decode_envelope(F.col("value")))
     status = F.col("_dec")["status"]
     if mode == FAIL:
         status = F.when(
@@ -103,18 +102,20 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
     Grouping first by a SHA-256 digest of the value shuffles only digests and
     positions; only values whose digest repeats are grouped byte for byte.
+    Equal bytes decode alike, so the second pass reads the records again
+    without decoding them.
     """
-    dec = decode_records(distinct_records(records), QUARANTINE)
-    carrying = dec.where(F.col("decodable") & (F.size("data") > 0)).select(
-        *POSITION, "timestamp", "value", F.sha2(F.col("value"), 256).alias("digest")
-    )
+    positions = distinct_records(records)
+    digest = F.sha2(F.col("value"), 256).alias("digest")
+    dec = decode_records(positions.select(*POSITION, "timestamp", "value"), QUARANTINE)
+    carrying = dec.where(F.col("decodable") & (F.size("data") > 0)).select(*POSITION, digest)
     repeated = (
         carrying.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
         .select("digest")
     )
-    cands = carrying.join(repeated, "digest", "left_semi")
+    cands = positions.select(*POSITION, "timestamp", "value", digest).join(repeated, "digest", "left_semi")
     out = cands.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),

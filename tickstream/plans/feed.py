@@ -9,11 +9,12 @@ from tickstream import sources
 from tickstream.functions.avro import OK, decode_envelope, encode_envelope
 from tickstream.operators import frames as fr
 from tickstream.operators import symbols as sy
+from tickstream.operators.sizing import spread
 from tickstream.workspace import new_run_dir
 
 
 def _frames(spark: SparkSession, base: str) -> DataFrame:
-    return sources.read_frames(spark, sources.table_path(base, "feed_frames"))
+    return spread(sources.read_frames(spark, sources.table_path(base, "feed_frames")))
 
 
 def parse_frames(spark: SparkSession, base: str) -> DataFrame:

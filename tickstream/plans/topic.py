@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstream import sources
 from tickstream.operators import keyed
 from tickstream.operators import wire
+from tickstream.operators.sizing import spread
 from tickstream.workspace import new_run_dir
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return sources.read_topic_records(spark, sources.table_path(base, "topic_records"))
+    return spread(sources.read_topic_records(spark, sources.table_path(base, "topic_records")))
 
 
 def decode_envelopes(spark: SparkSession, base: str) -> DataFrame:

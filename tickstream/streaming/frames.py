@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from tickstream.functions.trade_fields import lead_symbol
 from tickstream.operators import frames as fr
 from tickstream.operators.symbols import keep_valid_symbols
-from tickstream.operators.sizing import where_evaluated
+from tickstream.operators.sizing import spread, where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.publish import QUARANTINED_FRAME
 from tickstream.streaming.runner import available_now
@@ -80,7 +80,7 @@ def start_admission(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         checked = (
-            fr.inspect_frames(batch)
+            fr.inspect_frames(spread(batch))
             .select("frame_id", "conn_id", "received_at", "raw", "admitted", "reason", "trades")
             .dropDuplicates(["frame_id"])
             .persist()
@@ -118,7 +118,7 @@ def start_per_batch(
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        out.write_batch(job(batch).dropDuplicates(key), writer, batch_id)
+        out.write_batch(job(spread(batch)).dropDuplicates(key), writer, batch_id)
 
     return available_now(source.writeStream.foreachBatch(each_batch), checkpoint)
 

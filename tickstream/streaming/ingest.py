@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators import wire
+from tickstream.operators.sizing import spread
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.streaming.runner import available_now
@@ -85,7 +86,7 @@ def ingest_batch(
     sleep: Callable[[float], None] | None = None,
 ) -> None:
     """Write one micro-batch of topic records to the keyed table."""
-    decoded = wire.decode_records(batch, mode).persist()
+    decoded = wire.decode_records(spread(batch), mode).persist()
     try:
         trades = wire.unnest_records(decoded).select(
             "partition", "offset", "pos", "record_ts", *normalized_trade_columns("trade")

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tickstream.functions.avro import encode_envelope
 from tickstream.operators.frames import inspect_frames
 from tickstream.schemas import TOPIC_RECORD
-from tickstream.operators.sizing import where_evaluated
+from tickstream.operators.sizing import spread, where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.retry import with_retries
 from tickstream.streaming.runner import available_now
@@ -103,7 +103,7 @@ def start_publish(
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.dropDuplicates(["frame_id"]).persist()
+        staged = spread(batch).dropDuplicates(["frame_id"]).persist()
         try:
             out = publishable(staged, topic)
             if kafka_options:
