@@ -81,11 +81,32 @@ def conform_frames(frames: DataFrame) -> DataFrame:
 
 def quarantine(frames: DataFrame) -> DataFrame:
     """Rejected frames, text unchanged, with the reason."""
-    out = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
+    return quarantined(inspect_frames(frames))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Rejected frames of already inspected frames (see :func:`inspect_frames`)."""
+    out = where_evaluated(checked, ~F.col("admitted"))
     out = out.select("frame_id", "conn_id", "received_at", "raw", "reason")
     return out.dropDuplicates(["frame_id"])
 
 
+def inspect_for_table(frames: DataFrame) -> DataFrame:
+    """The inspection columns the keyed table and the quarantine need, with
+    the text kept only for rejected frames: small enough to persist once and
+    feed both outputs."""
+    checked = inspect_frames(frames)
+    return checked.select(
+        "frame_id",
+        "conn_id",
+        "received_at",
+        "admitted",
+        "reason",
+        "data",
+        F.when(~F.col("admitted"), F.col("raw")).alias("raw"),
+    )
+
+
 def rejection_summary(frames: DataFrame) -> DataFrame:
     """Rejected frames per UTC hour of landing and reason."""
     rej = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
@@ -146,7 +167,11 @@ def frame_trades(frames: DataFrame) -> DataFrame:
     Columns: ``frame_id, conn_id, received_at, pos`` and the stored trade
     columns.  Copies of a frame give equal rows.
     """
-    checked = inspect_frames(frames)
+    return checked_trades(inspect_frames(frames))
+
+
+def checked_trades(checked: DataFrame) -> DataFrame:
+    """Normalised trades of already inspected frames (see :func:`frame_trades`)."""
     per_trade = checked.select(
         "frame_id",
         "conn_id",
@@ -173,4 +198,9 @@ def admitted_envelopes(frames: DataFrame) -> DataFrame:
 def feed_to_table(frames: DataFrame) -> DataFrame:
     """Admitted frames straight to the keyed trade table: the trade latest in
     ``(received_at, frame_id, pos)`` wins each ``(symbol, timestamp)``."""
-    return last_write_wins(frame_trades(frames), FRAME_ORDER).select(*TRADE_COLUMNS)
+    return checked_to_table(inspect_frames(frames))
+
+
+def checked_to_table(checked: DataFrame) -> DataFrame:
+    """The keyed trade table of already inspected frames."""
+    return last_write_wins(checked_trades(checked), FRAME_ORDER).select(*TRADE_COLUMNS)

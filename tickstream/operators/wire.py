@@ -179,7 +179,15 @@ def normalize_trades(records: DataFrame) -> DataFrame:
 def topic_to_table(records: DataFrame, mode: str = QUARANTINE) -> DataFrame:
     """Topic records to the keyed trade table in one batch: the trade latest
     in ``(record_ts, partition, offset, pos)`` wins each key."""
-    return last_write_wins(record_trades(records, mode), RECORD_ORDER).select(*TRADE_COLUMNS)
+    return decoded_to_table(decode_records(records, mode))
+
+
+def decoded_to_table(decoded: DataFrame) -> DataFrame:
+    """The keyed trade table of already decoded records."""
+    rows = unnest_records(decoded).select(
+        *POSITION, "pos", "record_ts", *normalized_trade_columns("trade")
+    )
+    return last_write_wins(rows, RECORD_ORDER).select(*TRADE_COLUMNS)
 
 
 # Delay thresholds of the lateness report, in seconds: a minute, an hour, a day.

@@ -59,9 +59,12 @@ def feed_to_table_batch(spark: SparkSession, base: str) -> DataFrame:
     """Landed frames straight to the keyed trade table in one batch.  Rejected
     frames are quarantined and the table written; the table is returned."""
     run = new_run_dir(spark, "feed_to_table")
-    frames = _frames(spark, base)
-    fr.quarantine(frames).write.parquet(f"{run}/quarantine")
-    fr.feed_to_table(frames).write.parquet(f"{run}/table")
+    checked = fr.inspect_for_table(_frames(spark, base)).persist()
+    try:
+        fr.quarantined(checked).write.parquet(f"{run}/quarantine")
+        fr.checked_to_table(checked).write.parquet(f"{run}/table")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{run}/table")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream import sources
 from tickstream.operators import keyed
@@ -62,9 +63,13 @@ def batch_ingest_topic_archive(spark: SparkSession, base: str) -> DataFrame:
     Undecodable records are set aside in a quarantine table; the keyed table
     is written and read back."""
     run = new_run_dir(spark, "batch_ingest")
-    records = _records(spark, base)
-    wire.undecodable(records).write.parquet(f"{run}/quarantine")
-    wire.topic_to_table(records, wire.QUARANTINE).write.parquet(f"{run}/table")
+    decoded = wire.decode_records(_records(spark, base), wire.QUARANTINE).drop("value", "key").persist()
+    try:
+        bad = decoded.where(~F.col("decodable")).select(*wire.POSITION, "timestamp", "reason")
+        bad.write.parquet(f"{run}/quarantine")
+        wire.decoded_to_table(decoded).write.parquet(f"{run}/table")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{run}/table")
 
 
