@@ -3,7 +3,7 @@
 import pytest
 
 from tests import brute_force as bf
-from tickstream.plans import feed, streams, topic
+from tickstream.plans import feed, streams
 
 
 @pytest.fixture(scope="module")
