@@ -172,3 +172,39 @@ def test_ingest_registers_table(spark, base, tmp_path):
 
 def test_compacted_ingest(spark, base):
     assert keyed(streams.compacted_ingest(spark, base)) == bf.keyed_tuples(bf.topic_table(base))
+
+
+@pytest.mark.parametrize("files", [4])
+def test_chained_flow_across_batch_cuts(spark, base, tmp_path, files):
+    """Frames landed as several files (arrival order interleaved across
+    them), published one file per micro-batch and the topic ingested one file
+    per micro-batch: the keyed table equals the one-batch job."""
+    from pyspark.sql import functions as F
+
+    from tickstream import sources
+    from tickstream.schemas import TOPIC_RECORD
+    from tickstream.streaming.batch_table import BatchTable
+    from tickstream.streaming.ingest import start_ingest
+    from tickstream.streaming.keyed_table import KeyedTradeTable
+    from tickstream.streaming.publish import start_publish
+    from tickstream.streaming.runner import run_to_end
+
+    frames = sources.read_frames(spark, sources.table_path(base, "feed_frames"))
+    landing = tmp_path / "landing"
+    for i in range(files):
+        frames.where((F.col("frame_id") % files) == i).coalesce(1).write.parquet(str(landing / f"f{i}"))
+    flat = tmp_path / "frames"
+    flat.mkdir()
+    for i in range(files):
+        for f in (landing / f"f{i}").glob("*.parquet"):
+            f.rename(flat / f"frames-{i}.parquet")
+    stream = sources.stream_frames(spark, str(flat), max_files_per_trigger=1)
+    run_to_end(start_publish(spark, stream, str(tmp_path / "topic"), str(tmp_path / "rej"), str(tmp_path / "c1"), "t"))
+    topic_schema = BatchTable(spark, str(tmp_path / "topic"), TOPIC_RECORD).full_schema
+    records = sources.stream_table(spark, str(tmp_path / "topic"), topic_schema, max_files_per_trigger=1)
+    run_to_end(start_ingest(spark, records, str(tmp_path / "table"), str(tmp_path / "c2"), mode="fail"))
+    got = keyed(KeyedTradeTable(spark, str(tmp_path / "table")).view())
+    best = bf.last_write_wins(bf.admitted_trades(base), lambda t: (t["received_at"], t["frame_id"], t["pos"]))
+    assert got == bf.keyed_tuples(best)
+    epochs = {r["epoch"] for r in BatchTable(spark, str(tmp_path / "topic"), TOPIC_RECORD).read().select("epoch").distinct().collect()}
+    assert len(epochs) >= 2
