@@ -192,7 +192,7 @@ def test_chained_flow_across_batch_cuts(spark, base, tmp_path, files):
     frames = sources.read_frames(spark, sources.table_path(base, "feed_frames"))
     landing = tmp_path / "landing"
     for i in range(files):
-        frames.where((F.col("frame_id") % files) == i).coalesce(1).write.parquet(str(landing / f"f{i}"))
+        frames.where(F.pmod(F.xxhash64("frame_id"), F.lit(files)) == i).coalesce(1).write.parquet(str(landing / f"f{i}"))
     flat = tmp_path / "frames"
     flat.mkdir()
     for i in range(files):
@@ -207,4 +207,4 @@ def test_chained_flow_across_batch_cuts(spark, base, tmp_path, files):
     best = bf.last_write_wins(bf.admitted_trades(base), lambda t: (t["received_at"], t["frame_id"], t["pos"]))
     assert got == bf.keyed_tuples(best)
     epochs = {r["epoch"] for r in BatchTable(spark, str(tmp_path / "topic"), TOPIC_RECORD).read().select("epoch").distinct().collect()}
-    assert len(epochs) >= 2
+    assert len(epochs) == files
