@@ -69,6 +69,18 @@ def compact(stored: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame
     return out.select(*TRADE_COLUMNS, *[c for c in STORED_ARRIVAL if c in out.columns])
 
 
+def write_by_trade_date(rows: DataFrame, out: str, partitions: int) -> None:
+    """Write keyed rows to ``out`` partitioned by UTC trade date, range-
+    partitioned by ``(date, symbol, timestamp)`` and sorted within files, so
+    each file holds a contiguous key range (tight min/max statistics for range
+    reads) and no single task writes a whole day."""
+    dated = rows.withColumn("trade_date", F.to_date(F.col("timestamp")))
+    ranged = dated.repartitionByRange(partitions, "trade_date", "symbol", "timestamp")
+    ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
+        "trade_date"
+    ).parquet(out)
+
+
 def merge_batch(table: DataFrame, batch: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """Upsert ``batch`` into ``table`` (both with arrival columns): a batch row
     replaces the table's row for its key only if it arrived later."""

@@ -47,17 +47,11 @@ def table_as_of_batch(spark: SparkSession, base: str, batch_id: int | None = Non
     return keyed.table_as_of_batch(stored, n)
 
 
-def compact_to(stored: DataFrame, out: str, files_per_day: int | None = None) -> None:
-    """Write ``stored`` compacted to one row per key at ``out``, partitioned by
-    UTC trade date and range-partitioned by ``(date, symbol, timestamp)`` so
-    each file holds a contiguous, sorted key range (good min/max statistics
-    for range reads, and no single task per day)."""
-    comp = keyed.compact(stored).withColumn("trade_date", F.to_date(F.col("timestamp")))
-    n = files_per_day or stored.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = comp.repartitionByRange(int(n), "trade_date", "symbol", "timestamp")
-    ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
-        "trade_date"
-    ).parquet(out)
+def compact_to(stored: DataFrame, out: str, partitions: int | None = None) -> None:
+    """Write ``stored`` compacted to one row per key at ``out``, by trade date
+    (see :func:`tickstream.operators.keyed.write_by_trade_date`)."""
+    n = partitions or int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed.write_by_trade_date(keyed.compact(stored), out, n)
 
 
 def compact_trade_table(spark: SparkSession, base: str) -> DataFrame:
@@ -72,9 +66,11 @@ def merge_batch_into_table(spark: SparkSession, base: str, batch_id: int | None
     """Upsert micro-batch ``batch_id`` (default: the middle batch) into the
     keyed table as it stood before it.
 
-    The table before the batch is compacted to its own location; the batch is
-    then merged in place as one more partition of the table (overwritten if
-    merged again), and the table is read through the keyed view."""
+    The table before the batch is compacted into the table's base partition;
+    the batch, collapsed on the key with its arrival columns, is then merged
+    in place as one more partition (merging it again overwrites that same
+    partition, so nothing changes), and the table is read through the keyed
+    view."""
     stored = _stored(spark, base)
     n = middle_batch(stored) if batch_id is None else batch_id
     run = new_run_dir(spark, "merge_batch")
@@ -83,7 +79,6 @@ def merge_batch_into_table(spark: SparkSession, base: str, batch_id: int | None
     table.write_batch(before, "base", n - 1)
     incoming = keyed.compact(stored.where(F.col("batch_id") == n))
     table.write_batch(incoming, "batches", n)
-    table.write_batch(incoming, "batches", n)
     return keyed.keyed_view(table.read())
 
 

@@ -13,10 +13,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
-from tickstream.operators.keyed import last_write_wins
+from tickstream.operators.keyed import last_write_wins, write_by_trade_date
 from tickstream.operators.wire import RECORD_ORDER
 from tickstream.schemas import STORED_TRADE, TRADE_COLUMNS
 from tickstream.streaming.batch_table import BatchTable
@@ -97,13 +96,10 @@ class KeyedTradeTable(BatchTable):
 
     def compact_to(self, out: str, partitions: int | None = None) -> "KeyedTradeTable":
         """Write one row per key (base and log together, arrival columns
-        kept) to ``out``, partitioned by UTC trade date and range-partitioned
-        by ``(date, symbol, timestamp)``.  Returns nothing to delete: the
-        caller continues with a new log whose base is ``out``."""
+        kept) to ``out`` by trade date, and return a table over this log with
+        ``out`` as its base.  Ingestion then continues into a new log whose
+        base is ``out``; the old log and base are left for the caller to
+        retire."""
         n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        comp = self.collapse(self.rows()).withColumn("trade_date", F.to_date("timestamp"))
-        ranged = comp.repartitionByRange(n, "trade_date", "symbol", "timestamp")
-        ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
-            "trade_date"
-        ).parquet(out)
+        write_by_trade_date(self.collapse(self.rows()), out, n)
         return KeyedTradeTable(self.spark, self.path, self.order, base=out)
