@@ -2,14 +2,18 @@
 
 Each job reads its table as a stream, runs to the end of the input with the
 ``availableNow`` trigger under a fresh checkpoint, and returns what its sinks
-hold, read back as a batch DataFrame.  Against Kafka or a landing folder that
-keeps growing, the same ``start_*`` functions run with a continuous trigger.
+hold, read back as a batch DataFrame.  The ``start_*`` functions they call
+take any streaming DataFrame, a Kafka source included;
+``start_ingest(..., trigger_available_now=False)`` keeps running on the
+default trigger for a topic or landing folder that keeps growing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickstream import sources
 from tickstream.operators import wire
@@ -25,6 +29,8 @@ from tickstream.streaming.topic import start_preview
 from tickstream.workspace import new_run_dir
 
 TOPIC = "trades"
+# Catalog namespace the registered ingest creates its table in.
+NAMESPACE = "trading"
 # Files per micro-batch: bounds each batch (and what it persists) on a large
 # landing folder; availableNow still reads everything, in several batches.
 MAX_FILES_PER_TRIGGER = 256
@@ -137,7 +143,17 @@ def feed_to_table_stream(spark: SparkSession, base: str) -> DataFrame:
     return KeyedTradeTable(spark, f"{run}/table").view()
 
 
-def _ingest(spark, base, run, records=None, mode=wire.QUARANTINE, checkpoint="checkpoint", **kw):
+def _ingest(
+    spark: SparkSession,
+    base: str,
+    run: str,
+    records: DataFrame | None = None,
+    mode: str = wire.QUARANTINE,
+    checkpoint: str = "checkpoint",
+    **kw,
+) -> StreamingQuery:
+    """Start the quarantine-mode ingest of ``base``'s topic archive (or of
+    ``records``) into ``run``'s table under ``run/<checkpoint>``."""
     records = _records_stream(spark, base) if records is None else records
     return start_ingest(
         spark,
@@ -152,9 +168,6 @@ def _ingest(spark, base, run, records=None, mode=wire.QUARANTINE, checkpoint="ch
     )
 
 
-NAMESPACE = "trading"
-
-
 def ingest_trades_stream(spark: SparkSession, base: str) -> DataFrame:
     """The topic streamed into the keyed trade table (quarantine mode).
 
@@ -166,8 +179,7 @@ def ingest_trades_stream(spark: SparkSession, base: str) -> DataFrame:
     return KeyedTradeTable(spark, f"{run}/table").view()
 
 
-class _StopAfterWrite(RuntimeError):
-    """Stops an ingest run after a batch is written but before it commits."""
+_STOP = "stopped after writing batch"
 
 
 def ingest_restart_resume(spark: SparkSession, base: str) -> DataFrame:
@@ -177,13 +189,14 @@ def ingest_restart_resume(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "restart")
 
     def stop(batch_id: int) -> None:
-        raise _StopAfterWrite(f"stopped after writing batch {batch_id}")
+        raise RuntimeError(f"{_STOP} {batch_id}")
 
     first = _ingest(spark, base, run, on_batch=stop)
     try:
         run_to_end(first)
-    except Exception:
-        pass
+    except StreamingQueryException as exc:
+        if _STOP not in str(exc):
+            raise
     run_to_end(_ingest(spark, base, run))
     run_to_end(_ingest(spark, base, run))
     return KeyedTradeTable(spark, f"{run}/table").view()
