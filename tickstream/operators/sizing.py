@@ -30,7 +30,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     Apply it to a scan or a micro-batch: counting their splits only plans
     them, whereas counting the partitions of a plan with a shuffle would run
-    the shuffle.
+    the shuffle.  The extra exchange moves less than one split per core, and
+    the JSON and Avro work it spreads costs far more per byte than moving the
+    byte does, so it pays whenever it raises parallelism severalfold.
     """
     if df.isStreaming:
         return df
