@@ -53,3 +53,13 @@ def lead_symbol(data: Column) -> Column:
     """Symbol of the first trade of a trade list; NULL for an empty list
     (``get`` returns NULL where ``[0]`` would fail under ANSI mode)."""
     return F.get(data, 0)["s"]
+
+
+def utc_hour(ts: Column) -> Column:
+    """``ts`` truncated to the hour in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

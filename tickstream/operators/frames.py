@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import json_frames as jf
-from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns
+from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns, utc_hour
 from tickstream.operators.keyed import last_write_wins
 from tickstream.operators.sizing import where_evaluated
 from tickstream.schemas import TRADE_COLUMNS
@@ -110,7 +110,7 @@ def inspect_for_table(frames: DataFrame) -> DataFrame:
 def rejection_summary(frames: DataFrame) -> DataFrame:
     """Rejected frames per UTC hour of landing and reason."""
     rej = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
-    hour = F.date_trunc("hour", F.col("received_at")).alias("hour")
+    hour = utc_hour(F.col("received_at")).alias("hour")
     return (
         rej.select(hour, "reason", "frame_id")
         .groupBy("hour", "reason")

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions.trade_fields import utc_date
 from tickstream.schemas import TRADE_COLUMNS, TRADE_KEY
 
 STORED_ORDER = ["frame_id", "pos"]
@@ -74,7 +75,7 @@ def write_by_trade_date(rows: DataFrame, out: str, partitions: int) -> None:
     partitioned by ``(date, symbol, timestamp)`` and sorted within files, so
     each file holds a contiguous key range (tight min/max statistics for range
     reads) and no single task writes a whole day."""
-    dated = rows.withColumn("trade_date", F.to_date(F.col("timestamp")))
+    dated = rows.withColumn("trade_date", utc_date(F.col("timestamp")))
     ranged = dated.repartitionByRange(partitions, "trade_date", "symbol", "timestamp")
     ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
         "trade_date"

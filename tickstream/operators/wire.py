@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import avro
-from tickstream.functions.trade_fields import normalized_trade_columns
+from tickstream.functions.trade_fields import normalized_trade_columns, utc_date
 from tickstream.operators.keyed import last_write_wins
 from tickstream.schemas import TRADE_COLUMNS
 
@@ -207,7 +207,7 @@ def trade_lateness(trades: DataFrame) -> DataFrame:
         F.unix_micros(F.col("record_ts")) - F.unix_micros(F.col("timestamp"))
     ).cast("double") / 1e6
     staged = trades.where(F.col("timestamp").isNotNull()).select(
-        "symbol", F.to_date("timestamp").alias("trade_date"), delay.alias("delay_s")
+        "symbol", utc_date(F.col("timestamp")).alias("trade_date"), delay.alias("delay_s")
     )
     counts = [
         F.count_if(F.col("delay_s") > F.lit(float(s))).alias(name)
