@@ -63,3 +63,16 @@ def utc_hour(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ``ts``, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for ``value``, a ``datetime`` (naive ones are read
+    as UTC) or epoch microseconds, independent of any time zone setting."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        value = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(int(value)))

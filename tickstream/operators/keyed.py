@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.trade_fields import utc_date
+from tickstream.functions.trade_fields import utc_date, utc_instant
 from tickstream.schemas import TRADE_COLUMNS, TRADE_KEY
 
 STORED_ORDER = ["frame_id", "pos"]
@@ -101,14 +101,17 @@ def latest_per_symbol(view: DataFrame) -> DataFrame:
     )
 
 
-def series_range(view_source: DataFrame, symbols: Sequence[str], lo, hi, order=STORED_ORDER) -> DataFrame:
+def series_range(
+    view_source: DataFrame, symbols: Sequence[str], lo, hi, order: Sequence[str] = STORED_ORDER
+) -> DataFrame:
     """Keyed rows of the listed symbols (exact text) with ``lo <= timestamp < hi``,
-    ordered by symbol then timestamp.  The predicate is on key columns, so it
+    ordered by symbol then timestamp.  ``lo`` and ``hi`` are datetimes (naive
+    ones in UTC) or epoch microseconds.  The predicate is on key columns, so it
     is applied before the collapse and reaches the Parquet scan."""
     wanted = view_source.where(
         F.col("symbol").isin(list(symbols))
-        & (F.col("timestamp") >= F.lit(lo).cast("timestamp"))
-        & (F.col("timestamp") < F.lit(hi).cast("timestamp"))
+        & (F.col("timestamp") >= utc_instant(lo))
+        & (F.col("timestamp") < utc_instant(hi))
     )
     return keyed_view(wanted, order).orderBy("symbol", "timestamp")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import sources
+from tickstream.functions.trade_fields import utc_instant
 from tickstream.operators import keyed
 from tickstream.operators import trades as tr
 from tickstream.plans.watchlist import valid_symbols
@@ -15,7 +16,8 @@ from tickstream.streaming.batch_table import BatchTable
 from tickstream.schemas import APPENDED_TRADE
 from tickstream.workspace import new_run_dir
 
-# Default window of the dashboard range read: two whole UTC days.
+# Default window of the dashboard range read: two whole UTC days (naive
+# datetimes here are UTC).
 SERIES_FROM = dt.datetime(2026, 3, 3, 0, 0)
 SERIES_TO = dt.datetime(2026, 3, 5, 0, 0)
 # Most symbols a range read lists literally (pushed to the scan as IN).
@@ -111,7 +113,7 @@ def series_range(
         if len(listed) > MAX_LISTED_SYMBOLS:
             wanted = valid_symbols(spark, base)
             rows = stored.join(wanted, "symbol", "left_semi").where(
-                (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+                (F.col("timestamp") >= utc_instant(lo)) & (F.col("timestamp") < utc_instant(hi))
             )
             return keyed.keyed_view(rows).orderBy("symbol", "timestamp")
         symbols = [r["symbol"] for r in listed]
