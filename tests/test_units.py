@@ -261,3 +261,24 @@ def test_kafka_options():
     assert kafka_source_options("b", "t")["startingOffsets"] == "earliest"
     sink = kafka_sink_options("broker:29092", "trades")
     assert sink["kafka.retries"] == "3" and sink["kafka.linger.ms"] == "50" and sink["kafka.batch.size"] == "16384"
+
+
+def test_utc_fields_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tickstream.functions.trade_fields import utc_date, utc_hour, utc_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(1772409886130,)], "ms long").select(F.timestamp_millis("ms").alias("ts"))
+        r = df.select(
+            F.unix_seconds(utc_hour(F.col("ts"))).alias("h"),
+            F.unix_date(utc_date(F.col("ts"))).alias("d"),
+            F.unix_micros(utc_instant(dt.datetime(2026, 3, 3))).alias("lo"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r["h"] == 1772409600  # 2026-03-02 00:00 UTC
+    assert r["d"] == 20514  # 2026-03-02
+    assert r["lo"] == 1772496000 * 10**6
