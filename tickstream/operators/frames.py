@@ -66,15 +66,18 @@ def admit_frames(frames: DataFrame) -> DataFrame:
 def conform_frames(frames: DataFrame) -> DataFrame:
     """Every wire-schema violation of every trade, for frames that are JSON
     objects whose ``data`` is an array: ``(frame_id, pos, field, issue)``."""
-    checked = where_evaluated(inspect_frames(frames), F.col("_items").isNotNull())
+    # Outer generators with filters on their output: the optimizer would
+    # otherwise infer a non-empty filter on each generator's input and push
+    # it, JSON checks included, below the projection that computes them.
+    checked = inspect_frames(frames)
     per_trade = checked.select(
-        "frame_id", F.posexplode("_items").alias("pos", "x")
-    )
+        "frame_id", F.posexplode_outer("_items").alias("pos", "x")
+    ).where(F.col("pos").isNotNull())
     issues = per_trade.select(
         "frame_id",
         F.col("pos").cast("int").alias("pos"),
-        F.explode(jf.trade_issues(F.col("x"))).alias("i"),
-    )
+        F.explode_outer(jf.trade_issues(F.col("x"))).alias("i"),
+    ).where(F.col("i").isNotNull())
     out = issues.select("frame_id", "pos", F.col("i")["field"].alias("field"), F.col("i")["issue"].alias("issue"))
     return out.dropDuplicates(["frame_id", "pos", "field"])
 
@@ -172,12 +175,13 @@ def frame_trades(frames: DataFrame) -> DataFrame:
 
 def checked_trades(checked: DataFrame) -> DataFrame:
     """Normalised trades of already inspected frames (see :func:`frame_trades`)."""
+    # Outer form, filtered on its output: see conform_frames.
     per_trade = checked.select(
         "frame_id",
         "conn_id",
         "received_at",
-        F.posexplode(F.when(F.col("admitted"), F.col("data"))).alias("pos", "trade"),
-    )
+        F.posexplode_outer(F.when(F.col("admitted"), F.col("data"))).alias("pos", "trade"),
+    ).where(F.col("pos").isNotNull())
     return per_trade.select(
         "frame_id",
         "conn_id",

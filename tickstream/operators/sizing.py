@@ -47,8 +47,9 @@ def where_evaluated(df: DataFrame, condition) -> DataFrame:
 
     A plain filter on a computed column is pushed below the projection that
     computes it, with the computation copied into the filter, so costly
-    checks would run twice.  Filtering through a generator (one row when the
-    condition holds, none otherwise) keeps the test above the projection.
+    checks would run twice.  The condition is instead evaluated once by an
+    outer generator (whose input the optimizer does not copy into an inferred
+    filter) and the rows are kept on its output, which no filter can pass.
     """
-    gate = F.explode(F.when(condition, F.array(F.lit(True))))
-    return df.select("*", gate.alias("_gate")).drop("_gate")
+    gate = F.explode_outer(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", gate.alias("_gate")).where(F.col("_gate")).drop("_gate")
