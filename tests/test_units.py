@@ -182,9 +182,8 @@ def test_upserts_across_batches(spark):
     assert got == want
     again = df.unionByName(df.where("batch_id = 1"))
     assert {(r["symbol"], r["price"], r["trading_condition"]) for r in keyed.keyed_view(again).collect()} == want
-    assert keyed.compact(keyed.compact(df)).collect() == keyed.compact(df).collect() or set(
-        keyed.compact(keyed.compact(df)).collect()
-    ) == set(keyed.compact(df).collect())
+    # Compacting the compacted rows gives the same rows.
+    assert set(keyed.compact(keyed.compact(df)).collect()) == set(keyed.compact(df).collect())
 
 
 def test_symbol_validation(spark):
