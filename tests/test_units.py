@@ -281,3 +281,15 @@ def test_utc_fields_ignore_session_time_zone(spark):
     assert r["h"] == 1772409600  # 2026-03-02 00:00 UTC
     assert r["d"] == 20514  # 2026-03-02
     assert r["lo"] == 1772496000 * 10**6
+
+
+def test_inspection_preview(spark):
+    rows = [(b"\x01\x02", bytes.fromhex(GOLDEN["c_items"]), "t", 0, 1, dt.datetime(2026, 3, 2), 0),
+            (None, bytes.fromhex("0202"), "t", 0, 2, dt.datetime(2026, 3, 2), 0)]
+    df = spark.createDataFrame(rows, TOPIC_RECORD)
+    got = {r["offset"]: r for r in wire.inspect_records(df).collect()}
+    preview = json.loads(got[1]["preview"])
+    assert preview["key"] == "0102"
+    assert preview["envelope"]["type"] == "trade"
+    assert preview["envelope"]["data"][0]["c"] == ["1", None, "12"]
+    assert got[2]["preview"] is None and got[2]["decodable"] is False
