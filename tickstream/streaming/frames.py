@@ -79,9 +79,14 @@ def start_admission(
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Text is kept for rejected frames only: admitted ones need just
+        # their outcome, so neither the shuffle nor the cache carries it.
         checked = (
             fr.inspect_frames(spread(batch))
-            .select("frame_id", "conn_id", "received_at", "raw", "admitted", "reason", "trades")
+            .select(
+                "frame_id", "conn_id", "received_at", "admitted", "reason", "trades",
+                F.when(~F.col("admitted"), F.col("raw")).alias("raw"),
+            )
             .dropDuplicates(["frame_id"])
             .persist()
         )
