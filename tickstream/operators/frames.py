@@ -106,6 +106,7 @@ def inspect_for_table(frames: DataFrame) -> DataFrame:
         "admitted",
         "reason",
         "data",
+        "type",
         F.when(~F.col("admitted"), F.col("raw")).alias("raw"),
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickstream.functions.avro import encode_envelope
-from tickstream.operators.frames import inspect_frames
+from tickstream.operators.frames import inspect_for_table, inspect_frames
 from tickstream.schemas import TOPIC_RECORD
 from tickstream.operators.sizing import spread, where_evaluated
 from tickstream.streaming.batch_table import BatchTable, writer_id
@@ -62,8 +62,12 @@ def kafka_sink_options(
 def publishable(frames: DataFrame, topic: str) -> DataFrame:
     """Admitted frames as topic records: key NULL, the encoded value, the
     topic, and archive positions (see the module notes)."""
-    checked = where_evaluated(inspect_frames(frames), F.col("admitted"))
-    return checked.select(
+    return checked_records(where_evaluated(inspect_frames(frames), F.col("admitted")), topic)
+
+
+def checked_records(admitted: DataFrame, topic: str) -> DataFrame:
+    """Topic records of already inspected, admitted frames."""
+    return admitted.select(
         F.lit(None).cast("binary").alias("key"),
         encode_envelope(F.struct("data", "type")).alias("value"),
         F.lit(topic).alias("topic"),
@@ -74,11 +78,6 @@ def publishable(frames: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def rejected(frames: DataFrame) -> DataFrame:
-    checked = where_evaluated(inspect_frames(frames), ~F.col("admitted"))
-    return checked.select("frame_id", "conn_id", "received_at", "raw", "reason")
-
-
 def start_publish(
     spark: SparkSession,
     frames: DataFrame,
@@ -103,9 +102,11 @@ def start_publish(
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = spread(batch).dropDuplicates(["frame_id"]).persist()
+        # One inspection per batch feeds both outputs; the cache holds the
+        # typed trades, and frame text only for rejected frames.
+        staged = inspect_for_table(spread(batch)).dropDuplicates(["frame_id"]).persist()
         try:
-            out = publishable(staged, topic)
+            out = checked_records(staged.where(F.col("admitted")), topic)
             if kafka_options:
                 with_retries(
                     lambda: out.select("key", "value").write.format("kafka").options(**kafka_options).save(),
@@ -115,7 +116,8 @@ def start_publish(
                 )
             else:
                 records.write_batch(out, writer, batch_id, attempts, delay_s)
-            quarantine.write_batch(rejected(staged), writer, batch_id, attempts, delay_s)
+            bad = staged.where(~F.col("admitted")).select("frame_id", "conn_id", "received_at", "raw", "reason")
+            quarantine.write_batch(bad, writer, batch_id, attempts, delay_s)
         finally:
             staged.unpersist()
 
