@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tickstream.llm.common import read_table
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
 from tickstream.llm.language_id import label_documents
+from tickstream.llm.license_scan import scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import pack, tokenized_pieces
+from tickstream.llm.personal_data import KINDS, find_personal_data
 from tickstream.llm.quality_rules import apply_quality_rules
 
 
@@ -84,3 +86,19 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors of one label whose cosine is 0.98 or more."""
     rows = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
     return near_duplicate_vectors(rows, cosine=0.98).select("vec_id", "n_links", "component_id", "kept")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line, paragraph or text that reads like a licence notice."""
+    return scan_licenses(read_table(spark, sf_dir, "documents").select("doc_id", "text"), least=0.8)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds mail and IP addresses, card and phone numbers."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
