@@ -21,6 +21,7 @@ from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import pack, tokenized_pieces
 from tickstream.llm.personal_data import KINDS, find_personal_data
 from tickstream.llm.quality_rules import apply_quality_rules
+from tickstream.llm.repeated_passages import cut_repeated_passages
 
 
 def default_tokenizer() -> str:
@@ -102,3 +103,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that documents
+    with smaller ids have as well."""
+    cut = cut_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"), size=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
