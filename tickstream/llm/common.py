@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ class Scratch:
         self.names.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of jobs whose result is written.  It
+        does so once the driver has collected its garbage."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def drop(self, name: str) -> None:
         """Delete a table that this object wrote."""
         self.names.remove(name)

@@ -11,14 +11,16 @@ common prefixes of neighbouring suffixes show which windows are equal.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import Scratch, with_outputs
+from tickstream.llm.common import Scratch, join_summary, with_outputs
 from tickstream.llm.shingles import mixed
 from tickstream.llm.suffixes import equal_windows
 from tickstream.llm.tokens import groups
@@ -80,75 +82,71 @@ def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield kept
 
 
-def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
-    bytes) and ``kept_text`` (the remaining UTF-8 bytes, joined); these replace
-    columns of the same name.
+def repeated_anchors(texts: DataFrame, size: int) -> np.ndarray:
+    """Anchors that occur more than once, as a bit map of fixed size."""
 
-    A byte goes if it lies in a string of ``size`` bytes that also starts in a
-    document with a smaller id; what is removed elsewhere does not matter.  Ids
-    must be whole numbers; rows without one come after all others.  Rows that
-    share an id do not count as earlier than each other.  A null text is empty.
-    """
-    if size < ANCHOR:
-        raise ValueError(f"size must be {ANCHOR} or more")
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "passages")
-    rank = F.coalesce(F.col(ident).cast("long"), F.lit((1 << 63) - 1))
-    # Equal texts are named by two hashes; the smallest id stands for them.
-    name = [F.xxhash64(F.lit(k), F.coalesce(F.col(text), F.lit(""))).alias(f"t{k}") for k in (1, 2)]
-    heads = docs.select(rank.alias("doc"), *name).groupBy("t1", "t2").agg(F.min("doc").alias("doc"))
-    heads = scratch.write(heads, "heads")
-    texts = docs.select(rank.alias("doc"), *name, F.col(text).alias("text")).join(heads, ["t1", "t2", "doc"], "left_semi")
-
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            kept, total = [], 0
             for data in text_bytes(batch, 0):
-                found.append(anchors(data, size)[0])
-                if sum(map(len, found[-1000:])) > 1 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
-                    found = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
-
-    # Anchors that occur twice, as a bit map of fixed size.
-    repeated = texts.select("text").mapInArrow(anchored, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    place = F.shiftrightunsigned("anchor", 64 - MAP_BITS) + 1
-    marks = repeated.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+                kept.append(anchors(data, size)[0] >> np.uint64(16))
+                total += len(kept[-1])
+                if total > 1 << 20:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64))], names=["anchor"])
+                    kept, total = [], 0
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64))], names=["anchor"])
+
+    repeated = texts.select("text").mapInArrow(found, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.shiftrightunsigned("anchor", 48 - MAP_BITS) + 1
+    parts = repeated.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
     bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for row in marks.collect():
+    for row in parts.toLocalIterator():
         part = np.frombuffer(row["bits"], np.uint8)
         bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
-    marked = spark.sparkContext.broadcast(bits)
+    return bits
+
+
+def surroundings(texts: DataFrame, size: int, marked: Broadcast, whole: bool) -> DataFrame:
+    """All windows around marked anchors: ``doc``, ``anchor``, the ``digest`` of
+    the bytes they cover, and either these bytes as ``context`` or ``t1``, the first
+    window and how many there are."""
+    names = ["doc", "anchor", "digest", *(["context"] if whole else ["t1", "start", "many"])]
+    types = ["long", "long", "long", *(["binary"] if whole else ["long", "int", "int"])]
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "t1", "t2", "anchor", "start", "many", "context"]
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, out, total = [c.to_numpy() for c in batch.columns[:3]], [[] for _ in names], 0
-            for i, data in enumerate(text_bytes(batch, 3)):
+            docs, texts_named = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            kept: list[tuple] = []
+            context: list[bytes] = []
+            for i, data in enumerate(text_bytes(batch, 2)):
                 hashes, starts, many = anchors(data, size)
                 at = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
                 hit = np.flatnonzero(marked.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                raw = data.tobytes()
-                for column, row in zip(out, rows, strict=False):
-                    column.append(np.full(len(hit), row[i]))
-                for column, values in zip(out[3:6], (hashes.view(np.int64), starts, many), strict=True):
-                    column.append(values[hit])
-                out[6].extend(raw[s : s + m + size - 1] for s, m in zip(starts[hit].tolist(), many[hit].tolist(), strict=True))
-                total += len(hit)
-                if total > 100_000 or i == len(rows[0]) - 1:
-                    arrays = [pa.array(np.concatenate(c).astype(np.int64)) for c in out[:6]]
-                    yield pa.RecordBatch.from_arrays([*arrays, pa.array(out[6], pa.binary())], names=names)
-                    out, total = [[] for _ in names], 0
-
-    schema = "doc long, t1 long, t2 long, anchor long, start long, many long, context binary"
-    around = texts.select("doc", "t1", "t2", "text").mapInArrow(surroundings, schema)
-    around = scratch.write(around.withColumn("digest", F.unhex(F.md5("context"))), "around")
+                starts, many, raw = starts[hit], many[hit], data.tobytes()
+                parts = [raw[s : s + m + size - 1] for s, m in zip(starts.tolist(), many.tolist(), strict=True)]
+                # Together with the anchor's own hash, 64 bits tell contexts apart.
+                digest = np.array([int.from_bytes(blake2b(p, digest_size=8).digest(), "little", signed=True) for p in parts], np.int64)
+                row = [np.full(len(hit), docs[i]), hashes[hit].view(np.int64), digest]
+                kept.append((*row, np.full(len(hit), texts_named[i]), starts, many))
+                context += parts if whole else []
+                if len(context) > 50_000 or len(kept) > 500 or i == len(docs) - 1:
+                    columns = [pa.array(np.concatenate(c)) for c in zip(*kept, strict=True)]
+                    columns = [*columns[:3], pa.array(context, pa.binary())] if whole else [*columns[:4], *(c.cast(pa.int32()) for c in columns[4:])]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    kept, context = [], []
+
+    return texts.select("doc", "t1", "text").mapInArrow(found, ", ".join(map(" ".join, zip(names, types, strict=True))))
+
+
+def judged_contexts(around: DataFrame, size: int) -> DataFrame:
+    """For each different context its first document, and the windows that an
+    earlier document has as well."""
     contexts = around.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.first("context").alias("context"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each context the windows that an earlier document has as well."""
         for rows in sharded(batches):
             sizes = np.array([len(r[1]) for r in rows])
             first = np.array([r[2] for r in rows])
@@ -168,27 +166,58 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id"
             lists: list = [None] * len(rows)
             for i, places in zip(at[cuts], windows, strict=True):
                 lists[i] = places
-            columns = [pa.array([r[0] for r in rows]), pa.array([r[3] for r in rows], pa.binary()), pa.array(first), pa.array(lists, pa.list_(pa.int32()))]
+            columns = [pa.array([r[0] for r in rows]), pa.array([r[3] for r in rows], pa.int64()), pa.array(first), pa.array(lists, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "first", "earlier"])
 
-    verdicts = (
+    return (
         contexts.select("anchor", "context", "first", "digest")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(compared, "anchor long, digest binary, first long, earlier array<int>")
+        .mapInArrow(compared, "anchor long, digest long, first long, earlier array<int>")
     )
+
+
+def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
+    bytes) and ``kept_text`` (the remaining UTF-8 bytes, joined); these replace
+    columns of the same name.
+
+    A byte goes if it lies in a string of ``size`` bytes that also starts in a
+    document with a smaller id; what is removed elsewhere does not matter.  Ids
+    must be whole numbers; rows without one come after all others.  Rows that
+    share an id do not count as earlier than each other.  A null text is empty.
+    """
+    if size < ANCHOR:
+        raise ValueError(f"size must be {ANCHOR} or more")
+    scratch = Scratch(docs.sparkSession, "passages")
+    rank = F.coalesce(F.col(ident).cast("long"), F.lit((1 << 63) - 1))
+    # Equal texts are named by two hashes; the smallest id stands for them.
+    name = [F.xxhash64(F.lit(k), F.coalesce(F.col(text), F.lit(""))).alias(f"t{k}") for k in (1, 2)]
+    heads = docs.select(rank.alias("doc"), *name).groupBy("t1", "t2").agg(F.min("doc").alias("head"), F.count("*").alias("copies"))
+    heads = scratch.write(heads, "heads")
+    copied = heads.where("copies > 1").select(F.col("t1").alias("c1"), F.col("t2").alias("c2"), F.col("head").alias("first_copy"))
+    texts = docs.select(rank.alias("doc"), *name, F.col(text).alias("text"))
+    texts = join_summary(texts, copied, (F.col("t1") == F.col("c1")) & (F.col("t2") == F.col("c2")), "left")
+    texts = texts.where("first_copy is null or doc = first_copy").select("doc", "t1", "text")
+
+    marked = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, size))
+    scratch.release_shuffles()
+    verdicts = scratch.write(judged_contexts(surroundings(texts, size, marked, True), size), "contexts")
+    scratch.release_shuffles()
     # A context's own first document keeps what no earlier one has; others lose all.
-    everything = F.sequence(F.lit(0), F.col("many").cast("int") - 1)
+    everything = F.sequence(F.lit(0), F.col("many") - 1)
     windows = F.when(F.col("doc") > F.col("first"), everything).otherwise(F.col("earlier"))
     gone = (
-        around.select("doc", "t1", "t2", "anchor", "digest", "start", "many")
+        surroundings(texts, size, marked, False)
         .join(verdicts, ["anchor", "digest"])
-        .select("t1", "t2", "start", windows.alias("windows"))
+        .select("doc", "t1", "start", windows.alias("windows"))
         .where("windows is not null")
-        .groupBy("t1", "t2")
+        .groupBy("doc", "t1")
         .agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
     )
-    cuts = heads.join(gone, ["t1", "t2"], "left").withColumnRenamed("doc", "head")
+    gone = scratch.write(gone.withColumnRenamed("doc", "head"), "gone")
+    scratch.release_shuffles()
+    cuts = heads.select("t1", "t2", "head").join(gone, ["t1", "head"], "left")
     wrapped = docs.select(F.struct("*").alias("row"), rank.alias("doc"), *name, F.col(text).alias("text")).join(cuts, ["t1", "t2"])
     wrapped = wrapped.select("row", "text", (F.col("doc") > F.col("head")).alias("copy"), F.col("gone.start").alias("starts"), F.col("gone.windows").alias("windows"))
     outputs = ["n_bytes", "n_removed", "n_spans", "kept_text"]
