@@ -6,7 +6,7 @@ about the square root of ``n`` collections.  Documents that share a key are
 candidates; a link is confirmed on the full shingle sets.
 
 Equal sets are merged first.  Within a key every document is compared with a few
-pivots, not with all others, and a pivot is then done with.  What a link has
+pivots, not with all others, and the pivot is then done with.  What a link has
 joined already needs no comparison, so a key is finished once its documents are
 in one component or have all been pivots.  Unfinished keys go to the next round,
 with eight times as many pivots, first those with the most links.
@@ -162,6 +162,14 @@ def link_classes(
     links = scratch.write(confirmed(pairs, texts, size, percent), "links-0")
     open_keys = shared.where("many > 3 and doc.node <> low.node and doc.node <> high.node").select("key", "doc")
 
+    # From the second round on, a pair that shares several keys is compared in the
+    # first of them only.
+    half = banding.collections
+    equal = [F.zip_with(F.slice("bands", at, half), F.slice("pivot_bands", at, half), lambda x, y: x == y) for at in (1, half + 1)]
+    i, j = (F.array_position(e, True).cast("int") - 1 for e in equal)
+    first_shared = F.xxhash64(i, j, F.get("bands", i), F.get("bands", j + half))
+    bands = classes.select("head", "bands")
+
     turn = 0
     while True:
         turn += 1
@@ -172,20 +180,22 @@ def link_classes(
             "key", "doc", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
         )
         mixed_keys = active.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key")
-        active = scratch.write(active.join(mixed_keys, "key", "left_semi"), f"active-{turn}")
+        active = active.join(mixed_keys, "key", "left_semi").join(bands, F.col("doc.node") == F.col("head")).drop("head")
+        active = scratch.write(active, f"active-{turn}")
+        scratch.release_shuffles()
         if active.isEmpty():
             return links
         # The best-linked document of each of 8**turn parts of a key is a pivot.
         part = F.pmod(F.xxhash64("doc.node", F.lit(turn)), F.lit(8**turn))
         pivots = (
             active.groupBy("key", part.alias("part"))
-            .agg(F.max(F.struct("degree", "doc", "component")).alias("best"))
-            .select("key", F.col("best.doc").alias("pivot"), F.col("best.component").alias("pivot_component"))
+            .agg(F.max(F.struct("degree", "doc", "component", "bands")).alias("best"))
+            .select("key", F.col("best.doc").alias("pivot"), F.col("best.component").alias("pivot_component"), F.col("best.bands").alias("pivot_bands"))
         )
         pivots = scratch.write(pivots, f"pivots-{turn}")
         pairs = (
             active.join(pivots, "key")
-            .where((F.col("component") != F.col("pivot_component")) & close)
+            .where((F.col("component") != F.col("pivot_component")) & close & ((F.col("key") == first_shared) | F.lit(turn == 1)))
             .select(*pair)
             .distinct()
         )
