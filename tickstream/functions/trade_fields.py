@@ -21,6 +21,11 @@ def join_conditions(conditions: Column) -> Column:
 MAX_TIMESTAMP_MILLIS = (2**63 - 1) // 1000
 
 
+def has_timestamp(millis: Column) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds."""
+    return millis.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS)
+
+
 def epoch_millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp, exact to the microsecond.
 
@@ -28,7 +33,7 @@ def epoch_millis_to_timestamp(millis: Column) -> Column:
     microsecond low; ``timestamp_millis`` is integer arithmetic.  A value a
     timestamp cannot hold gives NULL instead of failing the job.
     """
-    in_range = F.abs(millis) <= F.lit(MAX_TIMESTAMP_MILLIS)
+    in_range = has_timestamp(millis)
     return F.when(in_range, F.timestamp_millis(F.when(in_range, millis)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import json_frames as jf
 from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns, utc_hour
 from tickstream.operators.keyed import last_write_wins
-from tickstream.operators.sizing import where_evaluated
+from tickstream.operators.sizing import broadcast_if_small, where_evaluated
 from tickstream.schemas import TRADE_COLUMNS
 
 FRAME_ORDER = ["received_at", "frame_id", "pos"]
@@ -29,6 +29,8 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
     if admitted), ``admitted``, typed ``data`` and ``type``, and ``trades``
     (length of data for admitted frames).  Keeps the frame's own columns.
     """
+    # JSON allows a repeated key; its last value counts.
+    frames.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     env = jf.envelope_variant(F.col("raw"))
     staged = frames.withColumn("_env", env).withColumn(
         "_items", jf.trade_variants(F.col("_env")["data"])
@@ -136,32 +138,27 @@ def frame_progress(frames: DataFrame) -> DataFrame:
 def repeated_frames(frames: DataFrame) -> DataFrame:
     """Admitted trade frames whose exact text landed under two or more ids.
 
-    Texts are first grouped by a SHA-256 digest, which shuffles only digests
-    and ids; only texts whose digest repeats are then shuffled and grouped by
-    the text itself, so the comparison stays byte for byte.  Equal texts get
-    equal admission outcomes, so the second pass reads the landed rows again
-    without re-checking them.
+    Texts are grouped by their SHA-256 digest, so only digests and ids are
+    shuffled; a much-repeated text is one partial row per task and id.  The text
+    itself is then read from the group's first frame.
     """
-    digest = F.sha2(F.col("raw"), 256).alias("digest")
-    admitted = where_evaluated(
-        inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0)
-    ).select("frame_id", digest)
-    repeated_digests = (
-        admitted.groupBy("digest")
-        .agg(F.count_distinct("frame_id").alias("n"))
-        .where(F.col("n") >= 2)
-        .select("digest")
+    admitted = where_evaluated(inspect_frames(frames), F.col("admitted") & (F.col("trades") > 0)).select(
+        "frame_id", "received_at", F.sha2(F.col("raw"), 256).alias("digest")
     )
-    landed = frames.select("frame_id", "received_at", "raw", digest)
-    candidates = landed.join(repeated_digests, "digest", "left_semi")
-    copies = candidates.dropDuplicates(["frame_id"])
-    out = copies.groupBy("raw").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("received_at", "frame_id"))["frame_id"].alias("first_frame_id"),
-        F.max("received_at").alias("last_received_at"),
+    per_frame = admitted.groupBy("digest", "frame_id").agg(F.min("received_at").alias("received_at"))
+    groups = (
+        per_frame.groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("copies"),
+            F.min(F.struct("received_at", "frame_id"))["frame_id"].alias("frame_id"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where(F.col("copies") >= 2)
+        .drop("digest")
     )
-    return out.where(F.col("copies") >= 2).select(
-        "raw", F.col("copies").cast("bigint").alias("copies"), "first_frame_id", "last_received_at"
+    found = frames.select("frame_id", "raw").join(broadcast_if_small(groups, 1_000_000), "frame_id")
+    return found.dropDuplicates(["frame_id"]).select(
+        "raw", "copies", F.col("frame_id").alias("first_frame_id"), "last_received_at"
     )
 
 
@@ -200,12 +197,7 @@ def admitted_envelopes(frames: DataFrame) -> DataFrame:
     )
 
 
-def feed_to_table(frames: DataFrame) -> DataFrame:
-    """Admitted frames straight to the keyed trade table: the trade latest in
-    ``(received_at, frame_id, pos)`` wins each ``(symbol, timestamp)``."""
-    return checked_to_table(inspect_frames(frames))
-
-
 def checked_to_table(checked: DataFrame) -> DataFrame:
     """The keyed trade table of already inspected frames."""
-    return last_write_wins(checked_trades(checked), FRAME_ORDER).select(*TRADE_COLUMNS)
+    trades = checked_trades(checked).where(F.col("timestamp").isNotNull())
+    return last_write_wins(trades, FRAME_ORDER).select(*TRADE_COLUMNS)

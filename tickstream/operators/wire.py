@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import avro
-from tickstream.functions.trade_fields import normalized_trade_columns, utc_date
+from tickstream.functions.trade_fields import has_timestamp, normalized_trade_columns, utc_date
 from tickstream.operators.keyed import last_write_wins
+from tickstream.operators.sizing import broadcast_if_small
 from tickstream.schemas import TRADE_COLUMNS
 
 POSITION = ["topic", "partition", "offset"]
 RECORD_ORDER = ["record_ts", "partition", "offset", "pos"]
 
+TIME_OUT_OF_RANGE = "time_out_of_range"
+
 FAIL = "fail"
 QUARANTINE = "quarantine"
 
@@ -35,20 +38,16 @@ def decode_records(records: DataFrame, mode: str = FAIL) -> DataFrame:
     dec = records.withColumn("_dec", avro.decode_envelope(F.col("value")))
     status = F.col("_dec")["status"]
     if mode == FAIL:
-        status = F.when(
-            status == avro.OK, status
-        ).otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("undecodable topic record at partition "),
-                    F.col("partition").cast("string"),
-                    F.lit(" offset "),
-                    F.col("offset").cast("string"),
-                    F.lit(": "),
-                    status,
-                )
-            ).cast("string")
+        # As a filter: a column that nothing reads would be pruned, check and all.
+        message = F.concat(
+            F.lit("undecodable topic record at partition "),
+            F.col("partition").cast("string"),
+            F.lit(" offset "),
+            F.col("offset").cast("string"),
+            F.lit(": "),
+            status,
         )
+        dec = dec.where(F.when(status == avro.OK, True).otherwise(F.raise_error(message).cast("boolean")))
     return dec.select(
         *records.columns,
         (status == avro.OK).alias("decodable"),
@@ -91,6 +90,16 @@ def envelope_preview(records: DataFrame) -> DataFrame:
     return dec.select(*POSITION, preview.alias("preview"))
 
 
+def set_aside(decoded: DataFrame) -> DataFrame:
+    """Decoded records that the trade table cannot take whole: undecodable ones,
+    and those with a trade whose time no timestamp can hold
+    (``'time_out_of_range'``).  Key and value are kept, so they can be read again."""
+    untimed = F.exists("data", lambda trade: ~has_timestamp(trade["t"]))
+    reason = F.coalesce(F.col("reason"), F.when(untimed, F.lit(TIME_OUT_OF_RANGE)))
+    kept = decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return kept.select(*POSITION, "timestamp", "reason", "key", "value")
+
+
 def undecodable(records: DataFrame) -> DataFrame:
     """Records whose value is NULL or not exactly one envelope datum."""
     dec = decode_records(records, QUARANTINE).where(~F.col("decodable"))
@@ -100,31 +109,27 @@ def undecodable(records: DataFrame) -> DataFrame:
 def duplicate_payloads(records: DataFrame) -> DataFrame:
     """Values carrying trades that sit at two or more topic positions.
 
-    Grouping first by a SHA-256 digest of the value shuffles only digests and
-    positions; only values whose digest repeats are grouped byte for byte.
-    Equal bytes decode alike, so the second pass reads the records again
-    without decoding them.
+    Values are grouped by their SHA-256 digest, so only digests and positions are
+    shuffled; a much-repeated value is one partial count per task.  The value
+    itself is then read at the group's first position.
     """
-    positions = distinct_records(records)
-    digest = F.sha2(F.col("value"), 256).alias("digest")
-    dec = decode_records(positions.select(*POSITION, "timestamp", "value"), QUARANTINE)
-    carrying = dec.where(F.col("decodable") & (F.size("data") > 0)).select(*POSITION, digest)
-    repeated = (
-        carrying.groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("digest")
+    dec = decode_records(records.select(*POSITION, "timestamp", "value"), QUARANTINE)
+    carrying = dec.where(F.col("decodable") & (F.size("data") > 0)).select(
+        *POSITION, "timestamp", F.sha2(F.col("value"), 256).alias("digest")
     )
-    cands = positions.select(*POSITION, "timestamp", "value", digest).join(repeated, "digest", "left_semi")
-    out = cands.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+    groups = (
+        carrying.dropDuplicates(POSITION)
+        .groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("copies"),
+            F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("first"),
+        )
+        .where(F.col("copies") >= 2)
+        .select("copies", *[F.col("first")[c].alias(c) for c in POSITION])
     )
-    return out.where(F.col("copies") >= 2).select(
-        "value",
-        F.col("copies").cast("bigint").alias("copies"),
-        F.col("first")["partition"].alias("first_partition"),
-        F.col("first")["offset"].alias("first_offset"),
+    found = records.select(*POSITION, "value").join(broadcast_if_small(groups, 1_000_000), POSITION)
+    return found.dropDuplicates(POSITION).select(
+        "value", "copies", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset")
     )
 
 
@@ -187,7 +192,7 @@ def decoded_to_table(decoded: DataFrame) -> DataFrame:
     rows = unnest_records(decoded).select(
         *POSITION, "pos", "record_ts", *normalized_trade_columns("trade")
     )
-    return last_write_wins(rows, RECORD_ORDER).select(*TRADE_COLUMNS)
+    return last_write_wins(rows.where(F.col("timestamp").isNotNull()), RECORD_ORDER).select(*TRADE_COLUMNS)
 
 
 # Delay thresholds of the lateness report, in seconds: a minute, an hour, a day.

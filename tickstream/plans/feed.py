@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from tickstream import sources
 from tickstream.functions.avro import OK, decode_envelope, encode_envelope
 from tickstream.operators import frames as fr
 from tickstream.operators import symbols as sy
 from tickstream.operators.sizing import spread
+from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.workspace import new_run_dir
 
 
+#: What decides which of two trades with one key landed later.
+FRAME_ARRIVAL = StructType(
+    [
+        StructField("received_at", TimestampType(), True),
+        StructField("frame_id", LongType(), True),
+        StructField("pos", IntegerType(), True),
+    ]
+)
+
+
 def _frames(spark: SparkSession, base: str) -> DataFrame:
     return spread(sources.read_frames(spark, sources.table_path(base, "feed_frames")))
 
@@ -59,13 +71,12 @@ def feed_to_table_batch(spark: SparkSession, base: str) -> DataFrame:
     """Landed frames straight to the keyed trade table in one batch.  Rejected
     frames are quarantined and the table written; the table is returned."""
     run = new_run_dir(spark, "feed_to_table")
-    checked = fr.inspect_for_table(_frames(spark, base)).persist()
-    try:
-        fr.quarantined(checked).write.parquet(f"{run}/quarantine")
-        fr.checked_to_table(checked).write.parquet(f"{run}/table")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{run}/table")
+    fr.inspect_for_table(_frames(spark, base)).write.parquet(f"{run}/inspected")
+    checked = spark.read.parquet(f"{run}/inspected")
+    fr.quarantined(checked).write.parquet(f"{run}/quarantine")
+    table = KeyedTradeTable(spark, f"{run}/table", fr.FRAME_ORDER, FRAME_ARRIVAL)
+    table.write_batch(table.collapse(fr.checked_trades(checked)), "backfill", 0)
+    return table.view()
 
 
 def encode_envelopes(spark: SparkSession, base: str) -> DataFrame:

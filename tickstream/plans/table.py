@@ -11,6 +11,7 @@ from tickstream import sources
 from tickstream.functions.trade_fields import utc_instant
 from tickstream.operators import keyed
 from tickstream.operators import trades as tr
+from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.plans.watchlist import valid_symbols
 from tickstream.streaming.batch_table import BatchTable
 from tickstream.schemas import APPENDED_TRADE
@@ -20,8 +21,6 @@ from tickstream.workspace import new_run_dir
 # datetimes here are UTC).
 SERIES_FROM = dt.datetime(2026, 3, 3, 0, 0)
 SERIES_TO = dt.datetime(2026, 3, 5, 0, 0)
-# Most symbols a range read lists literally (pushed to the scan as IN).
-MAX_LISTED_SYMBOLS = 10_000
 
 
 def _stored(spark: SparkSession, base: str) -> DataFrame:
@@ -109,14 +108,9 @@ def series_range(
     dashboard of followed symbols would show."""
     stored = _stored(spark, base)
     if symbols is None:
-        listed = valid_symbols(spark, base).limit(MAX_LISTED_SYMBOLS + 1).collect()
-        if len(listed) > MAX_LISTED_SYMBOLS:
-            wanted = valid_symbols(spark, base)
-            rows = stored.join(wanted, "symbol", "left_semi").where(
-                (F.col("timestamp") >= utc_instant(lo)) & (F.col("timestamp") < utc_instant(hi))
-            )
-            return keyed.keyed_view(rows).orderBy("symbol", "timestamp")
-        symbols = [r["symbol"] for r in listed]
+        rows = stored.where((F.col("timestamp") >= utc_instant(lo)) & (F.col("timestamp") < utc_instant(hi)))
+        rows = keep_valid_symbols(rows, valid_symbols(spark, base))
+        return keyed.keyed_view(rows).orderBy("symbol", "timestamp")
     return keyed.series_range(stored, symbols, lo, hi)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickstream import sources
+from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators import keyed
 from tickstream.operators import wire
 from tickstream.operators.sizing import spread
+from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.workspace import new_run_dir
 
 
@@ -22,8 +23,11 @@ def decode_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspect_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    """Each record's key with its decoded envelope, from the earliest offset."""
-    return wire.inspect_records(_records(spark, base)).drop("preview")
+    """Each record's key with its decoded envelope, from the earliest offset.
+    The table written for inspection also shows both as JSON text."""
+    out = new_run_dir(spark, "topic_inspection")
+    wire.inspect_records(_records(spark, base)).write.parquet(out)
+    return spark.read.parquet(out).drop("preview")
 
 
 def undecodable_records(spark: SparkSession, base: str) -> DataFrame:
@@ -60,17 +64,25 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 def batch_ingest_topic_archive(spark: SparkSession, base: str) -> DataFrame:
     """Backfill the keyed trade table from the whole archive in one batch run.
 
-    Undecodable records are set aside in a quarantine table; the keyed table
-    is written and read back."""
+    Records that the table cannot take whole are set aside in a quarantine table.
+    The keyed table keeps arrival columns, so a stream can go on writing to it."""
     run = new_run_dir(spark, "batch_ingest")
-    decoded = wire.decode_records(_records(spark, base), wire.QUARANTINE).drop("value", "key").persist()
-    try:
-        bad = decoded.where(~F.col("decodable")).select(*wire.POSITION, "timestamp", "reason")
-        bad.write.parquet(f"{run}/quarantine")
-        wire.decoded_to_table(decoded).write.parquet(f"{run}/table")
-    finally:
-        decoded.unpersist()
-    return spark.read.parquet(f"{run}/table")
+    return backfill(_records(spark, base), f"{run}/decoded", f"{run}/quarantine", f"{run}/table").view()
+
+
+def backfill(records: DataFrame, staging: str, quarantine: str, table: str) -> KeyedTradeTable:
+    """Write all records to the keyed table at ``table`` as one batch.  They are
+    decoded once, to ``staging``."""
+    spark = records.sparkSession
+    wire.decode_records(records, wire.QUARANTINE).write.parquet(staging)
+    decoded = spark.read.parquet(staging)
+    wire.set_aside(decoded).write.parquet(quarantine)
+    keyed_table = KeyedTradeTable(spark, table)
+    trades = wire.unnest_records(decoded).select(
+        "partition", "offset", "pos", "record_ts", *normalized_trade_columns("trade")
+    )
+    keyed_table.write_batch(keyed_table.collapse(trades), "backfill", 0)
+    return keyed_table
 
 
 def topic_table_reconciliation(spark: SparkSession, base: str) -> DataFrame:

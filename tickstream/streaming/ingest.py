@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickstream.functions.trade_fields import normalized_trade_columns
 from tickstream.operators import wire
@@ -35,6 +35,8 @@ QUARANTINED_RECORD = StructType(
         StructField("offset", LongType(), True),
         StructField("timestamp", TimestampType(), True),
         StructField("reason", StringType(), True),
+        StructField("key", BinaryType(), True),
+        StructField("value", BinaryType(), True),
     ]
 )
 
@@ -67,11 +69,11 @@ def from_offsets(
         raise ValueError(f"unknown starting position {starting!r}")
     if not starting:
         return records
-    pairs = []
+    # Plain comparisons with literals reach the scan.
+    named = ~F.col("partition").isin([int(p) for p in starting])
     for p, o in starting.items():
-        pairs += [F.lit(int(p)), F.lit(int(o)).cast("bigint")]
-    start = F.element_at(F.create_map(*pairs), F.col("partition"))
-    return records.where(start.isNull() | (F.col("offset") >= start))
+        named = named | ((F.col("partition") == int(p)) & (F.col("offset") >= F.lit(int(o)).cast("bigint")))
+    return records.where(named)
 
 
 def ingest_batch(
@@ -93,10 +95,7 @@ def ingest_batch(
         )
         table.write_batch(table.collapse(trades), writer, batch_id, attempts, delay_s, sleep)
         if quarantine is not None:
-            bad = decoded.where(~F.col("decodable")).select(
-                "topic", "partition", "offset", "timestamp", "reason"
-            )
-            quarantine.write_batch(bad, writer, batch_id, attempts, delay_s, sleep)
+            quarantine.write_batch(wire.set_aside(decoded), writer, batch_id, attempts, delay_s, sleep)
     finally:
         decoded.unpersist()
 
@@ -129,7 +128,7 @@ def start_ingest(
         BatchTable(spark, quarantine_path, QUARANTINED_RECORD) if mode == wire.QUARANTINE else None
     )
     writer = writer_id(checkpoint)
-    cols = records.select("topic", "partition", "offset", "timestamp", "value")
+    cols = records.select("topic", "partition", "offset", "timestamp", "key", "value")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, table, writer, mode, quarantine, attempts, delay_s)

@@ -78,7 +78,7 @@ class KeyedTradeTable(BatchTable):
         keep = [c for c in TRADE_COLUMNS if c not in ("symbol", "timestamp")] + [
             f.name for f in self.schema.fields if f.name not in TRADE_COLUMNS
         ]
-        return last_write_wins(trades, self.order, keep=keep)
+        return last_write_wins(trades.where("timestamp is not null"), self.order, keep=keep)
 
     def rows(self) -> DataFrame:
         """Every stored row with arrival columns: the compacted base, if any,
