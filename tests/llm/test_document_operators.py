@@ -118,6 +118,21 @@ def test_passages_of_nothing(spark):
     assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def sequences_one_by_one(lengths, capacity):
+    """How many sequences best fit needs, longest document first."""
+    gaps, used = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(gaps, length)
+        if at == len(gaps):
+            used += 1
+            gap = capacity
+        else:
+            gap = gaps.pop(at)
+        if gap > length:
+            insort(gaps, gap - length)
+    return used
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -155,24 +170,14 @@ def test_packing_round_trip(spark, tokenizer, documents):
             assert offset == end
             end += length
         assert end <= 256
-    assert len(sequences) == len({r["sequence_id"] for r in rows}) <= 1.02 * sum(r["length"] for r in rows) / 256 + 1
+    assert len(sequences) == sequences_one_by_one([r["length"] for r in rows], 256)
 
 
 @pytest.mark.parametrize("capacity, many", [(10, 40), (100, 700), (2048, 3000), (50, 0)])
 def test_counts_pack_like_one_by_one(capacity, many):
     rng = random.Random(capacity)
     lengths = [min(capacity, 1 + int(rng.expovariate(3 / capacity))) for _ in range(many)]
-    gaps, used = [], 0
-    for length in sorted(lengths, reverse=True):
-        at = bisect_left(gaps, length)
-        if at == len(gaps):
-            used += 1
-            gap = capacity
-        else:
-            gap = gaps.pop(at)
-        if gap > length:
-            insort(gaps, gap - length)
-    assert best_fit(Counter(lengths), capacity)[1] == used
+    assert best_fit(Counter(lengths), capacity)[1] == sequences_one_by_one(lengths, capacity)
 
 
 def test_languages_by_held_out_accuracy(spark):

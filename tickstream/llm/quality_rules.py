@@ -63,7 +63,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
     rows = docs.select(F.struct("*").alias("doc"), words.alias("words"), *[c.alias(n) for n, c in text_measures(F.col(text)).items()])
     rows = with_repeated_words(rows, "words", "n_repeat_words")
-    return rows.withColumn("n_words", F.size("words").cast("long")).drop("words")
+    rows = rows.withColumn("n_words", F.size("words").cast("long")).drop("words")
+    # A filter on a measure must not move below its computation: the optimizer
+    # would nest the array steps and repeat them for every word.
+    names = rows.columns[1:]
+    return rows.select("doc", F.explode_outer(F.array(F.struct(*names))).alias("m")).select("doc", "m.*")
 
 
 def standard_rules(text: Column) -> list[Rule]:
