@@ -277,7 +277,7 @@ def compacted_ingest(spark: SparkSession, base: str) -> DataFrame:
 def _ingest_into(spark, records, table: KeyedTradeTable, checkpoint: str, quarantine: str):
     return start_ingest(
         spark,
-        records.select("topic", "partition", "offset", "timestamp", "value"),
+        records.select("topic", "partition", "offset", "timestamp", "key", "value"),
         table.path,
         checkpoint,
         mode=wire.QUARANTINE,
