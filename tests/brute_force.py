@@ -234,17 +234,19 @@ def avro_decode(value: bytes):
     return {"data": data, "type": type_}
 
 
+def envelope(value: bytes | None):
+    """The envelope of a payload, or None if it is missing or damaged."""
+    try:
+        return None if value is None else avro_decode(value)
+    except (ValueError, UnicodeDecodeError, struct.error):
+        return None
+
+
 def decoded_records(base: str) -> dict:
     """(topic, partition, offset) -> (record, envelope or None)."""
     out = {}
     for k, r in distinct_by(rows(base, "topic_records"), lambda r: (r["topic"], r["partition"], r["offset"])).items():
-        env = None
-        if r["value"] is not None:
-            try:
-                env = avro_decode(r["value"])
-            except (ValueError, UnicodeDecodeError, struct.error):
-                env = None
-        out[k] = (r, env)
+        out[k] = (r, envelope(r["value"]))
     return out
 
 

@@ -32,7 +32,7 @@ def test_job_matches_sql(spark, data_dir, name, sf):
         pytest.skip(f"no {sf} tables")
     sql = oracle.oracle_queries()[name]
     con = duckdb.connect()
-    for t in ["stored_trades", "watchlist", "symbol_lookups", "topic_records", "feed_frames"]:
+    for t in ["stored_trades", "watchlist", "symbol_lookups", "topic_records", "feed_frames", "landed_records"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     want = con.execute(sql).fetchall()
     df = job(name)(spark, str(base))

@@ -165,6 +165,7 @@ def test_ingest_registers_table(spark, base, tmp_path):
     run_to_end(q)
     written = KeyedTradeTable(spark, table).read().count()
     assert spark.table("trading_test.trades").count() == written > 0
+    assert keyed(spark.table("trading_test.trades_keyed")) == keyed(KeyedTradeTable(spark, table).view())
     # Creating again leaves the existing table alone.
     KeyedTradeTable(spark, str(tmp_path / "elsewhere")).ensure("trading_test", "trades")
     assert spark.table("trading_test.trades").count() == written

@@ -175,3 +175,25 @@ def test_trade_lateness(spark, base):
         assert got[k][:4] == tuple(w[:4]), k
         assert got[k][4] == pytest.approx(w[4], abs=1e-6)
     assert any(w[3] for w in want.values()), "some trades arrive days late"
+
+
+def test_repaired_records_join_the_table_and_leave_the_quarantine(spark, base, tmp_path, monkeypatch):
+    from tickstream import sources
+
+    repaired = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in bf.rows(base, "repaired_records")}
+    clean = dict(bf.decoded_records(base))
+    broken = {k for k, (_, env) in clean.items() if env is None}
+    for k in broken & set(repaired):
+        clean[k] = (clean[k][0], bf.envelope(repaired[k]))
+    monkeypatch.setattr(bf, "decoded_records", lambda base: clean)
+    want = bf.keyed_tuples(bf.topic_table(base))
+    assert {tuple(r) for r in topic.quarantine_reingest(spark, base).collect()} == want
+
+    read = lambda name, reader: reader(spark, sources.table_path(base, name))
+    t = topic.backfill(read("topic_records", sources.read_topic_records), f"{tmp_path}/d", f"{tmp_path}/q", f"{tmp_path}/t")
+    for turn in ("1", "2"):  # the second time changes nothing
+        aside = spark.read.parquet(f"{tmp_path}/q")
+        topic.readmit(t, aside, read("repaired_records", sources.read_repaired_records), f"{tmp_path}/s{turn}", f"{tmp_path}/r{turn}")
+        assert {tuple(r) for r in t.view().collect()} == want
+        left = spark.read.parquet(f"{tmp_path}/r{turn}").where("reason <> 'time_out_of_range'")
+        assert {(r["topic"], r["partition"], r["offset"]) for r in left.collect()} == {k for k in broken if clean[k][1] is None}

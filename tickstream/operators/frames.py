@@ -10,7 +10,7 @@ de-duplicate it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions import json_frames as jf
@@ -201,3 +201,26 @@ def checked_to_table(checked: DataFrame) -> DataFrame:
     """The keyed trade table of already inspected frames."""
     trades = checked_trades(checked).where(F.col("timestamp").isNotNull())
     return last_write_wins(trades, FRAME_ORDER).select(*TRADE_COLUMNS)
+
+
+def connection_gaps(frames: DataFrame) -> DataFrame:
+    """Each connection's life, its frames, and how long no connection was live
+    before it opened (NULL for the first).
+
+    The latest landing before a connection opened is a running maximum: over
+    whole hours first, which are few, then within the hour.
+    """
+    lives = (
+        frames.groupBy("conn_id")
+        .agg(F.min("received_at").alias("opened_at"), F.max("received_at").alias("last_at"), F.count_distinct("frame_id").alias("frames"))
+        .withColumn("opened", F.unix_micros("opened_at"))
+        .withColumn("hour", F.floor(F.col("opened") / 3_600_000_000))
+    )
+    hours = lives.groupBy("hour").agg(F.max("last_at").alias("last"))
+    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.max("last").over(earlier_hours).alias("before"))
+    same_hour = Window.partitionBy("hour").orderBy("opened").rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.unix_micros(F.greatest("before", F.max("last_at").over(same_hour)))
+    gaps = lives.join(hours, "hour").withColumn("seen", seen)
+    dark = F.when(F.col("seen").isNotNull(), F.greatest(F.col("opened") - F.col("seen"), F.lit(0)) / 1e6)
+    return gaps.select("conn_id", "opened_at", "last_at", "frames", dark.alias("dark_seconds"))

@@ -221,3 +221,24 @@ def trade_lateness(trades: DataFrame) -> DataFrame:
     return staged.groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("trades"), *counts, F.max("delay_s").alias("max_delay_s")
     )
+
+
+def ingest_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per topic partition and micro-batch: the records landed, the latest landing
+    time, and the shortest, mean and longest lag of a record, in seconds.
+
+    A record that several batches landed counts in each; landed records that
+    ``records`` lacks are left out.  Both inputs are shuffled once, by position.
+    """
+    times = distinct_records(records.select(*POSITION, "timestamp"))
+    both = landed.join(times, POSITION).dropDuplicates([*POSITION, "batch_id"])
+    lag = F.unix_micros("landed_at") - F.unix_micros("timestamp")
+    return (
+        both.select("topic", "partition", "batch_id", "landed_at", lag.alias("lag"))
+        .groupBy("topic", "partition", "batch_id")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("records"),
+            *[(f("lag") / 1e6).alias(name) for f, name in ((F.min, "shortest_lag"), (F.avg, "mean_lag"), (F.max, "longest_lag"))],
+        )
+    )

@@ -67,6 +67,11 @@ def repeated_frames(spark: SparkSession, base: str) -> DataFrame:
     return fr.repeated_frames(_frames(spark, base))
 
 
+def feed_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Each socket connection's life and how long the feed was dark before it."""
+    return fr.connection_gaps(sources.read_frames(spark, sources.table_path(base, "feed_frames")))
+
+
 def feed_to_table_batch(spark: SparkSession, base: str) -> DataFrame:
     """Landed frames straight to the keyed trade table in one batch.  Rejected
     frames are quarantined and the table written; the table is returned."""

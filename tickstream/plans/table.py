@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import sources
 from tickstream.functions.trade_fields import utc_instant
-from tickstream.operators import keyed
+from tickstream.operators import board, keyed
 from tickstream.operators import trades as tr
 from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.plans.watchlist import valid_symbols
 from tickstream.streaming.batch_table import BatchTable
+from tickstream.streaming.keyed_table import create_keyed_view
 from tickstream.schemas import APPENDED_TRADE
 from tickstream.workspace import new_run_dir
 
+# Catalog namespace of the keyed table's view.
+NAMESPACE = "trading"
+
 # Default window of the dashboard range read: two whole UTC days (naive
 # datetimes here are UTC).
 SERIES_FROM = dt.datetime(2026, 3, 3, 0, 0)
@@ -124,6 +129,18 @@ def collapse_loss_report(spark: SparkSession, base: str) -> DataFrame:
     return keyed.collapse_loss(_stored(spark, base))
 
 
+def watchlist_board(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard's watchlists with quotes, read from the keyed trade table by
+    its catalog name."""
+    name = f"{NAMESPACE}.stored_trades_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {NAMESPACE}")
+    spark.catalog.createTable(f"{name}_rows", sources.table_path(base, "stored_trades"), "parquet", APPENDED_TRADE)
+    create_keyed_view(spark, name, f"{name}_rows", keyed.STORED_ORDER)
+    watchlist = sources.read_watchlist(spark, sources.table_path(base, "watchlist"))
+    lookups = sources.read_symbol_lookups(spark, sources.table_path(base, "symbol_lookups"))
+    return board.watchlist_board(watchlist, lookups, spark.table(name))
+
+
 def subscribed_trades(spark: SparkSession, base: str) -> DataFrame:
     """Stored trades of valid watchlist symbols, not collapsed."""
     return tr.subscribed_trades(_stored(spark, base), valid_symbols(spark, base))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream import sources
 from tickstream.functions.trade_fields import normalized_trade_columns
@@ -78,13 +79,49 @@ def backfill(records: DataFrame, staging: str, quarantine: str, table: str) -> K
     decoded = spark.read.parquet(staging)
     wire.set_aside(decoded).write.parquet(quarantine)
     keyed_table = KeyedTradeTable(spark, table)
-    trades = wire.unnest_records(decoded).select(
-        "partition", "offset", "pos", "record_ts", *normalized_trade_columns("trade")
-    )
-    keyed_table.write_batch(keyed_table.collapse(trades), "backfill", 0)
+    keyed_table.write_batch(keyed_table.collapse(arrived_trades(decoded)), "backfill", 0)
     return keyed_table
 
 
+def arrived_trades(decoded: DataFrame) -> DataFrame:
+    """The normalised trades of decoded records with their place in arrival order."""
+    return wire.unnest_records(decoded).select("partition", "offset", "pos", "record_ts", *normalized_trade_columns("trade"))
+
+
+def readmit(table: KeyedTradeTable, quarantine: DataFrame, repairs: DataFrame, staging: str, remaining: str, repair: int = 0) -> None:
+    """Merge quarantined records whose repaired value can be decoded into
+    ``table``, and write the quarantine without them to ``remaining``.
+
+    Their trades take the records' original place in arrival order, so later
+    trades stay.  ``repair`` numbers the repair run; the same one again overwrites
+    its own batch and changes nothing.
+    """
+    aside = wire.distinct_records(quarantine)
+    values = wire.distinct_records(repairs).select(*wire.POSITION, "value")
+    undecoded = aside.where(F.col("reason") != wire.TIME_OUT_OF_RANGE).drop("value", "reason")
+    wire.decode_records(undecoded.join(values, wire.POSITION), wire.QUARANTINE).write.parquet(staging)
+    repaired = quarantine.sparkSession.read.parquet(staging).where("decodable")
+    table.write_batch(table.collapse(arrived_trades(repaired)), "readmitted", repair)
+    still = aside.join(repaired.select(*wire.POSITION), wire.POSITION, "left_anti")
+    still.unionByName(wire.set_aside(repaired)).write.parquet(remaining)
+
+
+def quarantine_reingest(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed table of the topic archive after the records set aside were
+    repaired and admitted again."""
+    run = new_run_dir(spark, "reingest")
+    table = backfill(_records(spark, base), f"{run}/decoded", f"{run}/quarantine", f"{run}/table")
+    repairs = sources.read_repaired_records(spark, sources.table_path(base, "repaired_records"))
+    readmit(table, spark.read.parquet(f"{run}/quarantine"), repairs, f"{run}/repaired", f"{run}/remaining")
+    return table.view()
+
+
+def ingest_lag_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far record times trail landing times, per partition and micro-batch."""
+    records = sources.read_topic_records(spark, sources.table_path(base, "topic_records"))
+    return wire.ingest_lag(records, sources.read_landed_records(spark, sources.table_path(base, "landed_records")))
+
+
 def topic_table_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Keys where the topic and the stored table disagree."""
     expected = wire.topic_to_table(_records(spark, base), wire.QUARANTINE)

@@ -114,6 +114,27 @@ TOPIC_RECORD = StructType(
     ]
 )
 
+# Log of the ingest: one row per topic record and micro-batch that landed it.
+LANDED_RECORD = StructType(
+    [
+        StructField("topic", StringType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+        StructField("batch_id", LongType(), True),
+        StructField("landed_at", TimestampType(), True),
+    ]
+)
+
+# New payloads for topic records that could not be decoded.
+REPAIRED_RECORD = StructType(
+    [
+        StructField("topic", StringType(), True),
+        StructField("partition", IntegerType(), True),
+        StructField("offset", LongType(), True),
+        StructField("value", BinaryType(), True),
+    ]
+)
+
 # The appended trade table: the five keyed columns plus the write that landed
 # each row (micro-batch) and its arrival position (frame and place in frame).
 APPENDED_TRADE = StructType(

@@ -110,3 +110,13 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
 
 def read_symbol_lookups(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SYMBOL_LOOKUP).parquet(path)
+
+
+def read_landed_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ingest's log of which micro-batch landed which topic record."""
+    return spark.read.schema(schemas.LANDED_RECORD).parquet(path)
+
+
+def read_repaired_records(spark: SparkSession, path: str) -> DataFrame:
+    """Payloads that the publisher encoded again, by topic position."""
+    return spark.read.schema(schemas.REPAIRED_RECORD).parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType, Ti
 
 from tickstream.operators.keyed import last_write_wins, write_by_trade_date
 from tickstream.operators.wire import RECORD_ORDER
-from tickstream.schemas import STORED_TRADE, TRADE_COLUMNS
+from tickstream.schemas import STORED_TRADE, TRADE_COLUMNS, TRADE_KEY
 from tickstream.streaming.batch_table import BatchTable
 
 ARRIVAL = StructType(
@@ -30,6 +30,19 @@ ARRIVAL = StructType(
 )
 
 
+def create_keyed_view(spark: SparkSession, name: str, rows: str, order: Sequence[str]) -> None:
+    """Create the catalog view ``name`` with one row per key of the appended
+    trades ``rows`` (a table name or a path in SQL form), unless it exists."""
+    values = [c for c in TRADE_COLUMNS if c not in TRADE_KEY]
+    latest = ", ".join(f"`{c}`" for c in [*order, *values])
+    columns = ", ".join(f"`{c}`" if c in TRADE_KEY else f"latest.`{c}`" for c in TRADE_COLUMNS)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM ("
+        f"SELECT symbol, timestamp, max(struct({latest})) AS latest FROM {rows} "
+        "WHERE timestamp IS NOT NULL GROUP BY symbol, timestamp)"
+    )
+
+
 class KeyedTradeTable(BatchTable):
     """Trade table keyed on ``(symbol, timestamp)`` at ``path``.
 
@@ -52,7 +65,8 @@ class KeyedTradeTable(BatchTable):
 
     def ensure(self, namespace: str | None = None, table: str | None = None) -> None:
         """Create the namespace and register the table in the catalog if they
-        are absent; an existing table is left unchanged."""
+        are absent; an existing table is left unchanged.  The table holds every
+        appended row; the view ``<table>_keyed`` beside it has one row per key."""
         if not namespace or not table:
             return
         self.catalog_name = f"`{namespace}`.`{table}`"
@@ -62,6 +76,7 @@ class KeyedTradeTable(BatchTable):
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({cols}) USING parquet "
             f"PARTITIONED BY (writer, epoch) LOCATION '{self.path}'"
         )
+        create_keyed_view(self.spark, f"`{namespace}`.`{table}_keyed`", self.catalog_name, self.order)
 
     def write_batch(self, rows: DataFrame, writer: str, batch_id: int, *args, **kwargs) -> None:
         """Write the batch's partition, then record the partition in the
