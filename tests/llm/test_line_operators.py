@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm.license_scan import scan_licenses
+from tickstream.llm.license_scan import TEMPLATES, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
 from tickstream.llm.personal_data import find_personal_data, redact, train_judge
@@ -91,6 +91,31 @@ def test_licence_notices(spark):
     assert {r["doc_id"] for r in got} == {1, 2, 6}
 
 
+def test_shortened_licence_notices(spark):
+    """Every template with words missing at each end or in the middle is found
+    exactly if its bigrams are similar enough."""
+
+    def bigrams(line):
+        words = re.sub(r"[\W_]+", " ", line.lower()).split()
+        return set(zip(words, words[1:]))
+
+    lines = set()
+    for _, notice in TEMPLATES:
+        words = notice.split()
+        for cut in range(0, len(words) // 2 + 1, 1 + len(words) // 12):
+            middle = (len(words) - cut) // 2
+            lines |= {" ".join(w) for w in (words[cut:], words[: len(words) - cut], words[:middle] + words[middle + cut :])}
+    lines = sorted(lines)
+
+    def similarity(line):
+        own = bigrams(line)
+        return max(2 * len(own & known) / max(len(own) + len(known), 1) for known in (bigrams(t) for _, t in TEMPLATES))
+
+    want = {i for i, line in enumerate(lines) if similarity(line) >= 0.8}
+    got = scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got} == want and 0 < len(want) < len(lines)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

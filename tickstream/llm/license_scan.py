@@ -3,11 +3,16 @@
 Passages are normalised to words and compared with templates by the Dice
 coefficient of their sets of word bigrams.  Two sets can only reach a given
 coefficient if their sizes are close, so most templates are ruled out by size.
+A close passage also lacks few of a template's bigrams, so texts and passages
+without any of some telling ones are passed over before they are normalised.
 Everything happens within a row; nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +64,42 @@ def bigrams(passage: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 2, 1 << 30), words, lambda b, a: F.when(b.isNotNull(), F.concat_ws(" ", a, b))))
 
 
+def telling_bigrams(known: list[tuple[str, list[str]]], least: float) -> dict[str, list[str]] | None:
+    """Bigrams of which every passage that reaches ``least`` for some template has
+    one, by their longer word; None if there is no such choice.
+
+    A passage must share at least ``least / (2 - least)`` of a template's bigrams.
+    One more bigram than it may lack is enough, and those with long words are rare
+    in other texts.
+    """
+    chosen = defaultdict(list)
+    for _, pairs in known:
+        needed = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1
+        plain = [(max(pair.split(" "), key=len), pair) for pair in pairs if pair.isascii()]
+        if len(plain) < needed:
+            return None
+        for word, pair in sorted(plain, key=lambda p: (-len(p[0]), p))[:needed]:
+            if pair not in chosen[word]:
+                chosen[word].append(pair)
+    return chosen
+
+
+def may_match(text: Column, telling: dict[str, list[str]] | None) -> Column:
+    """Whether a text has one of the telling bigrams.  A word is searched for
+    first, its bigrams only where it occurs."""
+    if telling is None:
+        return F.lit(True)
+
+    def found(lowered: Column) -> Column:
+        has = F.lit(False)
+        for word, pairs in telling.items():
+            either = "|".join(pair.replace(" ", r"[^\p{L}\p{M}\p{N}]+") for pair in pairs)
+            has = has | (F.contains(lowered, F.lit(word)) & lowered.rlike(either))
+        return has
+
+    return F.exists(F.array(F.lower(text)), found)  # lower case is made once
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: list[tuple[str, str]] = TEMPLATES,
@@ -89,8 +130,11 @@ def scan_licenses(
     ).first()[0]
     known = [(t["license"], [b for b in t["bigrams"] if b]) for t in known]
     low, high = (min(len(b) for _, b in known) * least / (2 - least), max(len(b) for _, b in known) * (2 - least) / least)
+    telling = telling_bigrams(known, least)
     passages = (
-        docs.select(F.col(ident), F.explode(units).alias("at"))
+        docs.where(may_match(text, telling))
+        .select(F.col(ident), F.explode(units).alias("at"))
+        .where(may_match(F.col("at.passage"), telling))
         .select(ident, "at.unit", "at.position", F.filter(bigrams(F.col("at.passage")), lambda b: b.isNotNull()).alias("found"))
         .where(F.size("found").between(low, high))
     )
