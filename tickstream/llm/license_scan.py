@@ -129,19 +129,22 @@ def scan_licenses(
         F.array(*[F.struct(F.lit(name).alias("license"), bigrams(F.lit(notice)).alias("bigrams")) for name, notice in templates])
     ).first()[0]
     known = [(t["license"], [b for b in t["bigrams"] if b]) for t in known]
-    low, high = (min(len(b) for _, b in known) * least / (2 - least), max(len(b) for _, b in known) * (2 - least) / least)
+    ratio = least / (2 - least)
+    # A size at the very bound still counts, whatever the rounding.
+    bounds = lambda shortest, longest: (shortest * ratio - 1e-6, longest / ratio + 1e-6)
+    sizes = [len(pairs) for _, pairs in known]
     telling = telling_bigrams(known, least)
     passages = (
         docs.where(may_match(text, telling))
         .select(F.col(ident), F.explode(units).alias("at"))
         .where(may_match(F.col("at.passage"), telling))
         .select(ident, "at.unit", "at.position", F.filter(bigrams(F.col("at.passage")), lambda b: b.isNotNull()).alias("found"))
-        .where(F.size("found").between(low, high))
+        .where(F.size("found").between(*bounds(min(sizes), max(sizes))))
     )
     size = F.size("found")
     scores = [
         F.when(
-            size.between(len(pairs) * least / (2 - least), len(pairs) * (2 - least) / least),
+            size.between(*bounds(len(pairs), len(pairs))),
             2 * F.size(F.array_intersect("found", F.lit(pairs))) / (size + len(pairs)),
         ).otherwise(0.0)
         for _, pairs in known
