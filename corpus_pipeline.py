@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import Scratch, read_table
+from tickstream.llm.common import WORD, Scratch, read_table
 from tickstream.llm.jobs import default_tokenizer, label_weight
 from tickstream.llm.language_id import UNKNOWN, label_documents
 from tickstream.llm.line_dedup import drop_common_lines
@@ -27,12 +27,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines of ten or more documents go.  A document that would lose more than
-    half of its text is a copy rather than prose with boilerplate; it stays as it
-    is, for the next stage to judge."""
-    cut = drop_common_lines(docs.withColumn("whole", F.col("text")), min_docs=10)
-    mostly_kept = 2 * F.char_length("text") >= F.char_length("whole")
-    cut = cut.withColumn("text", F.when(mostly_kept, F.col("text")).otherwise(F.col("whole")))
+    """Lines of ten or more documents go, and documents of which no words are left.
+    Copies and near copies count as one document: the next stage judges them."""
+    cut = drop_common_lines(docs, min_docs=10, copy_percent=80).where(F.col("text").rlike(WORD))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -4,6 +4,9 @@ Each document's lines are exploded as hashes of their normal form, documents
 are counted per hash, and lines over the threshold go; the others are put
 together again by position.  Only hashes and positions are shuffled for the
 counts; a hot line is one partial count per task, and its join can be split.
+
+Copies of a text can count as one document, so that they do not make their own
+lines common.  Only texts that hold lines of enough documents are then compared.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.common import UPPER, WHITE_SPACE, with_outputs
+from tickstream.llm.near_dedup import near_duplicates
 
 
 def line_key(line: Column) -> Column:
@@ -21,8 +25,24 @@ def line_key(line: Column) -> Column:
     return F.when(plain, F.lower(bare)).otherwise(F.translate(bare, UPPER, UPPER.lower()))
 
 
+def common_among_groups(hashes: DataFrame, common: DataFrame, texts: DataFrame, min_docs: int, percent: int) -> DataFrame:
+    """The ``common`` hashes that occur in at least ``min_docs`` groups of texts.
+    Texts are grouped if their five-word shingles agree to ``percent``."""
+    holders = hashes.select("text_hash", F.explode(F.array_distinct("hashes")).alias("hash")).join(common, "hash", "left_semi")
+    holders = holders.distinct()
+    compared = texts.join(holders.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    groups = near_duplicates(compared, size=5, percent=percent, ident="text_hash").select("text_hash", "component_id")
+    counts = holders.join(groups, "text_hash").select("hash", "component_id").distinct().groupBy("hash").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") >= min_docs).select("hash")
+
+
 def drop_common_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, ident: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_docs: int = 10,
+    min_chars: int = 1,
+    ident: str = "doc_id",
+    text: str = "text",
+    copy_percent: int | None = None,
 ) -> DataFrame:
     """``docs`` with the lines gone whose key has at least ``min_chars`` code
     points and occurs in at least ``min_docs`` rows.
@@ -30,7 +50,8 @@ def drop_common_lines(
     Adds ``n_lines`` (before dropping) and ``n_dropped``; these replace columns
     of the same name.  A null or empty text is one empty line and comes back as
     an empty text.  Every row counts as a document of its own, repeated rows
-    and rows without an id too.
+    and rows without an id too.  With ``copy_percent``, equal texts and texts whose
+    five-word shingles agree to that percentage count as one document instead.
     """
     wrapped = docs.select(
         F.struct("*").alias("doc"),
@@ -53,6 +74,9 @@ def drop_common_lines(
         .where(F.col("n") >= min_docs)
         .select("hash")
     )
+    if copy_percent is not None:
+        texts = docs.select(F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
+        common = common_among_groups(hashes, common, texts, min_docs, copy_percent)
     found = (
         hashes.select("id_hash", "text_hash", F.posexplode("hashes").alias("at", "hash"))
         .where(F.col("hash").isNotNull())
