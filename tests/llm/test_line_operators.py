@@ -1,12 +1,13 @@
 """Line dedup, quality rules, licences, personal data and mixing against plain Python."""
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm.license_scan import TEMPLATES, scan_licenses
+from tickstream.llm.license_scan import TEMPLATES, find_notices, long_licenses, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
 from tickstream.llm.personal_data import find_personal_data, redact, train_judge
@@ -116,6 +117,19 @@ def test_shortened_licence_notices(spark):
     assert {r["doc_id"] for r in got} == want and 0 < len(want) < len(lines)
 
 
+def test_whole_licences_and_notices_within_text(spark):
+    mit = max((notice for name, notice in TEMPLATES if name == "MIT"), key=len)
+    wrapped = "\n".join(textwrap.wrap(mit, 70))
+    rows = [(1, f"MIT License\n\nCopyright (c) 2020 Jo Doe\n\n{wrapped}"), (2, "This project is released under the MIT License.")]
+    rows += [(3, "".join(f"house{i} " for i in range(250)) + wrapped + " and so on" * 50), (4, "The house was released under the old law."), (5, None)]
+    rows += [(10 + i, text) for i, (_, text) in enumerate(long_licenses())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {(r["doc_id"], r["license"]) for r in scan_licenses(docs).where("unit = 'text'").collect()}
+    assert whole == {(1, "MIT")} | {(10 + i, name) for i, (name, _) in enumerate(long_licenses())}
+    within = {(r["doc_id"], r["position"], r["license"]) for r in find_notices(docs).where("doc_id < 10").collect()}
+    assert within == {(1, 7, "MIT"), (2, 3, "MIT"), (3, 250, "MIT")}
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -5,6 +5,7 @@ coefficient of their sets of word bigrams.  Two sets can only reach a given
 coefficient if their sizes are close, so most templates are ruled out by size.
 A close passage also lacks few of a template's bigrams, so texts and passages
 without any of some telling ones are passed over before they are normalised.
+Notices within other text are found by windows as long as a template.
 Everything happens within a row; nothing is shuffled.
 """
 
@@ -12,11 +13,47 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence identifiers and the notices they are recognised by.
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+_MIT_REST = (
+    " The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    'of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+    "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+    "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE."
+)
+_BSD_TWO = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_REST = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE "
+    "USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+#: Licence identifiers and the notices and short licences they are recognised by.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -25,12 +62,23 @@ TEMPLATES = [
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+        'distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+        "either express or implied. See the License for the specific language governing permissions and limitations "
+        "under the License.",
+    ),
     ("BSD", "Released under the BSD License."),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ),
+    ("BSD", _BSD_TWO + _BSD_REST),
+    ("BSD", _BSD_TWO + _BSD_THIRD + _BSD_REST),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -48,6 +96,8 @@ TEMPLATES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + _MIT_REST),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
@@ -57,11 +107,26 @@ TEMPLATES = [
 ]
 
 
-def bigrams(passage: Column) -> Column:
-    """The different pairs of neighbouring words, in lower case and without
+def long_licenses() -> list[tuple[str, str]]:
+    """The full texts of licences that run over pages."""
+    return [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))]
+
+
+def word_pairs(passage: Column) -> Column:
+    """The pairs of neighbouring words in their order, in lower case and without
     punctuation; white space at the ends and between words does not matter."""
     words = F.split(F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, 2, 1 << 30), words, lambda b, a: F.when(b.isNotNull(), F.concat_ws(" ", a, b))))
+    return F.zip_with(F.slice(words, 2, 1 << 30), words, lambda b, a: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
+
+
+def bigrams(passage: Column) -> Column:
+    """The different pairs of neighbouring words."""
+    return F.array_distinct(word_pairs(passage))
+
+
+def literal(pairs: list[str]) -> Column:
+    """An array of pairs as one constant, however long."""
+    return F.split(F.lit("\n".join(pairs)), "\n")
 
 
 def telling_bigrams(known: list[tuple[str, list[str]]], least: float) -> dict[str, list[str]] | None:
@@ -100,6 +165,68 @@ def may_match(text: Column, telling: dict[str, list[str]] | None) -> Column:
     return F.exists(F.array(F.lower(text)), found)  # lower case is made once
 
 
+def known_pairs(docs: DataFrame, templates: list[tuple[str, str]]) -> list[tuple[str, list[str], int]]:
+    """For each template its licence, its different bigrams and how many it has
+    with repeated ones."""
+    notices = [F.struct(F.lit(name), F.filter(word_pairs(F.lit(notice)), lambda b: b.isNotNull())) for name, notice in templates]
+    found = docs.sparkSession.range(1).select(F.array(*notices)).first()[0]
+    return [(name, list(dict.fromkeys(pairs)), len(pairs)) for name, pairs in found]
+
+
+def least_length(pairs: list[str], least: float) -> int:
+    """Characters that a passage has at least if it reaches ``least`` for a template
+    with these bigrams: a word belongs to two of them at most."""
+    shared = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+    return sum(sorted(map(len, pairs))[:shared]) // 2
+
+
+def find_notices(
+    docs: DataFrame,
+    templates: list[tuple[str, str]] = TEMPLATES,
+    least: float = 0.8,
+    ident: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Licence notices wherever they begin and end in a text, line breaks aside:
+    rows as in :func:`scan_licenses`, with ``words`` as ``unit`` and the number of
+    words before the notice as ``position``.
+
+    Compared are windows as long as a template that begin with one of its bigrams.
+    Of overlapping ones the most similar counts, then the longest.
+    """
+    known = known_pairs(docs, templates)
+    telling = telling_bigrams([(name, pairs) for name, pairs, _ in known], least)
+    rows = docs.where(may_match(F.col(text), telling)).select(ident, F.filter(word_pairs(F.col(text)), lambda b: b.isNotNull()).alias("pairs"))
+
+    def hits(own: list[str]) -> Column:
+        return F.filter(F.transform("pairs", lambda pair, i: F.when(F.array_contains(literal(own), pair), i)), lambda i: i.isNotNull())
+
+    rows = rows.select(ident, "pairs", *[hits(pairs).alias(f"hits_{k}") for k, (_, pairs, _) in enumerate(known)])
+
+    def windows(k: int) -> Column:
+        name, pairs, width = known[k]
+        needed = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+
+        def scored(at: Column) -> Column:
+            window = F.slice("pairs", at + 1, width)
+            same = F.size(F.array_intersect(window, literal(pairs)))
+            likeness = 2 * same / (F.size(F.array_distinct(window)) + len(pairs))
+            return F.struct(likeness.alias("similarity"), F.lit(width).alias("width"), (-at).alias("back"), F.lit(name).alias("license"))
+
+        # Enough of the template's bigrams must follow within the window.
+        full = F.filter(f"hits_{k}", lambda at, i: F.coalesce(F.get(f"hits_{k}", i + needed - 1) - at < width, F.lit(False)))
+        return F.filter(F.transform(full, scored), lambda w: w["similarity"] >= least)
+
+    rows = rows.select(ident, F.concat(*[windows(k) for k in range(len(known))]).alias("found"))
+    overlap = lambda a, b: (a["back"] - b["back"] <= a["width"]) & (b["back"] - a["back"] <= b["width"])
+    best = F.filter("found", lambda w: ~F.exists("found", lambda other: (other > w) & overlap(other, w)))
+    at = F.col("at")
+    # An inner explode would be filtered by size first, and the windows made again for that.
+    return rows.select(ident, F.explode_outer(F.array_distinct(best)).alias("at")).where(at.isNotNull()).select(
+        ident, F.lit("words").alias("unit"), (-at["back"]).alias("position"), at["license"].alias("license"), at["similarity"].alias("similarity")
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: list[tuple[str, str]] = TEMPLATES,
@@ -112,6 +239,7 @@ def scan_licenses(
     text's units of this kind), ``license`` (the most similar; the first by name
     on a tie) and ``similarity``.
 
+    Licences that run over pages are compared as well.
     Paragraphs and the text as a whole count only if they have several lines.
     Null, empty and one-word passages match nothing; repeated rows each give
     their own matches.
@@ -125,19 +253,20 @@ def scan_licenses(
         F.transform(blocks, lambda b: F.struct(F.lit("paragraph").alias("unit"), b["i"].alias("position"), b["p"].alias("passage"))),
         F.when(several, unit("text", F.array(text))).otherwise(unit("text", F.array().cast("array<string>"))),
     )
-    known = docs.sparkSession.range(1).select(
-        F.array(*[F.struct(F.lit(name).alias("license"), bigrams(F.lit(notice)).alias("bigrams")) for name, notice in templates])
-    ).first()[0]
-    known = [(t["license"], [b for b in t["bigrams"] if b]) for t in known]
+    short = [(name, pairs) for name, pairs, _ in known_pairs(docs, templates)]
+    long = [(name, pairs) for name, pairs, _ in known_pairs(docs, long_licenses())]
+    known = short + long
     ratio = least / (2 - least)
     # A size at the very bound still counts, whatever the rounding.
     bounds = lambda shortest, longest: (shortest * ratio - 1e-6, longest / ratio + 1e-6)
     sizes = [len(pairs) for _, pairs in known]
-    telling = telling_bigrams(known, least)
+    telling = telling_bigrams(short, least)
+    pages = min(least_length(pairs, least) for _, pairs in long)
+    may_hold = lambda passage: (F.char_length(passage) >= pages) | may_match(passage, telling)
     passages = (
-        docs.where(may_match(text, telling))
+        docs.where(may_hold(text))
         .select(F.col(ident), F.explode(units).alias("at"))
-        .where(may_match(F.col("at.passage"), telling))
+        .where(may_hold(F.col("at.passage")))
         .select(ident, "at.unit", "at.position", F.filter(bigrams(F.col("at.passage")), lambda b: b.isNotNull()).alias("found"))
         .where(F.size("found").between(*bounds(min(sizes), max(sizes))))
     )
@@ -145,7 +274,7 @@ def scan_licenses(
     scores = [
         F.when(
             size.between(*bounds(len(pairs), len(pairs))),
-            2 * F.size(F.array_intersect("found", F.lit(pairs))) / (size + len(pairs)),
+            2 * F.size(F.array_intersect("found", literal(pairs))) / (size + len(pairs)),
         ).otherwise(0.0)
         for _, pairs in known
     ]
