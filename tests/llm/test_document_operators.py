@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.llm import repeated_passages
 from tickstream.llm.common import Scratch
 from tickstream.llm.components import connected_components
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
@@ -114,6 +115,17 @@ def test_repeated_passages(spark, documents):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept_text"])) == expected[r["doc_id"], r["text"]]
 
 
+def test_surroundings_of_common_phrases_are_split(spark, documents, monkeypatch):
+    docs = spark.createDataFrame([r for r in documents if r[0] != 507], "doc_id long, text string")
+    found = lambda: sorted(map(repr, cut_repeated_passages(docs, size=50).collect()))
+    together = found()
+    contexts = spark.createDataFrame([(i % 5 // 4, b"x" * 60) for i in range(50)], "anchor long, context binary")
+    few, many = repeated_passages.split_by_size(contexts, 1000)
+    assert (few.count(), many.count()) == (10, 40)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 200)
+    assert found() == together
+
+
 def test_passages_of_nothing(spark):
     assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,7 +5,9 @@ others every window of ``size`` bytes has an anchor: the place in it whose next
 few bytes hash lowest.  Equal windows have equal anchors, so only the
 surroundings of anchors that occur more than once can repeat; they are dealt out
 by anchor.  Each shard's suffix array is then built by induced sorting, and
-common prefixes of neighbouring suffixes show which windows are equal.
+common prefixes of neighbouring suffixes show which windows are equal.  Anchors
+with more surroundings than a suffix array should hold are common phrases; their
+windows are dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ ANCHOR = 24
 #: Bits of the map that marks repeated anchors.  It only spares work: an anchor
 #: marked by chance is sorted out later.
 MAP_BITS = 27
-#: Bytes per suffix array, unless one anchor has more.
+#: Bytes per suffix array.
 SHARD_BYTES = 8 << 20
 _SALT = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
 
@@ -141,10 +143,29 @@ def surroundings(texts: DataFrame, size: int, marked: Broadcast, whole: bool) ->
     return texts.select("doc", "t1", "text").mapInArrow(found, ", ".join(map(" ".join, zip(names, types, strict=True))))
 
 
-def judged_contexts(around: DataFrame, size: int) -> DataFrame:
+def split_by_size(contexts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The contexts of anchors with up to ``most`` bytes of them, and the others."""
+    busy = contexts.groupBy("anchor").agg(F.sum(F.octet_length("context")).alias("total")).where(F.col("total") > most)
+    busy = F.broadcast(busy.select("anchor"))
+    return contexts.join(busy, "anchor", "left_anti"), contexts.join(busy, "anchor", "left_semi")
+
+
+def judged_by_hash(contexts: DataFrame, size: int) -> DataFrame:
+    """What :func:`judged_contexts` finds, by 128-bit hashes of single windows."""
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.octet_length("context") - size), lambda at: F.unhex(F.md5(F.substring(F.col("context"), at + 1, F.lit(size))))
+    )
+    windows = contexts.select("anchor", "digest", "first", F.posexplode_outer(hashes).alias("at", "window"))
+    owners = windows.groupBy("window").agg(F.min("first").alias("least"), F.max("first").alias("last")).where("least < last")
+    earlier = windows.join(owners, "window").where("least < first").groupBy("anchor", "digest").agg(F.sort_array(F.collect_list("at")).alias("earlier"))
+    return contexts.select("anchor", "digest", "first").join(earlier, ["anchor", "digest"], "left")
+
+
+def judged_contexts(around: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """For each different context its first document, and the windows that an
     earlier document has as well."""
     contexts = around.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.first("context").alias("context"))
+    contexts, busy = split_by_size(scratch.write(contexts, "surroundings"), SHARD_BYTES)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sharded(batches):
@@ -169,12 +190,13 @@ def judged_contexts(around: DataFrame, size: int) -> DataFrame:
             columns = [pa.array([r[0] for r in rows]), pa.array([r[3] for r in rows], pa.int64()), pa.array(first), pa.array(lists, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "first", "earlier"])
 
-    return (
+    judged = (
         contexts.select("anchor", "context", "first", "digest")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compared, "anchor long, digest long, first long, earlier array<int>")
     )
+    return judged.unionByName(judged_by_hash(busy, size))
 
 
 def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,7 +224,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id"
 
     marked = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, size))
     scratch.release_shuffles()
-    verdicts = scratch.write(judged_contexts(surroundings(texts, size, marked, True), size), "contexts")
+    verdicts = scratch.write(judged_contexts(surroundings(texts, size, marked, True), size, scratch), "contexts")
     scratch.release_shuffles()
     # A context's own first document keeps what no earlier one has; others lose all.
     everything = F.sequence(F.lit(0), F.col("many") - 1)
