@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstream.llm.license_scan import TEMPLATES, find_notices, long_licenses, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
-from tickstream.llm.personal_data import find_personal_data, redact, train_judge
+from tickstream.llm.personal_data import EXAMPLES, LOOSE, find_personal_data, redact, train_judge
 from tickstream.llm.quality_rules import apply_quality_rules
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -173,6 +173,18 @@ def test_personal_data(spark):
     assert got[4]["clean"] == "call [phone] today, meet on 2020-01-02"
 
 
+def test_numbers_without_a_plus_sign(spark):
+    for kind, good, before, span in EXAMPLES:
+        if good:
+            span = span.replace("#", "5")
+            assert span in [m[0] for m in re.finditer(LOOSE[kind], f"{before}{span} now")], span
+    # All numbers are made up for the test.
+    texts = ["mobile 0171 2345678", "tel. 030/12345678", "call 5551234567", "card 3782 822463 10005", "on 2020-01-02"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(s["kind"], s["start"]) for s in r["spans"]] for r in find_personal_data(docs).collect()}
+    assert got == {0: [("phone", 7)], 1: [("phone", 5)], 2: [("phone", 5)], 3: [("card", 5)], 4: []}
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7919 % 40), "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     rows += [(5000, None, "a"), (5001, "", "z"), (None, "one two", "a"), (None, "one two", "a")]

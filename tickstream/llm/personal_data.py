@@ -3,8 +3,7 @@ boosted trees.
 
 Text that matches one of four strict patterns and passes its check is always
 reported.  Generators with high recall propose more spans, which may overlap:
-numbers written like phones or cards without the strict form, and spelt-out
-mail addresses.  Boosted trees score them by format and by the words before;
+runs of 7 to 19 digits with or without separators, and spelt-out mail addresses.  Boosted trees score them by format and by the words before;
 those above a threshold set on held-out examples are reported too.  The trees
 become one SQL expression, so texts never leave the JVM and are not shuffled.
 """
@@ -36,8 +35,8 @@ STRICT = {
 #: Loose forms that may be personal data of a kind.
 LOOSE = {
     "email": r"(?i)[a-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[a-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[a-z0-9-]{1,63}+)++",
-    "card": r"(?<![0-9])[0-9]{4}(?:[./_ -]{1,3}[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z.(+/-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9A-Za-z/-])",
+    "card": r"(?<![0-9])[0-9](?:[./_ -]{0,3}[0-9]){12,18}(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z.(+/-])\(?[0-9](?:[()./ -]{0,3}[0-9]){6,18}(?![0-9A-Za-z/-])",
 }
 
 CUES = r"(?i)(?:tel|phone|call|fax|mobile|cell|card|visa|mail|contact)[a-z]{0,6}[:.\x20]{0,3}$"
@@ -51,12 +50,23 @@ EXAMPLES = [
     ("email", 0, "price ", "## @ #.##"),
     ("card", 1, "card ", "####.####.####.####"),
     ("card", 1, "paid with ", "#### / #### / #### / ####"),
+    ("card", 1, "card ", "#### ###### #####"),
+    ("card", 1, "card ", "###############"),
     ("card", 0, "code ", "####_####_####_####"),
     ("phone", 1, "phone: ", "(###) ###-####"),
     ("phone", 1, "call ", "###-###-####"),
     ("phone", 1, "reach me at ", "(###) ###-####"),
     ("phone", 1, "tel. ", "### ### ####"),
     ("phone", 1, "mobile ", "#### ######"),
+    ("phone", 1, "mobile ", "#### #######"),
+    ("phone", 1, "tel. ", "###/########"),
+    ("phone", 1, "call ", "##########"),
+    ("phone", 0, "order ", "##########"),
+    ("phone", 0, "id ", "########"),
+    ("phone", 0, "card ", "#### ###### #####"),
+    ("phone", 0, "card ", "###############"),
+    ("phone", 0, "card ", "####.####.####.####"),
+    ("phone", 0, "card ", "################"),
     ("phone", 0, "on ", "####-##-##"),
     ("phone", 0, "on ", "##.##.####"),
     ("phone", 0, "until ", "##/##/####"),
