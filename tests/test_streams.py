@@ -68,6 +68,11 @@ def test_publish_and_chained_flow(spark, base):
     assert keyed(streams.feed_to_table_stream(spark, base)) == keyed(feed.feed_to_table_batch(spark, base))
 
 
+def test_previews_are_written_to_files(spark, base):
+    previews = streams.topic_preview_stream(spark, base)
+    assert previews.inputFiles() and previews.columns == ["topic", "partition", "offset", "preview"]
+
+
 def test_landing_and_topic_streams(spark, base):
     landed = sorted(tuple(r) for r in streams.read_landed_frames(spark, base).collect())
     raw = sorted(tuple(r[c] for c in ["frame_id", "conn_id", "received_at", "raw"]) for r in bf.rows(base, "feed_frames"))

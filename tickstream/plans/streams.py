@@ -37,6 +37,8 @@ MAX_FILES_PER_TRIGGER = 256
 # Default start of the offset-driven ingest: partition 0 from offset 100,
 # partition 1 from offset 0 (below or at its first record); others earliest.
 DEFAULT_START = {0: 100, 1: 0}
+# Records that a preview shows on the console.
+PREVIEWED = 5
 
 
 def _frames_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -243,11 +245,17 @@ def read_topic_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_preview_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Decoded topic records as JSON text, streamed to an in-memory sink."""
+    """Decoded topic records as JSON text, streamed to a table; the console shows
+    a few of them."""
     run = new_run_dir(spark, "preview")
+    source = _records_stream(spark, base)
+    schema = wire.envelope_preview(source).schema
+    run_to_end(
+        sf.start_per_batch(spark, source, wire.envelope_preview, f"{run}/out", schema, f"{run}/checkpoint", wire.POSITION)
+    )
     name = "topic_preview_" + run.rsplit("-", 1)[-1]
-    run_to_end(start_preview(_records_stream(spark, base), f"{run}/checkpoint", name, "memory"))
-    return spark.table(name).dropDuplicates(wire.POSITION)
+    run_to_end(start_preview(source.limit(PREVIEWED), f"{run}/console", name))
+    return sf.latest_rows(BatchTable(spark, f"{run}/out", schema), wire.POSITION)
 
 
 def compacted_ingest(spark: SparkSession, base: str) -> DataFrame:
