@@ -19,10 +19,10 @@ from tickstream.llm.packing import pack, tokenized_pieces
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which one language holds at least half of the words, with
-    ``lang`` set to it.  Texts without letters go."""
+    """Documents with ``lang`` set to the language of most of their words, mixed
+    texts too.  Texts without a recognised language go."""
     labelled = label_documents(docs, learn_from=F.lit(True))
-    kept = labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    kept = labelled.where(F.col("lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -20,3 +20,15 @@ def test_boilerplate_goes_from_short_pages_but_copies_stay(spark):
     got = {r["doc_id"]: r for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
     assert {i: r["text"] for i, r in got.items()} == own | near | {200 + i: body for i in range(12)}
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
+def test_texts_in_several_languages_stay(spark):
+    """Made-up languages without common syllables."""
+    rng = random.Random(2)
+    syllables = {"aa": ["ka", "to", "mi"], "bb": ["ues", "len", "dry"], "cc": ["xop", "gif", "zuh"]}
+    words = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+    rows = [(i, words(lang, 40), lang) for i, lang in enumerate(list(syllables) * 60)]
+    rows += [(900, f"{words('aa', 40)} {words('bb', 30)} {words('cc', 30)}", None), (901, "12 -- 7", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert got[900] == "aa" and 901 not in got and len(got) == 181
