@@ -7,7 +7,11 @@ row per document, piece or vector.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ from tickstream.llm.packing import pack, tokenized_pieces
 from tickstream.llm.personal_data import KINDS, find_personal_data
 from tickstream.llm.quality_rules import apply_quality_rules
 from tickstream.llm.repeated_passages import cut_repeated_passages
+from tickstream.llm.source_audit import compare_sources
+from tickstream.llm.token_files import read_token_files, write_token_files
+from tickstream.workspace import new_run_dir
 
 
 def default_tokenizer() -> str:
@@ -112,3 +119,27 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     with smaller ids have as well."""
     cut = cut_repeated_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"), size=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each document's token ids lie once all are written to files, and a
+    digest of them as read back."""
+    folder = new_run_dir(spark, "token-files")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    write_token_files(docs, folder, tokenizer_path or default_tokenizer(), end_id=2)
+    rows = read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "tokens")
+    return rows.mapInArrow(with_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def with_crc32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, lists of ids, as the CRC-32 of their little-endian 32-bit form."""
+    for batch in batches:
+        ids = batch.column(batch.num_columns - 1)
+        data, ends = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), ids.offsets.to_pylist()
+        sums = [zlib.crc32(data[4 * start : 4 * stop]) for start, stop in pairwise(ends)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the sources of each language differ in the words they use."""
+    return compare_sources(read_table(spark, sf_dir, "documents").select("lang", "source", "text"), min_docs=3, most_terms=200)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in groups of about so many bytes.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=4)
