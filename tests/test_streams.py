@@ -171,8 +171,10 @@ def test_ingest_registers_table(spark, base, tmp_path):
     written = KeyedTradeTable(spark, table).read().count()
     assert spark.table("trading_test.trades").count() == written > 0
     assert keyed(spark.table("trading_test.trades_keyed")) == keyed(KeyedTradeTable(spark, table).view())
-    # Creating again leaves the existing table alone.
-    KeyedTradeTable(spark, str(tmp_path / "elsewhere")).ensure("trading_test", "trades")
+    # Creating again leaves the existing table alone, and its folder is the only one to write to.
+    KeyedTradeTable(spark, f"file://{table}").ensure("trading_test", "trades")
+    with pytest.raises(ValueError, match="kept at"):
+        KeyedTradeTable(spark, str(tmp_path / "elsewhere")).ensure("trading_test", "trades")
     assert spark.table("trading_test.trades").count() == written
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ def join_conditions(conditions: Column) -> Column:
 MAX_TIMESTAMP_MILLIS = (2**63 - 1) // 1000
 
 
+# Why a record or frame with a trade beyond that is set aside.
+TIME_OUT_OF_RANGE = "time_out_of_range"
+
+
 def has_timestamp(millis: Column) -> Column:
     """Whether a timestamp can hold these epoch milliseconds."""
     return millis.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS)
@@ -70,14 +76,17 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def utc_instant(value) -> Column:
-    """A timestamp literal for ``value``, a ``datetime`` (naive ones are read
-    as UTC) or epoch microseconds, independent of any time zone setting."""
-    import datetime as dt
-
+def epoch_micros(value: dt.datetime | int) -> int:
+    """``value``, a ``datetime`` (naive ones are read as UTC) or epoch microseconds,
+    as epoch microseconds."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
-        delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        value = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(int(value)))
+        return (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return int(value)
+
+
+def utc_instant(value: dt.datetime | int) -> Column:
+    """A timestamp literal for ``value`` (see :func:`epoch_micros`), independent of
+    any time zone setting."""
+    return F.timestamp_micros(F.lit(epoch_micros(value)))

@@ -10,14 +10,18 @@ de-duplicate it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions import json_frames as jf
-from tickstream.functions.trade_fields import lead_symbol, normalized_trade_columns, utc_hour
-from tickstream.operators.keyed import last_write_wins
+from tickstream.functions.trade_fields import (
+    TIME_OUT_OF_RANGE,
+    has_timestamp,
+    lead_symbol,
+    normalized_trade_columns,
+    utc_hour,
+)
 from tickstream.operators.sizing import broadcast_if_small, where_evaluated
-from tickstream.schemas import TRADE_COLUMNS
 
 FRAME_ORDER = ["received_at", "frame_id", "pos"]
 
@@ -96,10 +100,24 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return out.dropDuplicates(["frame_id"])
 
 
+def untimed(data: Column) -> Column:
+    """Whether the list has a trade whose time no timestamp can hold."""
+    return F.coalesce(F.exists(data, lambda trade: ~has_timestamp(trade["t"])), F.lit(False))
+
+
+def set_aside(checked: DataFrame) -> DataFrame:
+    """Frames that the trade table cannot take whole, of those that
+    :func:`inspect_for_table` checked: rejected ones, and admitted ones with a trade
+    whose time no timestamp can hold (``'time_out_of_range'``)."""
+    late = F.when(F.col("admitted") & untimed(F.col("data")), F.lit(TIME_OUT_OF_RANGE))
+    out = where_evaluated(checked.withColumn("reason", F.coalesce("reason", late)), F.col("reason").isNotNull())
+    return out.select("frame_id", "conn_id", "received_at", "raw", "reason").dropDuplicates(["frame_id"])
+
+
 def inspect_for_table(frames: DataFrame) -> DataFrame:
     """The inspection columns the keyed table and the quarantine need, with
-    the text kept only for rejected frames: small enough to persist once and
-    feed both outputs."""
+    the text kept only for frames that may be set aside: small enough to persist
+    once and feed both outputs."""
     checked = inspect_frames(frames)
     return checked.select(
         "frame_id",
@@ -109,7 +127,7 @@ def inspect_for_table(frames: DataFrame) -> DataFrame:
         "reason",
         "data",
         "type",
-        F.when(~F.col("admitted"), F.col("raw")).alias("raw"),
+        F.when(~F.col("admitted") | untimed(F.col("data")), F.col("raw")).alias("raw"),
     )
 
 
@@ -197,12 +215,6 @@ def admitted_envelopes(frames: DataFrame) -> DataFrame:
     )
 
 
-def checked_to_table(checked: DataFrame) -> DataFrame:
-    """The keyed trade table of already inspected frames."""
-    trades = checked_trades(checked).where(F.col("timestamp").isNotNull())
-    return last_write_wins(trades, FRAME_ORDER).select(*TRADE_COLUMNS)
-
-
 def connection_gaps(frames: DataFrame) -> DataFrame:
     """Each connection's life, its frames, and how long no connection was live
     before it opened (NULL for the first).

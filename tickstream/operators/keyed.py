@@ -15,8 +15,9 @@ all tasks, and the partial aggregate drops repeated rows before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.trade_fields import utc_date, utc_instant
@@ -25,6 +26,9 @@ from tickstream.schemas import TRADE_COLUMNS, TRADE_KEY
 STORED_ORDER = ["frame_id", "pos"]
 STORED_ARRIVAL = ["batch_id", "frame_id", "pos"]
 
+#: Rows that one task writes when the table is compacted, about 100 MB of Parquet.
+ROWS_PER_FILE = 4_000_000
+
 
 def last_write_wins(
     df: DataFrame,
@@ -70,23 +74,46 @@ def compact(stored: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame
     return out.select(*TRADE_COLUMNS, *[c for c in STORED_ARRIVAL if c in out.columns])
 
 
-def write_by_trade_date(rows: DataFrame, out: str, partitions: int) -> None:
+def write_by_trade_date(rows: DataFrame, out: str, most: int) -> None:
     """Write keyed rows to ``out`` partitioned by UTC trade date, range-
     partitioned by ``(date, symbol, timestamp)`` and sorted within files, so
     each file holds a contiguous key range (tight min/max statistics for range
-    reads) and no single task writes a whole day."""
+    reads) and no single task writes a whole day.
+
+    ``most`` is how many rows there are at most; it decides the number of tasks, of
+    :data:`ROWS_PER_FILE` rows each."""
     dated = rows.withColumn("trade_date", utc_date(F.col("timestamp")))
-    ranged = dated.repartitionByRange(partitions, "trade_date", "symbol", "timestamp")
+    files = max(1, -(-most // ROWS_PER_FILE))
+    ranged = dated.repartitionByRange(files, "trade_date", "symbol", "timestamp")
     ranged.sortWithinPartitions("trade_date", "symbol", "timestamp").write.partitionBy(
         "trade_date"
     ).parquet(out)
 
 
-def merge_batch(table: DataFrame, batch: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
-    """Upsert ``batch`` into ``table`` (both with arrival columns): a batch row
-    replaces the table's row for its key only if it arrived later."""
-    cols = [c for c in table.columns]
-    return compact(table.unionByName(batch.select(*cols)), order)
+def change_log(rows: DataFrame, batch: str = "batch_id", order: Sequence[str] = STORED_ORDER) -> DataFrame:
+    """What each batch changed in the keyed table, with the values after it.
+
+    One row per batch and key that the table lacked before the batch or whose price,
+    volume or condition the batch changed.  Batches count in ascending order of
+    ``batch``.  A row older than the stored one, or one with equal values (NULL
+    equals NULL, NaN equals NaN), changes nothing.  Applied in order of ``batch``,
+    each row overwriting its key, the log gives the table after every batch.
+
+    Rows are collapsed per key and batch before the window, so a key that is written
+    again and again costs one row per batch.
+    """
+    values = [c for c in TRADE_COLUMNS if c not in TRADE_KEY]
+    latest = F.max(F.struct(*order, *[c for c in values if c not in order])).alias("latest")
+    writes = rows.where("timestamp is not null").groupBy(*TRADE_KEY, batch).agg(latest)
+    batches = Window.partitionBy(*TRADE_KEY).orderBy(batch)
+    states = writes.select(
+        *TRADE_KEY, batch,
+        F.max("latest").over(batches.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.max("latest").over(batches.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    same = reduce(lambda a, b: a & b, [_same(F.col("now")[c], F.col("before")[c]) for c in values])
+    changed = states.where(F.col("before").isNull() | ~same)
+    return changed.select(batch, *[F.col(c) if c in TRADE_KEY else F.col("now")[c].alias(c) for c in TRADE_COLUMNS])
 
 
 def latest_per_symbol(view: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import avro
-from tickstream.functions.trade_fields import has_timestamp, normalized_trade_columns, utc_date
+from tickstream.functions.trade_fields import TIME_OUT_OF_RANGE, has_timestamp, normalized_trade_columns, utc_date
 from tickstream.operators.keyed import last_write_wins
 from tickstream.operators.sizing import broadcast_if_small
 from tickstream.schemas import TRADE_COLUMNS
@@ -15,8 +15,6 @@ from tickstream.schemas import TRADE_COLUMNS
 POSITION = ["topic", "partition", "offset"]
 RECORD_ORDER = ["record_ts", "partition", "offset", "pos"]
 
-TIME_OUT_OF_RANGE = "time_out_of_range"
-
 FAIL = "fail"
 QUARANTINE = "quarantine"
 
@@ -204,14 +202,15 @@ def trade_lateness(trades: DataFrame) -> DataFrame:
 
     ``trades`` are normalised trades with ``record_ts`` (see
     :func:`record_trades`).  Delay is record time minus trade time, in
-    seconds.  Per group: trades, how many arrived more than a minute, an hour
+    seconds.  Trades whose time no timestamp can hold count under a NULL date,
+    without a delay.  Per group: trades, how many arrived more than a minute, an hour
     and a day late, and the largest delay.  Partial aggregation keeps a hot
     symbol to one row per task before the shuffle.
     """
     delay = (
         F.unix_micros(F.col("record_ts")) - F.unix_micros(F.col("timestamp"))
     ).cast("double") / 1e6
-    staged = trades.where(F.col("timestamp").isNotNull()).select(
+    staged = trades.select(
         "symbol", utc_date(F.col("timestamp")).alias("trade_date"), delay.alias("delay_s")
     )
     counts = [

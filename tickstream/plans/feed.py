@@ -73,12 +73,13 @@ def feed_connections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_to_table_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Landed frames straight to the keyed trade table in one batch.  Rejected
-    frames are quarantined and the table written; the table is returned."""
+    """Landed frames straight to the keyed trade table in one batch.  Frames
+    that the table cannot take whole are quarantined and the table written; the table
+    is returned."""
     run = new_run_dir(spark, "feed_to_table")
     fr.inspect_for_table(_frames(spark, base)).write.parquet(f"{run}/inspected")
     checked = spark.read.parquet(f"{run}/inspected")
-    fr.quarantined(checked).write.parquet(f"{run}/quarantine")
+    fr.set_aside(checked).write.parquet(f"{run}/quarantine")
     table = KeyedTradeTable(spark, f"{run}/table", fr.FRAME_ORDER, FRAME_ARRIVAL)
     table.write_batch(table.collapse(fr.checked_trades(checked)), "backfill", 0)
     return table.view()
@@ -86,15 +87,13 @@ def feed_to_table_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Each admitted frame's envelope as a bare Avro datum."""
-    adm = fr.admitted_envelopes(_frames(spark, base)).select("frame_id", "envelope")
-    adm = adm.dropDuplicates(["frame_id"])
-    return adm.select("frame_id", encode_envelope(F.col("envelope")).alias("value"))
+    adm = fr.admitted_envelopes(_frames(spark, base))
+    return adm.select("frame_id", encode_envelope(F.col("envelope")).alias("value")).dropDuplicates(["frame_id"])
 
 
 def avro_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Admitted frames whose envelope does not survive encode then decode."""
     adm = fr.admitted_envelopes(_frames(spark, base)).select("frame_id", "envelope")
-    adm = adm.dropDuplicates(["frame_id"])
     enc = adm.withColumn("value", encode_envelope(F.col("envelope")))
     dec = enc.withColumn("back", decode_envelope(F.col("value")))
     same = (
@@ -102,7 +101,7 @@ def avro_round_trip(spark: SparkSession, base: str) -> DataFrame:
         & F.col("back")["data"].eqNullSafe(F.col("envelope")["data"])
         & F.col("back")["type"].eqNullSafe(F.col("envelope")["type"])
     )
-    return dec.where(~F.coalesce(same, F.lit(False))).select("frame_id")
+    return dec.where(~F.coalesce(same, F.lit(False))).select("frame_id").distinct()
 
 
 def unsubscribed_trade_symbols(spark: SparkSession, base: str) -> DataFrame:

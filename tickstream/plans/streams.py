@@ -4,8 +4,8 @@ Each job reads its table as a stream, runs to the end of the input with the
 ``availableNow`` trigger under a fresh checkpoint, and returns what its sinks
 hold, read back as a batch DataFrame.  The ``start_*`` functions they call
 take any streaming DataFrame, a Kafka source included;
-``start_ingest(..., trigger_available_now=False)`` keeps running on the
-default trigger for a topic or landing folder that keeps growing.
+with ``trigger={"processingTime": "10 seconds"}`` they keep running on a topic or
+landing folder that keeps growing.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from tickstream.operators import wire
 from tickstream.plans.watchlist import valid_symbols
 from tickstream.schemas import TOPIC_RECORD
 from tickstream.streaming import frames as sf
+from tickstream.streaming.bars import BarTable, start_minute_bars
 from tickstream.streaming.batch_table import BatchTable
 from tickstream.streaming.ingest import from_offsets, start_ingest
 from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.streaming.publish import QUARANTINED_FRAME, start_publish
-from tickstream.streaming.runner import run_to_end
+from tickstream.streaming.runner import catch_up, run_to_end
 from tickstream.streaming.topic import start_preview
 from tickstream.workspace import new_run_dir
 
@@ -68,7 +69,9 @@ def admit_frames_stream(spark: SparkSession, base: str) -> DataFrame:
             spark, _frames_stream(spark, base), f"{run}/admitted", f"{run}/rejected", f"{run}/checkpoint"
         )
     )
-    admitted = sf.latest_rows(BatchTable(spark, f"{run}/admitted", sf.ADMISSION), ["frame_id"])
+    admitted = sf.latest_rows(BatchTable(spark, f"{run}/admitted", sf.ADMITTED_FRAME), ["frame_id"]).select(
+        "frame_id", F.lit(True).alias("admitted"), F.lit(None).cast("string").alias("reason"), "trades"
+    )
     rejected = sf.latest_rows(BatchTable(spark, f"{run}/rejected", QUARANTINED_FRAME), ["frame_id"])
     rej = rejected.select(
         "frame_id", F.lit(False).alias("admitted"), "reason", F.lit(None).cast("int").alias("trades")
@@ -258,6 +261,15 @@ def topic_preview_stream(spark: SparkSession, base: str) -> DataFrame:
     return sf.latest_rows(BatchTable(spark, f"{run}/out", schema), wire.POSITION)
 
 
+def minute_bars_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One-minute bars kept up to date while the topic is ingested.  The query runs
+    until it is stopped, here once all records that have arrived are in."""
+    run = new_run_dir(spark, "minute_bars")
+    paths = [f"{run}/{name}" for name in ("table", "bars", "checkpoint")]
+    catch_up(start_minute_bars(spark, _records_stream(spark, base), *paths, trigger={"processingTime": "1 second"}))
+    return BarTable(spark, f"{run}/bars").view()
+
+
 def compacted_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The ingest's table through one compaction cycle: the first half of
     every partition's offsets is ingested, the appended batches are compacted

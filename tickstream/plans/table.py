@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickstream import sources
 from tickstream.functions.trade_fields import utc_instant
@@ -16,9 +17,13 @@ from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.plans.watchlist import valid_symbols
 from tickstream.streaming.batch_table import BatchTable
 from tickstream.streaming.keyed_table import create_keyed_view
-from tickstream.schemas import APPENDED_TRADE
+from tickstream.schemas import APPENDED_TRADE, STORED_TRADE, TRADE_COLUMNS
+from tickstream.streaming.keyed_store import KeyedStore, sync_changes
 from tickstream.workspace import new_run_dir
 
+# A row of the change log: a trade and the micro-batch that changed it.
+CHANGE = StructType([*STORED_TRADE.fields, StructField("batch_id", LongType(), True)])
+
 # Catalog namespace of the keyed table's view.
 NAMESPACE = "trading"
 
@@ -53,11 +58,11 @@ def table_as_of_batch(spark: SparkSession, base: str, batch_id: int | None = Non
     return keyed.table_as_of_batch(stored, n)
 
 
-def compact_to(stored: DataFrame, out: str, partitions: int | None = None) -> None:
+def compact_to(stored: DataFrame, out: str) -> None:
     """Write ``stored`` compacted to one row per key at ``out``, by trade date
-    (see :func:`tickstream.operators.keyed.write_by_trade_date`)."""
-    n = partitions or int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed.write_by_trade_date(keyed.compact(stored), out, n)
+    (see :func:`tickstream.operators.keyed.write_by_trade_date`).  The appended rows
+    are counted from the files' metadata."""
+    keyed.write_by_trade_date(keyed.compact(stored), out, stored.count())
 
 
 def compact_trade_table(spark: SparkSession, base: str) -> DataFrame:
@@ -100,6 +105,19 @@ def retrying_batch_write(spark: SparkSession, base: str) -> DataFrame:
     return table.read().drop("writer", "epoch")
 
 
+def keyed_store_sync(
+    spark: SparkSession, base: str, format: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """What each micro-batch changed in the keyed table, sent batch by batch to a
+    store that keeps one row per key (by default files in a new folder).  Returns the
+    rows sent, with their batch."""
+    run = new_run_dir(spark, "store_sync")
+    keyed.change_log(_stored(spark, base)).write.partitionBy("batch_id").parquet(f"{run}/log")
+    log = spark.read.schema(CHANGE).parquet(f"{run}/log")
+    sync_changes(log, KeyedStore(spark, format, options or {"path": f"{run}/store"}))
+    return log.select("batch_id", *TRADE_COLUMNS)
+
+
 def series_range(
     spark: SparkSession,
     base: str,

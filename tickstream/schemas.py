@@ -6,8 +6,6 @@ matters for the binary encoding, so it is spelled out here exactly.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -41,42 +39,6 @@ ENVELOPE = StructType(
     ]
 )
 
-# Avro schema of the envelope.  The condition field is a union of
-# [array of [null, string], null]: the list is branch 0 and null is branch 1,
-# while each item has null as branch 0 and string as branch 1.
-ENVELOPE_AVRO_SCHEMA = json.dumps(
-    {
-        "type": "record",
-        "name": "Envelope",
-        "fields": [
-            {
-                "name": "data",
-                "type": {
-                    "type": "array",
-                    "items": {
-                        "type": "record",
-                        "name": "Trade",
-                        "fields": [
-                            {
-                                "name": "c",
-                                "type": [
-                                    {"type": "array", "items": ["null", "string"]},
-                                    "null",
-                                ],
-                            },
-                            {"name": "s", "type": "string"},
-                            {"name": "p", "type": "float"},
-                            {"name": "t", "type": "long"},
-                            {"name": "v", "type": "float"},
-                        ],
-                    },
-                },
-            },
-            {"name": "type", "type": "string"},
-        ],
-    }
-)
-
 # Columns of the keyed trade table, in order.  The key is (symbol, timestamp).
 TRADE_COLUMNS = ["symbol", "price", "timestamp", "volume", "trading_condition"]
 TRADE_KEY = ["symbol", "timestamp"]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    BooleanType,
     FloatType,
     IntegerType,
     LongType,
@@ -24,18 +23,13 @@ from tickstream.functions.trade_fields import lead_symbol
 from tickstream.operators import frames as fr
 from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.operators.sizing import spread, where_evaluated
+from tickstream.schemas import FRAME
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.publish import QUARANTINED_FRAME
-from tickstream.streaming.runner import available_now
+from tickstream.streaming.runner import start
 
-ADMISSION = StructType(
-    [
-        StructField("frame_id", LongType(), True),
-        StructField("admitted", BooleanType(), True),
-        StructField("reason", StringType(), True),
-        StructField("trades", IntegerType(), True),
-    ]
-)
+# An admitted frame as it landed, so that the publisher can read it, and its trades.
+ADMITTED_FRAME = StructType([*FRAME.fields, StructField("trades", IntegerType(), True)])
 
 PROGRESS = StructType(
     [
@@ -58,11 +52,11 @@ SUBSCRIBED_TRADE = StructType(
 )
 
 
-def start_landing(frames: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+def start_landing(frames: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy landed frames, unchanged, to a Parquet file sink.  The sink's
     metadata log and the source's file log make each file land exactly once."""
     w = frames.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return available_now(w, checkpoint)
+    return start(w, checkpoint, trigger)
 
 
 def start_admission(
@@ -71,28 +65,25 @@ def start_admission(
     admitted_path: str,
     rejected_path: str,
     checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Admit or reject frames continuously: admitted frames' outcomes and
-    rejected frames (text and reason) go to separate batch tables."""
-    admitted = BatchTable(spark, admitted_path, ADMISSION)
+    """Admit or reject frames continuously: admitted frames and rejected ones (with
+    the reason) go to separate batch tables.  The admitted table can be read as a
+    stream of frames, so that a publisher can follow it."""
+    admitted = BatchTable(spark, admitted_path, ADMITTED_FRAME)
     rejected = BatchTable(spark, rejected_path, QUARANTINED_FRAME)
     writer = writer_id(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Text is kept for rejected frames only: admitted ones need just
-        # their outcome, so neither the shuffle nor the cache carries it.
         checked = (
             fr.inspect_frames(spread(batch))
-            .select(
-                "frame_id", "conn_id", "received_at", "admitted", "reason", "trades",
-                F.when(~F.col("admitted"), F.col("raw")).alias("raw"),
-            )
+            .select("frame_id", "conn_id", "received_at", "raw", "admitted", "reason", "trades")
             .dropDuplicates(["frame_id"])
             .persist()
         )
         try:
             admitted.write_batch(
-                checked.where(F.col("admitted")).select("frame_id", "admitted", "reason", "trades"),
+                checked.where(F.col("admitted")).select(*admitted.schema.names),
                 writer,
                 batch_id,
             )
@@ -104,7 +95,7 @@ def start_admission(
         finally:
             checked.unpersist()
 
-    return available_now(frames.writeStream.foreachBatch(each_batch), checkpoint)
+    return start(frames.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def start_per_batch(
@@ -115,6 +106,7 @@ def start_per_batch(
     schema: StructType,
     checkpoint: str,
     key: list[str],
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run the per-row ``job`` on every micro-batch of ``source`` and write
     its rows to a batch table, copies within a batch removed.  The job runs
@@ -125,7 +117,7 @@ def start_per_batch(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out.write_batch(job(spread(batch)).dropDuplicates(key), writer, batch_id)
 
-    return available_now(source.writeStream.foreachBatch(each_batch), checkpoint)
+    return start(source.writeStream.foreachBatch(each_batch), checkpoint, trigger)
 
 
 def progress_rows(frames: DataFrame) -> DataFrame:

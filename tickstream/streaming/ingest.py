@@ -5,7 +5,8 @@ normalise, collapse the batch on ``(symbol, timestamp)`` keeping arrival
 columns, and overwrite the batch's own partition of the table, retrying the
 write.  Undecodable records either fail the query (``'fail'``, the default)
 or are written to a quarantine table with partition, offset and reason
-(``'quarantine'``).
+(``'quarantine'``).  In both modes, records with a trade whose time no timestamp
+can hold go there too, and their other trades go to the table.
 
 There is no watermark: a trade is kept however late it arrives, and the keyed
 view decides winners by arrival order alone, so replays and restarts leave the
@@ -26,7 +27,7 @@ from tickstream.operators import wire
 from tickstream.operators.sizing import spread
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.keyed_table import KeyedTradeTable
-from tickstream.streaming.runner import available_now
+from tickstream.streaming.runner import start
 
 QUARANTINED_RECORD = StructType(
     [
@@ -81,8 +82,8 @@ def ingest_batch(
     batch_id: int,
     table: KeyedTradeTable,
     writer: str,
+    quarantine: BatchTable,
     mode: str = wire.FAIL,
-    quarantine: BatchTable | None = None,
     attempts: int = 3,
     delay_s: float = 5.0,
     sleep: Callable[[float], None] | None = None,
@@ -94,8 +95,7 @@ def ingest_batch(
             "partition", "offset", "pos", "record_ts", *normalized_trade_columns("trade")
         )
         table.write_batch(table.collapse(trades), writer, batch_id, attempts, delay_s, sleep)
-        if quarantine is not None:
-            quarantine.write_batch(wire.set_aside(decoded), writer, batch_id, attempts, delay_s, sleep)
+        quarantine.write_batch(wire.set_aside(decoded), writer, batch_id, attempts, delay_s, sleep)
     finally:
         decoded.unpersist()
 
@@ -111,31 +111,28 @@ def start_ingest(
     table_name: str | None = None,
     attempts: int = 3,
     delay_s: float = 5.0,
-    trigger_available_now: bool = True,
+    trigger: dict | None = None,
     on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a streaming DataFrame of topic records.
 
     ``records`` is a Kafka source or an archive read as a stream.  The
-    namespace and table are created if absent.  ``on_batch`` is called with
-    the batch id after each batch is written, before it is committed.
+    namespace and table are created if absent.  Records set aside go to
+    ``quarantine_path``, by default beside the table.  ``on_batch`` is called with
+    the batch id after each batch is written, before it is committed; it must bear
+    being called again for the same batch.  See
+    :func:`tickstream.streaming.runner.start` for ``trigger``.
     """
-    if mode == wire.QUARANTINE and not quarantine_path:
-        raise ValueError("quarantine mode needs a quarantine_path")
     table = KeyedTradeTable(spark, table_path)
     table.ensure(namespace, table_name)
-    quarantine = (
-        BatchTable(spark, quarantine_path, QUARANTINED_RECORD) if mode == wire.QUARANTINE else None
-    )
+    quarantine = BatchTable(spark, quarantine_path or f"{table.path}-quarantine", QUARANTINED_RECORD)
     writer = writer_id(checkpoint)
     cols = records.select("topic", "partition", "offset", "timestamp", "key", "value")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table, writer, mode, quarantine, attempts, delay_s)
+        ingest_batch(batch, batch_id, table, writer, quarantine, mode, attempts, delay_s)
         if on_batch is not None:
             on_batch(batch_id)
 
     w = cols.writeStream.foreachBatch(each_batch).outputMode("append")
-    if trigger_available_now:
-        return available_now(w, checkpoint)
-    return w.option("checkpointLocation", checkpoint).start()
+    return start(w, checkpoint, trigger)

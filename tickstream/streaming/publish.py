@@ -21,12 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickstream.functions.avro import encode_envelope
-from tickstream.operators.frames import inspect_for_table, inspect_frames
+from tickstream.operators.frames import inspect_for_table
 from tickstream.schemas import TOPIC_RECORD
-from tickstream.operators.sizing import spread, where_evaluated
+from tickstream.operators.sizing import spread
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.retry import with_retries
-from tickstream.streaming.runner import available_now
+from tickstream.streaming.runner import start
 
 QUARANTINED_FRAME = StructType(
     [
@@ -59,14 +59,9 @@ def kafka_sink_options(
     }
 
 
-def publishable(frames: DataFrame, topic: str) -> DataFrame:
-    """Admitted frames as topic records: key NULL, the encoded value, the
-    topic, and archive positions (see the module notes)."""
-    return checked_records(where_evaluated(inspect_frames(frames), F.col("admitted")), topic)
-
-
 def checked_records(admitted: DataFrame, topic: str) -> DataFrame:
-    """Topic records of already inspected, admitted frames."""
+    """Inspected, admitted frames as topic records: key NULL, the encoded value, the
+    topic, and archive positions (see the module notes)."""
     return admitted.select(
         F.lit(None).cast("binary").alias("key"),
         encode_envelope(F.struct("data", "type")).alias("value"),
@@ -88,6 +83,7 @@ def start_publish(
     attempts: int = 3,
     delay_s: float = 5.0,
     kafka_options: dict[str, str] | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Publish a stream of landed frames to a topic archive at ``topic_path``,
     or to Kafka when ``kafka_options`` (see :func:`kafka_sink_options`) are
@@ -121,4 +117,4 @@ def start_publish(
         finally:
             staged.unpersist()
 
-    return available_now(frames.writeStream.foreachBatch(each_batch), checkpoint)
+    return start(frames.writeStream.foreachBatch(each_batch), checkpoint, trigger)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.wire import envelope_preview
-from tickstream.streaming.runner import available_now
+from tickstream.streaming.runner import start
 
 
 def start_preview(
-    records: DataFrame, checkpoint: str, name: str, sink: str = "console"
+    records: DataFrame, checkpoint: str, name: str, sink: str = "console", trigger: dict | None = None
 ) -> StreamingQuery:
     """Stream decoded topic records as JSON text to the ``console`` or to an
     in-memory table called ``name`` (``sink="memory"``), for inspection."""
@@ -19,4 +19,4 @@ def start_preview(
     w = envelope_preview(records).writeStream.format(sink).outputMode("append")
     if sink == "console":
         w = w.option("truncate", "false")
-    return available_now(w, checkpoint, name)
+    return start(w, checkpoint, trigger, name)
