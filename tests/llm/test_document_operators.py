@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm import repeated_passages
+from tickstream.llm import near_dedup, repeated_passages
 from tickstream.llm.common import Scratch
 from tickstream.llm.components import connected_components
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
@@ -83,6 +83,30 @@ def test_near_duplicates(spark, documents):
     assert sum(groups.find(i) != i for i in sets) > 50
 
 
+@pytest.mark.parametrize("rows", [20, 500])
+def test_variants_around_the_threshold_lose_no_link(spark, monkeypatch, rows):
+    """Made-up variants of one text, most of them a little too different to be linked."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", rows)
+    rng = random.Random(rows)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(220):
+        words = (rng.choice(texts).split() if texts and rng.random() < 0.3 else base)[:]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(148)} for t in texts]
+    groups = Groups(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 85 * len(one | sets[j]):
+                groups.join(i, j)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=3, percent=85)
+    want = {i: groups.find(i) for i in range(len(texts))}
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == want
+    assert 1 < len(set(want.values())) < len(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,11 +5,12 @@ collection from either group is the key of a table, so ``n`` tables need only
 about the square root of ``n`` collections.  Documents that share a key are
 candidates; a link is confirmed on the full shingle sets.
 
-Equal sets are merged first.  Within a key every document is compared with a few
-pivots, not with all others, and the pivot is then done with.  What a link has
-joined already needs no comparison, so a key is finished once its documents are
-in one component or have all been pivots.  Unfinished keys go to the next round,
-with eight times as many pivots, first those with the most links.
+Equal sets are merged first.  Within a key every document is compared with the
+smallest and the largest one, then with the one that has the most links, not with
+all others.  That joins most groups.  What is left are documents of different
+components that share keys.  A document can only be linked further if most of its
+shingles occur in other components too, which few have; those few are compared in
+blocks, all pairs of a block at once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ from tickstream.llm.components import connected_components
 from tickstream.llm.shingles import FACTOR, mixed, shingle_sets
 
 
+#: A block of documents compared at once has about so many rows and shingles at most.
+BLOCK_ROWS = 500
+BLOCK_SHINGLES = 1_000_000
+
+
 @dataclass(frozen=True)
 class Banding:
     """``collections`` per group, of ``hashes`` MinHashes each.  The chance to
@@ -79,6 +85,15 @@ def summaries(docs: DataFrame, size: int, banding: Banding) -> DataFrame:
     return docs.select("node", "text").mapInArrow(summarised, schema)
 
 
+def alike(pairs: DataFrame, classes: DataFrame, least: int = 4) -> DataFrame:
+    """The pairs ``a``, ``b`` for which at least ``least`` of the 16 stored numbers
+    are equal.  Fewer have a chance of 4e-4 at a similarity of 0.8, and of 1e-5 at
+    0.85."""
+    bands = lambda side: classes.select(F.col("head").alias(side), F.col("bands").alias(f"bands_{side}"))
+    equal = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), lambda same: same)
+    return pairs.join(bands("a"), "a").join(bands("b"), "b").where(F.size(equal) >= least).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
     text = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
@@ -159,47 +174,108 @@ def link_classes(
     shared = scratch.write(keyed.join(ends, "key"), "shared")
     pairs = shared.select("doc", F.explode(F.array_distinct(F.array("low", "high"))).alias("pivot"))
     pairs = pairs.where((F.col("doc.node") != F.col("pivot.node")) & close).select(*pair).distinct()
-    links = scratch.write(confirmed(pairs, texts, size, percent), "links-0")
+    links = scratch.write(confirmed(alike(pairs, classes), texts, size, percent), "links-0")
     open_keys = shared.where("many > 3 and doc.node <> low.node and doc.node <> high.node").select("key", "doc")
 
-    # From the second round on, a pair that shares several keys is compared in the
-    # first of them only.
-    half = banding.collections
-    equal = [F.zip_with(F.slice("bands", at, half), F.slice("pivot_bands", at, half), lambda x, y: x == y) for at in (1, half + 1)]
-    i, j = (F.array_position(e, True).cast("int") - 1 for e in equal)
-    first_shared = F.xxhash64(i, j, F.get("bands", i), F.get("bands", j + half))
-    bands = classes.select("head", "bands")
-
-    turn = 0
-    while True:
-        turn += 1
-        groups = connected_components(links, scratch, f"groups-{turn}")
-        degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        state = groups.join(degree, "node", "left")
-        active = open_keys.withColumn("node", F.col("doc.node")).join(state, "node", "left").select(
-            "key", "doc", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
-        )
-        mixed_keys = active.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key")
-        active = active.join(mixed_keys, "key", "left_semi").join(bands, F.col("doc.node") == F.col("head")).drop("head")
-        active = scratch.write(active, f"active-{turn}")
-        scratch.release_shuffles()
-        if active.isEmpty():
-            return links
-        # The best-linked document of each of 8**turn parts of a key is a pivot.
-        part = F.pmod(F.xxhash64("doc.node", F.lit(turn)), F.lit(8**turn))
-        pivots = (
-            active.groupBy("key", part.alias("part"))
-            .agg(F.max(F.struct("degree", "doc", "component", "bands")).alias("best"))
-            .select("key", F.col("best.doc").alias("pivot"), F.col("best.component").alias("pivot_component"), F.col("best.bands").alias("pivot_bands"))
-        )
-        pivots = scratch.write(pivots, f"pivots-{turn}")
-        pairs = (
-            active.join(pivots, "key")
-            .where((F.col("component") != F.col("pivot_component")) & close & ((F.col("key") == first_shared) | F.lit(turn == 1)))
-            .select(*pair)
-            .distinct()
-        )
-        more = scratch.write(confirmed(pairs, texts, size, percent), f"more-{turn}")
-        links = scratch.write(links.union(more), f"links-{turn}")
-        done = pivots.select("key", F.col("pivot").alias("doc"))
-        open_keys = scratch.write(active.select("key", "doc").join(done, ["key", "doc"], "left_anti"), f"open-{turn}")
+    # Second round: the best-linked document of each key that is not in one component yet.
+    active = undecided(open_keys, links, scratch, "second")
+    best = active.groupBy("key").agg(F.max(F.struct("degree", "doc", "component")).alias("best"))
+    best = best.select("key", F.col("best.doc").alias("pivot"), F.col("best.component").alias("pivot_component"))
+    pairs = active.join(best, "key").where((F.col("component") != F.col("pivot_component")) & close).select(*pair).distinct()
+    more = confirmed(alike(pairs, classes), texts, size, percent)
+    links = scratch.write(links.union(more), "links-1")
+
+    rest = undecided(open_keys, links, scratch, "rest").select(F.col("doc.node").alias("node"), "component").distinct()
+    rest = rest.join(classes.select(F.col("head").alias("node"), F.slice("bands", 1, banding.collections).alias("bands")), "node")
+    return links.union(compared_in_blocks(rest, texts, size, percent, scratch))
+
+
+def undecided(keyed: DataFrame, links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The rows ``key``, ``doc`` of keys whose documents are in several components,
+    with ``component`` and ``degree``, the document's number of links."""
+    groups = connected_components(links, scratch, f"groups-{name}")
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    state = groups.join(degree, "node", "left")
+    rows = keyed.withColumn("node", F.col("doc.node")).join(state, "node", "left").select(
+        "key", "doc", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
+    )
+    return scratch.write(rows.join(across(rows, "key"), "key", "left_semi"), f"undecided-{name}")
+
+
+def across(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that occur in more than one component."""
+    return rows.groupBy(column).agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select(column)
+
+
+def compared_in_blocks(docs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar documents of different components.
+
+    ``docs`` has ``node``, ``component`` and ``bands``.  Similar documents share one of
+    the bands, and each of them has at least ``percent`` of its shingles in common
+    with the other.  So a document goes if fewer of its shingles occur in other
+    components.
+    """
+    sets = docs.join(texts, "node").select("node", "component", "bands", "text")
+    schema = T.StructType([*sets.schema.fields[:3], T.StructField("shingles", T.ArrayType(T.LongType()))])
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(3), size)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], names=schema.names)
+
+    sets = scratch.write(sets.mapInArrow(shingled, schema), "sets")
+    single = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    common = single.join(across(single, "shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+    left = sets.join(common, "node").where(100 * F.col("common") >= percent * F.size("shingles")).drop("common")
+    left = scratch.write(left, "left")
+
+    banded = left.select("node", "component", F.size("shingles").cast("long").alias("n"), F.posexplode("bands").alias("at", "band"))
+    banded = banded.withColumn("key", F.xxhash64("at", "band"))
+    counts = banded.groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+    )
+    # A document meets every other block of its key once; the two blocks name the task.
+    block = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = banded.join(counts.where("lo <> hi").select("key", "blocks"), "key").select("key", "node", block.alias("block"), other.alias("other"))
+    placed = placed.select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
+    rows = placed.join(left.select("node", "component", "shingles"), "node")
+    node = docs.schema["node"].dataType
+
+    def linked(batch: pa.Table) -> pa.Table:
+        ids, component = (batch.column(c).combine_chunks() for c in ("node", "component"))
+        lists = batch.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        similar = 100 * (joint := intersections(lists.flatten().to_numpy(), sizes)) >= percent * (sizes[:, None] + sizes - joint)
+        _, component = np.unique(component.to_numpy(zero_copy_only=False), return_inverse=True)
+        similar &= component[:, None] != component
+        label = np.arange(len(sizes))
+        while True:  # the smallest row reachable over links
+            least = np.minimum(label, np.where(similar, label, len(label)).min(1, initial=len(label)))
+            if (least == label).all():
+                break
+            label = least
+        moved = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(label[moved]))})
+
+    return scratch.write(
+        rows.groupBy("task").applyInArrow(linked, T.StructType([T.StructField("a", node), T.StructField("b", node)])), "links-in-blocks"
+    )
+
+
+def intersections(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many values each two sets share; ``values`` holds one set after another."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values, kind="stable")
+    row, starts = row[order], np.flatnonzero(np.diff(values[order], prepend=values[order][:1] - 1))
+    many = np.diff(starts, append=len(row))
+    joint = np.zeros((len(sizes), len(sizes)), np.int64)
+    chosen = np.flatnonzero(many > 1)
+    for start in range(0, len(chosen), 4096):
+        part = chosen[start : start + 4096]
+        at = np.repeat(starts[part] - (np.cumsum(many[part]) - many[part]), many[part]) + np.arange(many[part].sum())
+        held = np.zeros((len(sizes), len(part)), np.float32)
+        held[row[at], np.repeat(np.arange(len(part)), many[part])] = 1
+        joint += (held @ held.T).astype(np.int64)
+    return joint
