@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import read_table
+from tickstream.llm.common import Scratch, read_table
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
 from tickstream.llm.language_id import label_documents
 from tickstream.llm.license_scan import find_notices, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
-from tickstream.llm.mixing import mix_sources
+from tickstream.llm.mixing import draw_number, mix_sources, word_count
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import pack, tokenized_pieces
 from tickstream.llm.personal_data import KINDS, find_personal_data
@@ -49,8 +49,10 @@ def label_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    docs = label_weight(spark, read_table(spark, sf_dir, "documents").select("doc_id", "text", "source"), sf_dir)
-    mix = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0, quality=F.col("quality_weight"))
+    docs = read_table(spark, sf_dir, "documents")
+    docs = docs.select("doc_id", "source", word_count("text").alias("words"), draw_number("doc_id", "text").alias("draw"))
+    docs = label_weight(spark, Scratch(spark, "source-mix").write(docs, "documents"), sf_dir)
+    mix = mix_sources(docs, (3, 1, 2), 1.5, 2.0, F.col("quality_weight"), size=F.col("words"), draw=F.col("draw"))
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 

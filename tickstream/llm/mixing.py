@@ -61,6 +61,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def draw_number(ident: str, text: str, seed: int = 7) -> Column:
+    """A row's place in the draw before its weight counts, from 0 to 1."""
+    return uniform(F.lit(seed), F.col(ident), F.col(text))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -70,7 +79,8 @@ def mix_sources(
     ident: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    seed: int = 7,
+    size: Column | None = None,
+    draw: Column | None = None,
 ) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``taken``
     (words of the document in the mix, repeats counted); these replace columns
@@ -82,14 +92,17 @@ def mix_sources(
     agree; repeated rows share a key and are taken or left together.  The words
     taken from a source differ from its target by at most half a document (or
     half of one group of repeated rows).
+
+    With ``size`` and ``draw`` (see :func:`word_count` and :func:`draw_number`) the
+    rows need no text, so that it isn't moved where the weights have to be joined.
     """
     weight = (quality if quality is not None else F.lit(1.0)).cast("double")
     weight = F.when((weight > 0) & (weight < float("inf")), weight).otherwise(1.0)
-    key = -F.log(uniform(F.lit(seed), F.col(ident), F.col(text))) / weight
+    key = -F.log(draw_number(ident, text) if draw is None else draw) / weight
     wrapped = docs.select(
         F.struct("*").alias("doc"),
         F.col(source).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (word_count(text) if size is None else size).alias("size"),
         key.alias("key"),
     )
     place = F.floor((1 - F.exp(-F.col("key"))) * RANGES).alias("range")
