@@ -74,7 +74,7 @@ def sequence_packing(spark: SparkSession, sf_dir: str, tokenizer_path: str | Non
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     pieces = tokenized_pieces(docs, tokenizer_path or default_tokenizer(), capacity=2048, end_id=0)
     digest = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "piece", "start", "length", digest), capacity=2048)
+    return pack(pieces.select("doc_id", "piece", "start", "length", digest, "part", "rank"), capacity=2048)
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:

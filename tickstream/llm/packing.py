@@ -35,6 +35,26 @@ PIECE = T.StructType(
 )
 
 
+#: Where a piece stands among those of its length: the task, and the rank within it.
+RANK = [T.StructField("part", T.IntegerType()), T.StructField("rank", T.LongType())]
+
+
+class Ranks:
+    """Numbers the pieces of each length within a task."""
+
+    def __init__(self, capacity: int):
+        self.part, self.seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+
+    def __call__(self, size: np.ndarray) -> list[pa.Array]:
+        order = np.argsort(size, kind="stable")
+        many = np.bincount(size, minlength=len(self.seen))
+        rank = np.empty(len(size), np.int64)
+        rank[order] = np.arange(len(size)) - np.repeat(np.cumsum(many) - many, many)
+        rank += self.seen[size]
+        self.seen += many
+        return [pa.array(np.full(len(size), self.part, np.int32)), pa.array(rank)]
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, ident: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -42,12 +62,13 @@ def tokenized_pieces(
     most ``capacity`` ids: the id column, ``piece`` (from 0), ``start`` (ids of
     the document before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit).  Only longer documents are cut.  A null or empty text is
-    ``end_id`` alone.
+    ``end_id`` alone.  ``part`` and ``rank`` number the pieces of each length for
+    :func:`pack`.
     """
-    schema = T.StructType([T.StructField(ident, docs.schema[ident].dataType), *PIECE.fields])
+    schema = T.StructType([T.StructField(ident, docs.schema[ident].dataType), *PIECE.fields, *RANK])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder, ranks = WordEncoder(tokenizer_path), Ranks(capacity)
         for batch in batches:
             names, texts = batch.column(0), batch.column(1)
             for start, stop in groups(texts):
@@ -65,7 +86,7 @@ def tokenized_pieces(
                 )
                 columns = [names.slice(start, stop - start).take(pa.array(row)), piece.astype(np.int32), piece * capacity, length]
                 columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
-                yield pa.RecordBatch.from_arrays([*columns, values.cast(pa.binary())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, values.cast(pa.binary()), *ranks(length)], names=schema.names)
 
     return docs.select(ident, text).mapInArrow(cut, schema)
 
@@ -115,31 +136,26 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     follow each other without gaps from 0 and fill at most ``capacity``.
 
     Lengths must lie from 1 to ``capacity``.  Input columns of the two names are
-    replaced; an empty table stays empty.
+    replaced; an empty table stays empty.  The columns ``part`` and ``rank`` of
+    :func:`tokenized_pieces` spare a pass over the rows and aren't returned.
     """
     spark = pieces.sparkSession
     scratch = Scratch(spark, "packing")
-    columns = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
-    pieces = pieces.select(*columns)
-    wrapped = pieces.select(F.struct("*").alias("row"), F.col(length).cast("int").alias("size"))
-    ranked_schema = T.StructType([*wrapped.schema.fields, T.StructField("part", T.IntegerType()), T.StructField("rank", T.LongType())])
+    given = [f for f in pieces.schema.fields if f in RANK]
+    numbered = given == RANK
+    left_out = {"sequence_id", "offset"} | ({f.name for f in RANK} if numbered else set())
+    row = F.struct(*[c for c in pieces.columns if c.lower() not in left_out]).alias("row")
+    wrapped = pieces.select(row, F.col(length).cast("int").alias("size"), *([f.name for f in RANK] if numbered else []))
+    ranked_schema = T.StructType([*wrapped.schema.fields, *RANK])
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the rows of each length within the task."""
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        ranks = Ranks(capacity)
         for batch in batches:
             size = batch.column(1).to_numpy(zero_copy_only=False)
-            order = np.argsort(size, kind="stable")
-            many = np.bincount(size, minlength=capacity + 1)
-            rank = np.empty(len(size), np.int64)
-            rank[order] = np.arange(len(size)) - np.repeat(np.cumsum(many) - many, many)
-            rank += seen[size]
-            seen += many
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(size), part, np.int32)), pa.array(rank)], names=ranked_schema.names
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, *ranks(size)], names=ranked_schema.names)
 
-    rows = scratch.write(wrapped.mapInArrow(ranked, ranked_schema), "pieces")
+    rows = scratch.write(wrapped if numbered else wrapped.mapInArrow(ranked, ranked_schema), "pieces")
     counts = scratch.write(rows.groupBy("size", "part").agg(F.count("*").alias("n")), "counts")
     totals = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     slots = spark.sparkContext.broadcast(best_fit(totals, capacity)[0])
