@@ -266,6 +266,13 @@ def test_near_duplicate_vectors(spark):
             assert (r["n_links"], r["component_id"], r["kept"]) == (links[i], groups.find(i), groups.find(i) == i), i
 
 
+def test_vectors_of_different_labels_are_never_linked(spark):
+    """The hashes of these two labels agree modulo 1,000,003."""
+    rows = spark.createDataFrame([(1, [1.0, 2.0], 1854), (2, [1.0, 2.0], 4018), (3, [1.0, 2.001], 4018)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(rows).collect()}
+    assert got == {1: (0, 1), 2: (1, 2), 3: (1, 2)}
+
+
 def test_vectors_of_nothing(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(rows).count() == 0

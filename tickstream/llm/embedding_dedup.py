@@ -118,7 +118,7 @@ def near_duplicate_vectors(
         usable.groupBy("label", "digest").agg(F.min("node").alias("head"), F.countDistinct("node").alias("copies"), F.first("v").alias("v")),
         "classes",
     )
-    schema = T.StructType([*classes.schema.fields[2:], T.StructField("keys", T.ArrayType(T.LongType()))])
+    schema = T.StructType([classes.schema["label"], *classes.schema.fields[2:], T.StructField("keys", T.ArrayType(T.LongType()))])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,22 +130,22 @@ def near_duplicate_vectors(
                 found = buckets(unit_vectors(vectors.take(pa.array(at))), labels[at] % 1_000_003, shape)
                 for i, row in zip(at, found, strict=True):
                     keys[i] = row * 4096 + size % 4096
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:4], pa.array(list(keys), pa.list_(pa.int64()))], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(list(keys), pa.list_(pa.int64()))], names=schema.names)
 
-    coded = classes.select("digest", "head", "copies", "v", F.xxhash64("label").alias("l")).mapInArrow(hashed, schema)
+    coded = classes.select("label", "head", "copies", "v", F.xxhash64("label").alias("l")).mapInArrow(hashed, schema)
     coded = scratch.write(coded, "coded")
-    keyed = coded.select(F.explode("keys").alias("key"))
-    crowds = keyed.groupBy("key").agg(F.count("*").alias("many")).where("many > 1")
+    keyed = coded.select("label", F.explode("keys").alias("key"))
+    crowds = keyed.groupBy("label", "key").agg(F.count("*").alias("many")).where("many > 1")
     crowds = crowds.withColumn("blocks", F.ceil(F.col("many") / BLOCK).cast("int"))
     member = F.struct("head", "copies", "v", "keys").alias("member")
     # A block meets itself and every other block of its bucket once.
     block = F.pmod(F.xxhash64("member.head"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = (
-        coded.select(F.explode("keys").alias("key"), member)
-        .join(crowds, "key")
-        .select("key", "member", block.alias("block"), other.alias("other"))
-        .select("key", "member", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        coded.select("label", F.explode("keys").alias("key"), member)
+        .join(crowds, ["label", "key"])
+        .select("label", "key", "member", block.alias("block"), other.alias("other"))
+        .select("label", "key", "member", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
 
     out = T.StructType([T.StructField("a", named.schema["node"].dataType), T.StructField("b", named.schema["node"].dataType), T.StructField("n", T.LongType())])
@@ -159,7 +159,8 @@ def near_duplicate_vectors(
         keys = np.stack([np.sort(k) for k in members["keys"]])
         side = group["block"].to_numpy()
         close = units @ units.T >= cosine
-        if key[1] != key[2]:
+        _, bucket, i, j = key
+        if i != j:
             close &= side[:, None] != side[None, :]
         np.fill_diagonal(close, False)
         one, two = np.nonzero(close)
@@ -169,7 +170,7 @@ def near_duplicate_vectors(
             shared = np.full(len(a), np.iinfo(np.int64).max)
             for column in b.T:
                 shared = np.where((a == column[:, None]).any(1), np.minimum(shared, column), shared)
-            first[start : start + len(a)] = shared == key[0]
+            first[start : start + len(a)] = shared == bucket
         count = np.bincount(one[first], copies[two[first]], len(heads)).astype(np.int64)
         least, before = heads.copy(), None
         while before is None or (least != before).any():
@@ -178,7 +179,7 @@ def near_duplicate_vectors(
         at = np.flatnonzero((count > 0) | (least != heads))
         return pd.DataFrame({"a": heads[at], "b": least[at], "n": count[at]})
 
-    links = scratch.write(spread.groupBy("key", "i", "j").applyInPandas(compared, out), "links")
+    links = scratch.write(spread.groupBy("label", "key", "i", "j").applyInPandas(compared, out), "links")
     counts = links.groupBy(F.col("a").alias("head")).agg(F.sum("n").alias("n"))
     members = usable.select("node", "label", "digest").distinct().join(classes.select("label", "digest", "head", "copies"), ["label", "digest"])
     linked = (
