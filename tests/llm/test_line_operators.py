@@ -1,5 +1,6 @@
 """Line dedup, quality rules, licences, personal data and mixing against plain Python."""
 
+import random
 import re
 import textwrap
 from collections import Counter
@@ -7,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm.license_scan import TEMPLATES, find_notices, long_licenses, scan_licenses
+from tickstream.llm.license_scan import TEMPLATES, find_licenses, find_notices, long_licenses, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
 from tickstream.llm.personal_data import EXAMPLES, LOOSE, find_personal_data, redact, train_judge
@@ -130,6 +131,51 @@ def test_whole_licences_and_notices_within_text(spark):
     assert within == {(1, 7, "MIT"), (2, 3, "MIT"), (3, 250, "MIT")}
 
 
+def test_notices_equal_brute_force(spark):
+    """Notices with words left out or put in, anywhere in other words."""
+
+    def pairs_of(text):
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+    rng = random.Random(5)
+    texts = []
+    for _, notice in [t for t in TEMPLATES if len(t[1]) < 400] * 3:
+        words = notice.split()
+        for _ in range(rng.randrange(1 + len(words) // 8)):
+            words[rng.randrange(len(words))] = rng.choice(["", "house", "house by the sea"])
+        texts.append(" ".join(["some", "tree"] * rng.randrange(4) + words + ["and", "so", "on"] * rng.randrange(4) + notice.split()[: rng.randrange(9)]))
+
+    want = set()
+    for i, text in enumerate(texts):
+        pairs, found = pairs_of(text), set()
+        for name, notice in TEMPLATES:
+            template = pairs_of(notice)
+            own = set(template)
+            for at, pair in enumerate(pairs):
+                window = pairs[at : at + len(template)]
+                same = 2 * len(own & set(window)) / (len(set(window)) + len(own))
+                if pair in own and same >= 0.8:
+                    found.add((same, len(template), -at, name))
+        overlap = lambda a, b: -a[1] <= b[2] - a[2] <= b[1]
+        want |= {(i, -w[2], w[3]) for w in found if not any(o > w and overlap(o, w) for o in found)}
+    got = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["position"], r["license"]) for r in got} == want and len(got) == len(want) > 20
+
+
+def test_each_notice_is_reported_once(spark):
+    rows = [
+        (1, "Some text.\nReleased under the MIT License.\nThis house was released under the MIT License. last year"),
+        (2, None),
+        (None, "Licensed under CC BY 4.0."),
+        (3, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["unit"], r["position"], r["license"]) for r in find_licenses(docs).collect()]
+    assert sorted(got, key=str) == [(1, "line", 1, "MIT"), (1, "words", 10, "MIT"), (None, "line", 0, "CC-BY-4.0")]
+    assert find_licenses(docs.limit(0)).count() == 0
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickstream.llm.common import Scratch, read_table
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
 from tickstream.llm.language_id import label_documents
-from tickstream.llm.license_scan import find_notices, scan_licenses
+from tickstream.llm.license_scan import find_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import draw_number, mix_sources, word_count
 from tickstream.llm.near_dedup import near_duplicates
@@ -101,8 +101,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line, paragraph or text that reads like a licence notice, and every
     notice within other text."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return scan_licenses(docs, least=0.8).unionByName(find_notices(docs, least=0.8))
+    return find_licenses(read_table(spark, sf_dir, "documents").select("doc_id", "text"), least=0.8)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ coefficient if their sizes are close, so most templates are ruled out by size.
 A close passage also lacks few of a template's bigrams, so texts and passages
 without any of some telling ones are passed over before they are normalised.
 Notices within other text are found by windows as long as a template.
-Everything happens within a row; nothing is shuffled.
+Both searches work within a row; only what they find is joined.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.llm.common import Scratch
+
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -106,16 +108,23 @@ TEMPLATES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+BLANK_LINES = r"\n[ \t\r]*\n"
+
 
 def long_licenses() -> list[tuple[str, str]]:
     """The full texts of licences that run over pages."""
     return [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))]
 
 
+def plain_words(passage: Column) -> Column:
+    """The words in lower case and without punctuation; one empty word if there is none."""
+    return F.split(F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
+
+
 def word_pairs(passage: Column) -> Column:
-    """The pairs of neighbouring words in their order, in lower case and without
-    punctuation; white space at the ends and between words does not matter."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{M}\p{N}]+", " ")), " ")
+    """The pairs of neighbouring words in their order; white space at the ends and
+    between words does not matter."""
+    words = plain_words(passage)
     return F.zip_with(F.slice(words, 2, 1 << 30), words, lambda b, a: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
 
 
@@ -129,7 +138,7 @@ def literal(pairs: list[str]) -> Column:
     return F.split(F.lit("\n".join(pairs)), "\n")
 
 
-def telling_bigrams(known: list[tuple[str, list[str]]], least: float) -> dict[str, list[str]] | None:
+def telling_bigrams(templates: list[list[str]], least: float) -> dict[str, list[str]] | None:
     """Bigrams of which every passage that reaches ``least`` for some template has
     one, by their longer word; None if there is no such choice.
 
@@ -138,9 +147,10 @@ def telling_bigrams(known: list[tuple[str, list[str]]], least: float) -> dict[st
     in other texts.
     """
     chosen = defaultdict(list)
-    for _, pairs in known:
+    for pairs in templates:
         needed = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9) + 1
         plain = [(max(pair.split(" "), key=len), pair) for pair in pairs if pair.isascii()]
+        plain = [(word, pair) for word, pair in plain if word.isalpha()]
         if len(plain) < needed:
             return None
         for word, pair in sorted(plain, key=lambda p: (-len(p[0]), p))[:needed]:
@@ -149,20 +159,66 @@ def telling_bigrams(known: list[tuple[str, list[str]]], least: float) -> dict[st
     return chosen
 
 
-def may_match(text: Column, telling: dict[str, list[str]] | None) -> Column:
-    """Whether a text has one of the telling bigrams.  A word is searched for
-    first, its bigrams only where it occurs."""
+def telling_words(pairs: list[str], least: float) -> tuple[dict[str, int], int]:
+    """Long words of a template, each with the number of bigrams that are lost
+    without it, and how many of these a passage has at least if it reaches ``least``.
+
+    A bigram counts for one word only.  Words are added until they account for a
+    quarter more bigrams than a passage may lack.
+    """
+    spare = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+    holders = defaultdict(set)
+    for pair in pairs:
+        for word in pair.split(" "):
+            if word.isascii() and word.isalpha():
+                holders[word].add(pair)
+    weights: dict[str, int] = {}
+    covered: set[str] = set()
+    for short in (False, True):
+        words = {word for word in holders if (len(word) < 7) == short}
+        while words and len(covered) <= spare * 5 // 4:
+            word = max(sorted(words), key=lambda w: len(holders[w] - covered))
+            words.remove(word)
+            if holders[word] - covered:
+                weights[word] = len(holders[word] - covered)
+                covered |= holders[word]
+    return weights, len(covered) - spare
+
+
+def may_hold(text: Column, short: list[list[str]], long: list[list[str]], least: float) -> Column:
+    """Whether a text may reach ``least`` for a template, given by its bigrams: it has
+    a telling bigram of a short one or enough telling words of a long one.
+
+    The text is split into words once.  A telling bigram is searched for only where
+    its longer word occurs.
+    """
+    telling = telling_bigrams(short, least)
     if telling is None:
         return F.lit(True)
+    weighed = [telling_words(pairs, least) for pairs in long]
+    words = sorted({*telling, *(word for weights, _ in weighed for word in weights)})
 
-    def found(lowered: Column) -> Column:
+    def found(lowered: Column, common: Column) -> Column:
         has = F.lit(False)
         for word, pairs in telling.items():
             either = "|".join(pair.replace(" ", r"[^\p{L}\p{M}\p{N}]+") for pair in pairs)
-            has = has | (F.contains(lowered, F.lit(word)) & lowered.rlike(either))
+            has = has | (F.array_contains(common, word) & lowered.rlike(either))
+        for weights, needed in weighed:
+            by_weight = defaultdict(list)
+            for word, weight in weights.items():
+                by_weight[weight].append(word)
+            total = F.lit(0)
+            for weight, equal in by_weight.items():
+                total = total + weight * F.size(F.array_intersect(common, literal(equal)))
+            has = has | (total >= needed)
         return has
 
-    return F.exists(F.array(F.lower(text)), found)  # lower case is made once
+    def split(lowered: Column) -> Column:
+        common = F.array_intersect(F.split(lowered, "[^a-z]+"), literal(words))
+        return F.exists(F.array(common), lambda common: (F.size(common) > 0) & found(lowered, common))
+
+    # Lambda variables keep the words and the lower case from being made again.
+    return F.coalesce(F.exists(F.array(F.lower(text)), split), F.lit(False))
 
 
 def known_pairs(docs: DataFrame, templates: list[tuple[str, str]]) -> list[tuple[str, list[str], int]]:
@@ -173,13 +229,6 @@ def known_pairs(docs: DataFrame, templates: list[tuple[str, str]]) -> list[tuple
     return [(name, list(dict.fromkeys(pairs)), len(pairs)) for name, pairs in found]
 
 
-def least_length(pairs: list[str], least: float) -> int:
-    """Characters that a passage has at least if it reaches ``least`` for a template
-    with these bigrams: a word belongs to two of them at most."""
-    shared = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
-    return sum(sorted(map(len, pairs))[:shared]) // 2
-
-
 def find_notices(
     docs: DataFrame,
     templates: list[tuple[str, str]] = TEMPLATES,
@@ -195,8 +244,7 @@ def find_notices(
     Of overlapping ones the most similar counts, then the longest.
     """
     known = known_pairs(docs, templates)
-    telling = telling_bigrams([(name, pairs) for name, pairs, _ in known], least)
-    rows = docs.where(may_match(F.col(text), telling)).select(ident, F.filter(word_pairs(F.col(text)), lambda b: b.isNotNull()).alias("pairs"))
+    rows = docs.where(may_hold(F.col(text), [pairs for _, pairs, _ in known], [], least)).select(ident, F.filter(word_pairs(F.col(text)), lambda b: b.isNotNull()).alias("pairs"))
 
     def hits(own: list[str]) -> Column:
         return F.filter(F.transform("pairs", lambda pair, i: F.when(F.array_contains(literal(own), pair), i)), lambda i: i.isNotNull())
@@ -247,7 +295,7 @@ def scan_licenses(
     text = F.col(text)
     several = F.contains(text, F.lit("\n"))
     unit = lambda kind, parts: F.transform(parts, lambda part, i: F.struct(F.lit(kind).alias("unit"), i.alias("position"), part.alias("passage")))
-    blocks = F.filter(F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda p, i: F.struct(i.alias("i"), p.alias("p"))), lambda b: F.contains(b["p"], F.lit("\n")))
+    blocks = F.filter(F.transform(F.split(text, BLANK_LINES), lambda p, i: F.struct(i.alias("i"), p.alias("p"))), lambda b: F.contains(b["p"], F.lit("\n")))
     units = F.concat(
         unit("line", F.split(text, "\n")),
         F.transform(blocks, lambda b: F.struct(F.lit("paragraph").alias("unit"), b["i"].alias("position"), b["p"].alias("passage"))),
@@ -260,13 +308,11 @@ def scan_licenses(
     # A size at the very bound still counts, whatever the rounding.
     bounds = lambda shortest, longest: (shortest * ratio - 1e-6, longest / ratio + 1e-6)
     sizes = [len(pairs) for _, pairs in known]
-    telling = telling_bigrams(short, least)
-    pages = min(least_length(pairs, least) for _, pairs in long)
-    may_hold = lambda passage: (F.char_length(passage) >= pages) | may_match(passage, telling)
+    likely = lambda passage: may_hold(passage, [pairs for _, pairs in short], [pairs for _, pairs in long], least)
     passages = (
-        docs.where(may_hold(text))
+        docs.where(likely(text))
         .select(F.col(ident), F.explode(units).alias("at"))
-        .where(may_hold(F.col("at.passage")))
+        .where(likely(F.col("at.passage")))
         .select(ident, "at.unit", "at.position", F.filter(bigrams(F.col("at.passage")), lambda b: b.isNotNull()).alias("found"))
         .where(F.size("found").between(*bounds(min(sizes), max(sizes))))
     )
@@ -285,3 +331,39 @@ def scan_licenses(
     return scored.where(best >= least).select(
         ident, "unit", "position", F.get(names, F.array_position("scores", best).cast("int") - 1).alias("license"), best.alias("similarity")
     )
+
+
+def find_licenses(
+    docs: DataFrame,
+    templates: list[tuple[str, str]] = TEMPLATES,
+    least: float = 0.8,
+    ident: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """What :func:`scan_licenses` and :func:`find_notices` find, with each notice
+    reported once: one within a line, paragraph or text that is reported for the
+    same licence is left out.
+
+    All texts are read once; those that may hold a licence are written and
+    searched.  Rows that share an id are taken for parts of one document.
+    """
+    short, long = ([pairs for _, pairs, _ in known_pairs(docs, known)] for known in (templates, long_licenses()))
+    likely = docs.where(may_hold(F.col(text), short, long, least)).select(ident, text)
+    scratch = Scratch(docs.sparkSession, "licenses")
+    likely = scratch.write(likely, "texts")
+    units = scratch.write(scan_licenses(likely, templates, least, ident, text), "units")
+
+    parts = F.when(F.col("unit") == "line", F.split(text, "\n")).when(F.col("unit") == "paragraph", F.split(text, BLANK_LINES)).otherwise(F.array(text))
+    count = lambda passages: F.size(F.filter(plain_words(F.array_join(passages, "\n")), lambda word: word != "")).alias("words")
+    same_id = lambda a, b: a[ident].eqNullSafe(b["covered_id"])
+    reported = units.select(F.col(ident).alias("covered_id"), "unit", "position", "license")
+    covered = (
+        likely.join(reported, same_id(likely, reported))
+        .select("covered_id", "license", count(F.slice(parts, 1, F.col("position"))).alias("start"), count(F.slice(parts, 1, F.col("position") + 1)).alias("stop"))
+        .groupBy("covered_id")
+        .agg(F.collect_set(F.struct("license", "start", "stop")).alias("covered"))
+    )
+    notices = find_notices(likely, templates, least, ident, text)
+    inside = F.exists("covered", lambda c: (c["license"] == F.col("license")) & F.col("position").between(c["start"], c["stop"] - 1))
+    within = notices.join(covered, same_id(notices, covered), "left").where(~F.coalesce(inside, F.lit(False)))
+    return units.unionByName(within.select(units.columns))
