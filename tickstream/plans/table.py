@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickstream import sources
 from tickstream.functions.trade_fields import utc_instant
-from tickstream.operators import board, keyed
+from tickstream.operators import board, keyed, outliers
 from tickstream.operators import trades as tr
 from tickstream.operators.symbols import keep_valid_symbols
 from tickstream.plans.watchlist import valid_symbols
@@ -50,6 +50,12 @@ def last_write_wins(spark: SparkSession, base: str) -> DataFrame:
     return keyed.keyed_view(_stored(spark, base))
 
 
+def price_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Trades of the keyed table priced far off those around them, for charts and
+    bars to leave out."""
+    return outliers.price_outliers(last_write_wins(spark, base))
+
+
 def table_as_of_batch(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame:
     """The keyed table right after micro-batch ``batch_id`` (default: the
     middle batch) was written."""
