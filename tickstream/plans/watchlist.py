@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream import sources
+from tickstream.operators import suggestions
 from tickstream.operators import symbols as sy
 
 
@@ -25,6 +26,11 @@ def rejected_symbols(spark: SparkSession, base: str) -> DataFrame:
     return sy.rejected_symbols(*_inputs(spark, base))
 
 
+def watchlist_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The symbols most likely meant by those that the vendor's search does not confirm."""
+    return suggestions.suggest_symbols(*_inputs(spark, base))
+
+
 def subscription_messages(spark: SparkSession, base: str) -> DataFrame:
     """The subscribe message for each valid watchlist symbol."""
     return sy.subscription_messages(*_inputs(spark, base))
