@@ -3,11 +3,14 @@
 A passage counts from ``size`` bytes.  Equal texts are merged first.  In the
 others every window of ``size`` bytes has an anchor: the place in it whose next
 few bytes hash lowest.  Equal windows have equal anchors, so only the
-surroundings of anchors that occur more than once can repeat; they are dealt out
-by anchor.  Each shard's suffix array is then built by induced sorting, and
-common prefixes of neighbouring suffixes show which windows are equal.  Anchors
-with more surroundings than a suffix array should hold are common phrases; their
-windows are dealt out by their own hashes instead.
+surroundings of anchors that occur more than once can repeat.
+
+Most of them repeat as a whole, which their digests show.  Bytes are needed only
+where an anchor has different surroundings, and then once for each: they are dealt
+out by anchor, each shard's suffix array is built by induced sorting, and common
+prefixes of neighbouring suffixes show which windows are equal.  Anchors with more
+surroundings than a suffix array should hold are common phrases; their windows are
+dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -29,11 +32,11 @@ from tickstream.llm.tokens import groups
 
 #: Bytes that make an anchor.
 ANCHOR = 24
-#: Bits of the map that marks repeated anchors.  It only spares work: an anchor
-#: marked by chance is sorted out later.
-MAP_BITS = 27
+#: Most bits of a map of hashes, as a power of two.  Maps only spare work: what is
+#: marked by chance is sorted out later, so a full map costs time, not results.
+MAP_BITS = 29
 #: Bytes per suffix array.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 _SALT = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -84,8 +87,36 @@ def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield kept
 
 
-def repeated_anchors(texts: DataFrame, size: int) -> np.ndarray:
-    """Anchors that occur more than once, as a bit map of fixed size."""
+def bit_map(keys: DataFrame, bits: int) -> np.ndarray:
+    """A map of ``2 ** bits`` bits that marks the highest bits of each ``key``."""
+    place = F.shiftrightunsigned("key", 64 - bits) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    found = np.zeros(1 << (bits - 3), np.uint8)
+    for row in parts.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        found[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    return found
+
+
+def map_bits(count: int) -> int:
+    """The size of a map for about ``count`` keys: eight bits each, or more."""
+    return min(max((8 * count).bit_length(), 20), MAP_BITS)
+
+
+def unused_bits(found: np.ndarray) -> int:
+    """How many of a key's 64 bits the map doesn't tell apart."""
+    return 64 - (8 * len(found)).bit_length() + 1
+
+
+def is_marked(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = (keys >> np.uint64(unused_bits(found))).astype(np.int64)
+    return (found[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def repeated_anchors(texts: DataFrame, size: int) -> DataFrame:
+    """Each ``key`` of an anchor that occurs more than once."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,47 +131,54 @@ def repeated_anchors(texts: DataFrame, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(kept).view(np.int64))], names=["anchor"])
 
     repeated = texts.select("text").mapInArrow(found, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    place = F.shiftrightunsigned("anchor", 48 - MAP_BITS) + 1
-    parts = repeated.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    bits = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for row in parts.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        bits[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
-    return bits
+    return repeated.select(F.shiftleft("anchor", 16).alias("key"))
 
 
-def surroundings(texts: DataFrame, size: int, marked: Broadcast, whole: bool) -> DataFrame:
-    """All windows around marked anchors: ``doc``, ``anchor``, the ``digest`` of
-    the bytes they cover, and either these bytes as ``context`` or ``t1``, the first
-    window and how many there are."""
-    names = ["doc", "anchor", "digest", *(["context"] if whole else ["t1", "start", "many"])]
-    types = ["long", "long", "long", *(["binary"] if whole else ["long", "int", "int"])]
+def surroundings(texts: DataFrame, size: int, columns: str, marked: Broadcast, digests: Broadcast | None = None, owners: Broadcast | None = None) -> DataFrame:
+    """All windows around marked anchors, as some of these columns: ``doc`` and
+    ``t1`` of the text, ``anchor``, ``start`` of the first window, ``many`` windows,
+    the bytes they cover as ``context``, and the ``digest`` of these bytes.
+
+    ``digests`` and ``owners`` narrow them to marked digests, and to digests marked
+    for the very document.
+    """
+    names = [c.split()[0] for c in columns.split(", ")]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, texts_named = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            kept: list[tuple] = []
+            kept: list[dict[str, np.ndarray]] = []
             context: list[bytes] = []
+            total = 0
             for i, data in enumerate(text_bytes(batch, 2)):
                 hashes, starts, many = anchors(data, size)
-                at = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                hit = np.flatnonzero(marked.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
-                starts, many, raw = starts[hit], many[hit], data.tobytes()
+                hit = is_marked(marked.value, hashes)
+                hashes, starts, many, raw = hashes[hit], starts[hit], many[hit], data.tobytes()
                 parts = [raw[s : s + m + size - 1] for s, m in zip(starts.tolist(), many.tolist(), strict=True)]
                 # Together with the anchor's own hash, 64 bits tell contexts apart.
-                digest = np.array([int.from_bytes(blake2b(p, digest_size=8).digest(), "little", signed=True) for p in parts], np.int64)
-                row = [np.full(len(hit), docs[i]), hashes[hit].view(np.int64), digest]
-                kept.append((*row, np.full(len(hit), texts_named[i]), starts, many))
-                context += parts if whole else []
-                if len(context) > 50_000 or len(kept) > 500 or i == len(docs) - 1:
-                    columns = [pa.array(np.concatenate(c)) for c in zip(*kept, strict=True)]
-                    columns = [*columns[:3], pa.array(context, pa.binary())] if whole else [*columns[:4], *(c.cast(pa.int32()) for c in columns[4:])]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-                    kept, context = [], []
-
-    return texts.select("doc", "t1", "text").mapInArrow(found, ", ".join(map(" ".join, zip(names, types, strict=True))))
+                digest = np.frombuffer(b"".join([blake2b(p, digest_size=8).digest() for p in parts]), np.uint64)
+                hit = np.ones(len(parts), bool)
+                if digests:
+                    hit &= is_marked(digests.value, digest)
+                if owners:
+                    hit &= is_marked(owners.value, digest ^ owner_bits(docs[i], owners.value))
+                row = {"anchor": hashes.view(np.int64), "digest": digest.view(np.int64), "start": starts.astype(np.int32), "many": many.astype(np.int32)}
+                row |= {"doc": np.full(len(hit), docs[i]), "t1": np.full(len(hit), texts_named[i])}
+                kept.append({name: row[name][hit] for name in names if name != "context"})
+                total += int(hit.sum())
+                if "context" in names:
+                    context += [parts[k] for k in np.flatnonzero(hit)]
+                if total > 50_000 or len(kept) > 500 or i == len(docs) - 1:
+                    arrays = [pa.array(context, pa.binary()) if n == "context" else pa.array(np.concatenate([k[n] for k in kept])) for n in names]
+                    yield pa.RecordBatch.from_arrays(arrays, names=names)
+                    kept, context, total = [], [], 0
+
+    return texts.select("doc", "t1", "text").mapInArrow(found, columns)
+
+
+def owner_bits(doc: int, found: np.ndarray) -> np.uint64:
+    """The lowest bits of a document's id, moved to where a map looks."""
+    return np.uint64((int(doc) << unused_bits(found)) & ((1 << 64) - 1))
 
 
 def split_by_size(contexts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
@@ -161,11 +199,10 @@ def judged_by_hash(contexts: DataFrame, size: int) -> DataFrame:
     return contexts.select("anchor", "digest", "first").join(earlier, ["anchor", "digest"], "left")
 
 
-def judged_contexts(around: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """For each different context its first document, and the windows that an
-    earlier document has as well."""
-    contexts = around.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.first("context").alias("context"))
-    contexts, busy = split_by_size(scratch.write(contexts, "surroundings"), SHARD_BYTES)
+def judged_contexts(contexts: DataFrame, size: int) -> DataFrame:
+    """For each different context (``anchor``, ``digest``, ``first`` document,
+    ``context``) the windows that an earlier document has as well."""
+    contexts, busy = split_by_size(contexts, SHARD_BYTES)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sharded(batches):
@@ -211,54 +248,88 @@ def cut_repeated_passages(docs: DataFrame, size: int = 50, ident: str = "doc_id"
     """
     if size < ANCHOR:
         raise ValueError(f"size must be {ANCHOR} or more")
-    scratch = Scratch(docs.sparkSession, "passages")
+    spark = docs.sparkSession
+    scratch = Scratch(spark, "passages")
     rank = F.coalesce(F.col(ident).cast("long"), F.lit((1 << 63) - 1))
     # Equal texts are named by two hashes; the smallest id stands for them.
     name = [F.xxhash64(F.lit(k), F.coalesce(F.col(text), F.lit(""))).alias(f"t{k}") for k in (1, 2)]
-    heads = docs.select(rank.alias("doc"), *name).groupBy("t1", "t2").agg(F.min("doc").alias("head"), F.count("*").alias("copies"))
-    heads = scratch.write(heads, "heads")
-    copied = heads.where("copies > 1").select(F.col("t1").alias("c1"), F.col("t2").alias("c2"), F.col("head").alias("first_copy"))
-    texts = docs.select(rank.alias("doc"), *name, F.col(text).alias("text"))
-    texts = join_summary(texts, copied, (F.col("t1") == F.col("c1")) & (F.col("t2") == F.col("c2")), "left")
-    texts = texts.where("first_copy is null or doc = first_copy").select("doc", "t1", "text")
-
-    marked = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, size))
+    named = scratch.write(docs.select(rank.alias("doc"), *name, F.octet_length(text).alias("bytes")), "names")
+    copied = named.groupBy("t1", "t2").agg(F.min("doc").alias("first_copy"), F.count("*").alias("copies"))
+    copied = scratch.write(copied.where("copies > 1").select(F.col("t1").alias("c1"), F.col("t2").alias("c2"), "first_copy"), "copied")
+    same = (F.col("t1") == F.col("c1")) & (F.col("t2") == F.col("c2"))
+    texts = join_summary(docs.select(rank.alias("doc"), *name, F.col(text).alias("text")), copied, same, "left")
+    texts = scratch.write(texts.where("first_copy is null or doc = first_copy").select("doc", "t1", "text"), "texts")
+
+    def shared_map(keys: DataFrame, count: int) -> Broadcast:
+        marks = spark.sparkContext.broadcast(bit_map(keys, map_bits(count)))
+        scratch.release_shuffles()
+        return marks
+
+    # About one anchor in 14 bytes; less than half of them repeat.
+    n_bytes = named.agg(F.sum("bytes")).first()[0] or 0
+    repeated = shared_map(repeated_anchors(texts, size), n_bytes // 32)
+    contexts = surroundings(texts, size, "anchor long, digest long, doc long", repeated)
+    contexts = contexts.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    contexts = scratch.write(contexts, "contexts")
     scratch.release_shuffles()
-    verdicts = scratch.write(judged_contexts(surroundings(texts, size, marked, True), size, scratch), "contexts")
+
+    # Different surroundings of one anchor may have windows in common.
+    varied = contexts.groupBy("anchor").agg(F.count("*").alias("n"), F.min("first").alias("least"), F.max("last").alias("most"))
+    n_contexts = contexts.count()
+    varied = shared_map(varied.where("n > 1 and least < most").select(F.col("anchor").alias("key")), n_contexts // 4)
+    first = F.shiftleft("first", 64 - map_bits(n_contexts))
+    owners = shared_map(contexts.select(F.col("digest").bitwiseXOR(first).alias("key")), n_contexts)
+    whole = surroundings(texts, size, "anchor long, digest long, doc long, context binary", varied, owners=owners)
+    whole = whole.groupBy("anchor", "digest").agg(F.min("doc").alias("first"), F.first("context").alias("context"))
+    whole = scratch.write(whole, "surroundings")
+    varied.destroy()
+    owners.destroy()
+    earlier = judged_contexts(whole, size).where("earlier is not null")
+    earlier = scratch.write(earlier.select("anchor", "digest", "earlier"), "earlier")
+    scratch.drop("surroundings")
     scratch.release_shuffles()
+
     # A context's own first document keeps what no earlier one has; others lose all.
-    everything = F.sequence(F.lit(0), F.col("many") - 1)
-    windows = F.when(F.col("doc") > F.col("first"), everything).otherwise(F.col("earlier"))
+    verdicts = contexts.join(earlier, ["anchor", "digest"], "left").where("first < last or earlier is not null")
+    verdicts = scratch.write(verdicts.select("anchor", "digest", "first", "earlier"), "verdicts")
+    scratch.drop("contexts")
+    repeats = shared_map(verdicts.select(F.col("digest").alias("key")), n_contexts)
+    places = surroundings(texts, size, "anchor long, digest long, doc long, t1 long, start int, many int", repeated, digests=repeats)
+    later = F.col("doc") > F.col("first")
     gone = (
-        surroundings(texts, size, marked, False)
-        .join(verdicts, ["anchor", "digest"])
-        .select("doc", "t1", "start", windows.alias("windows"))
-        .where("windows is not null")
+        places.join(verdicts, ["anchor", "digest"])
+        .where(later | F.col("earlier").isNotNull())
+        .select("doc", "t1", F.struct("start", F.when(later, F.col("many")).otherwise(0).alias("many"), F.when(~later, F.col("earlier")).alias("windows")).alias("run"))
         .groupBy("doc", "t1")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
+        .agg(F.collect_list("run").alias("gone"))
     )
-    gone = scratch.write(gone.withColumnRenamed("doc", "head"), "gone")
+    copies = join_summary(named, copied, same).where("doc > first_copy").select("doc", "t1").distinct()
+    fates = gone.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    fates = scratch.write(fates, "fates")
+    repeated.destroy()
+    repeats.destroy()
+    for table in ("texts", "verdicts", "earlier"):
+        scratch.drop(table)
     scratch.release_shuffles()
-    cuts = heads.select("t1", "t2", "head").join(gone, ["t1", "head"], "left")
-    wrapped = docs.select(F.struct("*").alias("row"), rank.alias("doc"), *name, F.col(text).alias("text")).join(cuts, ["t1", "t2"])
-    wrapped = wrapped.select("row", "text", (F.col("doc") > F.col("head")).alias("copy"), F.col("gone.start").alias("starts"), F.col("gone.windows").alias("windows"))
+    wrapped = docs.select(F.struct("*").alias("row"), rank.alias("doc"), name[0], F.col(text).alias("text")).join(fates, ["doc", "t1"], "left")
+    wrapped = wrapped.select("row", "text", F.coalesce("copy", F.lit(False)).alias("copy"), *[F.col(f"gone.{c}").alias(c) for c in ("start", "many", "windows")])
     outputs = ["n_bytes", "n_removed", "n_spans", "kept_text"]
     out = wrapped.select("row", *[F.lit(0).cast("long").alias(n) for n in outputs[:3]], F.lit(b"").alias("kept_text")).schema
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copies, starts, windows = (batch.column(k) for k in (2, 3, 4))
+            copies, starts, many, windows = (batch.column(k) for k in (2, 3, 4, 5))
             results = []
             for i, data in enumerate(text_bytes(batch, 1)):
                 edges = np.zeros(len(data) + 1, np.int64)
                 if copies[i].as_py():
                     edges[0] = len(data) >= size
                 elif starts[i].is_valid:
-                    runs = starts[i].values.to_numpy()
-                    lists = windows[i].values
-                    places = np.repeat(runs, pc.list_value_length(lists).to_numpy()) + lists.flatten().to_numpy()
-                    np.add.at(edges, places, 1)
-                    np.add.at(edges, places + size, -1)
+                    runs, lengths, lists = starts[i].values.to_numpy(), many[i].values.to_numpy(), windows[i].values
+                    single = np.repeat(runs, pc.fill_null(pc.list_value_length(lists), 0).to_numpy()) + lists.flatten().to_numpy()
+                    runs, lengths = runs[lengths > 0], lengths[lengths > 0]
+                    np.add.at(edges, np.concatenate([runs, single]), 1)
+                    np.add.at(edges, np.concatenate([runs + lengths - 1, single]) + size, -1)
                 cut = np.cumsum(edges[:-1]) > 0
                 spans = np.count_nonzero(np.diff(cut.astype(np.int8), prepend=0) == 1)
                 results.append((len(data), int(cut.sum()), spans, data[~cut].tobytes()))
