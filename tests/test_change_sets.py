@@ -18,7 +18,7 @@ from tickstream.streaming.bars import BarTable, start_minute_bars
 from tickstream.streaming.batch_table import BatchTable, writer_id
 from tickstream.streaming.frames import ADMITTED_FRAME, start_admission
 from tickstream.streaming.ingest import start_ingest
-from tickstream.streaming.keyed_store import KeyedStore
+from tickstream.streaming.keyed_store import KeyedStore, sync_changes
 from tickstream.streaming.keyed_table import KeyedTradeTable
 from tickstream.streaming.publish import start_publish
 from tickstream.streaming.runner import catch_up, run_to_end
@@ -82,6 +82,31 @@ def test_failed_sends_are_tried_three_times(spark):
     assert waits == [5.0, 5.0]
 
 
+def test_a_store_of_files_gets_all_batches_in_one_job(spark, tmp_path):
+    change_log(spark.createDataFrame(trades(), APPENDED_TRADE)).write.partitionBy("batch_id").parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    store = KeyedStore(spark, "parquet", {"path": str(tmp_path / "store")})
+    columns = ["change_set", *TRADE_COLUMNS]
+    want = plain(log.withColumnRenamed("batch_id", "change_set").select(columns).collect())
+    schema = "symbol string, price float, timestamp timestamp, volume float, trading_condition string"
+    spark.sparkContext.setJobGroup("store-sync", "all batches")
+    try:
+        sync_changes(log, store)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("store-sync")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1 and len({row[0] for row in want}) == 10
+    assert plain(store.changes(schema).select(columns).collect()) == want
+    sync_changes(log.where("batch_id > 5"), store)  # once more; the other batches stay
+    again = store.changes(schema).select(columns).collect()
+    assert plain(again) == want and len(again) == len(want)
+    waits = []
+    broken = KeyedStore(spark, "parquet", {"path": str(tmp_path / "broken"), "compression": "none such"})
+    with pytest.raises(Exception):
+        sync_changes(log, broken, sleep=waits.append)
+    assert waits == [5.0, 5.0]
+
+
 def landing(spark, source, folder, files):
     """Write ``source`` in ``files`` parts; each call of the result lands one more."""
     parts = [source.where(F.pmod(F.xxhash64(*source.columns), F.lit(files)) == i) for i in range(files)]

@@ -118,7 +118,9 @@ def keyed_store_sync(
     store that keeps one row per key (by default files in a new folder).  Returns the
     rows sent, with their batch."""
     run = new_run_dir(spark, "store_sync")
-    keyed.change_log(_stored(spark, base)).write.partitionBy("batch_id").parquet(f"{run}/log")
+    # Each batch goes to a few files, however many tasks find the changes.
+    changes = keyed.change_log(_stored(spark, base)).hint("rebalance", "batch_id")
+    changes.write.partitionBy("batch_id").parquet(f"{run}/log")
     log = spark.read.schema(CHANGE).parquet(f"{run}/log")
     sync_changes(log, KeyedStore(spark, format, options or {"path": f"{run}/store"}))
     return log.select("batch_id", *TRADE_COLUMNS)

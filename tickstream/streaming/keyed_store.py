@@ -49,6 +49,14 @@ class KeyedStore:
         kwargs = {"sleep": sleep} if sleep else {}
         with_retries(write, attempts, delay_s, what=f"sending of batch {batch_id}", **kwargs)
 
+    def send_all(self, log: DataFrame, batch: str, attempts: int = 3, delay_s: float = 5.0, **retries) -> None:
+        """Write every batch of a change log to a store of files, each to the folder that
+        :meth:`send` gives it, in one job.  Only folders of batches in the log are
+        overwritten, so sending them again leaves the store unchanged."""
+        writer = log.withColumnRenamed(batch, "change_set").write.format(self.format).options(**self.options)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("change_set").mode("overwrite")
+        with_retries(lambda: writer.save(self.path), attempts, delay_s, what="sending of all batches", **retries)
+
     def changes(self, schema: str) -> DataFrame:
         """Everything sent to a store of files, with the batch as ``change_set``."""
         return self.spark.read.format(self.format).options(**self.options).schema(f"{schema}, change_set long").load(self.path)
@@ -64,6 +72,13 @@ class KeyedStore:
 
 def sync_changes(log: DataFrame, store: KeyedStore, batch: str = "batch_id", **retries) -> None:
     """Send a change log (see :func:`tickstream.operators.keyed.change_log`) that was
-    written partitioned by ``batch`` to a store, one batch after another."""
+    written partitioned by ``batch`` to a store.
+
+    A store that overwrites by key gets one batch after another.  In a store of files
+    each batch has its own folder and their order doesn't matter, so one job writes
+    them all."""
+    if store.path:
+        store.send_all(log, batch, **retries)
+        return
     for (n,) in log.select(batch).distinct().orderBy(batch).toLocalIterator():
         store.send(log.where(F.col(batch) == n).drop(batch), n, **retries)
