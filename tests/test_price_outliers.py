@@ -4,10 +4,24 @@ import datetime as dt
 import random
 from statistics import median
 
+import pytest
+
+from tickstream.operators import outliers
 from tickstream.operators.outliers import price_outliers
 
 
-def test_windows_cross_hours(spark):
+def test_quiet_hours_share_a_block(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "BLOCK_TRADES", 50)
+    rows = [("QUIET", h, h, 1.0) for h in range(40)] + [("BUSY", h, 100 * h + i, 1.0) for h in range(4) for i in range(60)]
+    trades = spark.createDataFrame(rows + [(None, None, None, 1.0)], "symbol string, hour long, timestamp long, price double")
+    got = outliers.in_blocks(trades).groupBy("symbol", "block").count().collect()
+    assert sorted(r["count"] for r in got if r["symbol"] == "BUSY") == [60] * 4
+    assert [r["count"] for r in got if r["symbol"] == "QUIET"] == [40] and sum(r["count"] for r in got) == len(rows) + 1
+
+
+@pytest.mark.parametrize("block", [1, 25, 20_000])
+def test_windows_cross_hours(spark, monkeypatch, block):
+    monkeypatch.setattr(outliers, "BLOCK_TRADES", block)
     rng = random.Random(8)
     start = dt.datetime(2026, 3, 2, 9, 0)
     rows = []
