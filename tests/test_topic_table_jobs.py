@@ -197,3 +197,14 @@ def test_repaired_records_join_the_table_and_leave_the_quarantine(spark, base, t
         assert {tuple(r) for r in t.view().collect()} == want
         left = spark.read.parquet(f"{tmp_path}/r{turn}").where("reason <> 'time_out_of_range'")
         assert {(r["topic"], r["partition"], r["offset"]) for r in left.collect()} == {k for k in broken if clean[k][1] is None}
+
+
+def test_lag_report_has_more_tasks_for_more_records(spark, sf001, monkeypatch):
+    from tickstream.operators import wire
+
+    monkeypatch.setattr(wire, "POSITIONS_PER_TASK", 100)
+    rows = sum(spark.read.parquet(f"{sf001}/{name}.parquet").count() for name in ("topic_records", "landed_records"))
+    report = topic.ingest_lag_report(spark, sf001)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {-(-rows // 100)}), REPARTITION_BY_NUM") == 2 and "Broadcast" not in plan
+    assert report.count() > 0

@@ -222,15 +222,23 @@ def trade_lateness(trades: DataFrame) -> DataFrame:
     )
 
 
+#: Landed and archived records that one task of the lag report compares.
+POSITIONS_PER_TASK = 500_000
+
+
 def ingest_lag(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Per topic partition and micro-batch: the records landed, the latest landing
     time, and the shortest, mean and longest lag of a record, in seconds.
 
     A record that several batches landed counts in each; landed records that
     ``records`` lacks are left out.  Both inputs are shuffled once, by position.
+
+    A log of positions takes up to a hundred times its compressed size in memory.  So
+    the number of tasks follows from the number of rows, and nothing is broadcast.
     """
-    times = distinct_records(records.select(*POSITION, "timestamp"))
-    both = landed.join(times, POSITION).dropDuplicates([*POSITION, "batch_id"])
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-(records.count() + landed.count()) // POSITIONS_PER_TASK))
+    times = distinct_records(records.select(*POSITION, "timestamp").repartition(tasks, *POSITION))
+    both = landed.repartition(tasks, *POSITION).hint("merge").join(times, POSITION).dropDuplicates([*POSITION, "batch_id"])
     lag = F.unix_micros("landed_at") - F.unix_micros("timestamp")
     return (
         both.select("topic", "partition", "batch_id", "landed_at", lag.alias("lag"))
