@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tickstream.llm import line_dedup
 from tickstream.llm.license_scan import TEMPLATES, find_licenses, find_notices, long_licenses, scan_licenses
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.mixing import mix_sources
@@ -52,6 +53,21 @@ def test_common_lines_go_everywhere(spark, odd_rows):
     assert any(r[5] for r in expected)
 
 
+def test_lines_are_counted_once_for_all_comparisons_of_texts(spark, monkeypatch):
+    """The texts that are compared come from a scan, not from splitting all lines again."""
+    plans = []
+
+    def compared(docs, **options):
+        plans.append(docs._jdf.queryExecution().optimizedPlan().toString())
+        return docs.withColumn("component_id", F.col("text_hash"))
+
+    monkeypatch.setattr(line_dedup, "near_duplicates", compared)
+    rows = [(i, f"banner\nline {i}", "a", "x") for i in range(12)] + [(20, "banner\nline 1", "a", "x")]
+    got = drop_common_lines(spark.createDataFrame(rows, SCHEMA), copy_percent=80)
+    assert {r["text"] for r in got.collect()} == {f"line {i}" for i in range(12)}
+    assert len(plans) == 1 and "Generate" not in plans[0] and "Aggregate" not in plans[0]
+
+
 def test_quality_measures(spark, odd_rows):
     rows = [*odd_rows, (30, "a b c a b c a b c d#", "a", "x"), (31, "a a a a", "a", "x"), (32, "x y z", "a", "x")]
     rows += [(33, " ".join(f"word{k}" for k in range(60)), "a", "x"), (34, "## %% " * 40 + "one two", "a", "x")]

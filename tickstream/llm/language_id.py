@@ -197,7 +197,7 @@ def label_documents(
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in groups(batch.column(1), 4 << 20):
+            for start, stop in groups(batch.column(1), 2 << 20):
                 names, score = classify(shared.value, batch.column(1).slice(start, stop - start).to_pylist())
                 rows = batch.column(0).slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([rows, pa.array(names, pa.string()), pa.array(score)], names=schema.names)

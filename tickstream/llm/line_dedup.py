@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.common import UPPER, WHITE_SPACE, with_outputs
+from tickstream.llm.common import UPPER, WHITE_SPACE, Scratch, with_outputs
 from tickstream.llm.near_dedup import near_duplicates
 
 
@@ -27,13 +27,24 @@ def line_key(line: Column) -> Column:
 
 def common_among_groups(hashes: DataFrame, common: DataFrame, texts: DataFrame, min_docs: int, percent: int) -> DataFrame:
     """The ``common`` hashes that occur in at least ``min_docs`` groups of texts.
-    Texts are grouped if their five-word shingles agree to ``percent``."""
+    Texts are grouped if their five-word shingles agree to ``percent``.
+
+    Which text holds which common line is written once: every pass of the comparison
+    reads the texts again, and would otherwise split and count all lines again.
+    """
+    scratch = Scratch(texts.sparkSession, "common-lines")
+    common = scratch.write(common, "common")
     holders = hashes.select("text_hash", F.explode(F.array_distinct("hashes")).alias("hash")).join(common, "hash", "left_semi")
-    holders = holders.distinct()
-    compared = texts.join(holders.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    groups = near_duplicates(compared, size=5, percent=percent, ident="text_hash").select("text_hash", "component_id")
+    holders = scratch.write(holders.distinct(), "holders")
+    holding = scratch.write(holders.select("text_hash").distinct(), "holding")
+    scratch.release_shuffles()
+    # Copies of a text share its hash, and so count as one document.
+    compared = texts.join(holding, "text_hash", "left_semi")
+    groups = near_duplicates(compared, size=5, percent=percent, ident="text_hash").select("text_hash", "component_id").distinct()
     counts = holders.join(groups, "text_hash").select("hash", "component_id").distinct().groupBy("hash").agg(F.count("*").alias("n"))
-    return counts.where(F.col("n") >= min_docs).select("hash")
+    found = scratch.write(counts.where(F.col("n") >= min_docs).select("hash"), "common-among-groups")
+    scratch.release_shuffles()
+    return found
 
 
 def drop_common_lines(

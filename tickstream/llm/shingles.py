@@ -46,7 +46,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its different ``size``-word shingles.
     Fewer words count as one shingle; no words, or null, as none."""
-    for start, stop in groups(texts, 4 << 20):
+    for start, stop in groups(texts, 1 << 20):
         rows = pc.fill_null(texts.slice(start, stop - start), "").cast(pa.large_binary()).to_pylist()
         words, at = word_hashes(np.frombuffer(b"\n".join(rows), np.uint8))
         ends = np.searchsorted(at, np.cumsum([len(row) + 1 for row in rows]))
