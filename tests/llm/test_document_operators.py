@@ -18,7 +18,7 @@ from tickstream.llm.language_id import label_documents
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import best_fit, pack, tokenized_pieces
 from tickstream.llm.repeated_passages import cut_repeated_passages
-from tickstream.llm.tokens import WordEncoder, encode
+from tickstream.llm.tokens import WordEncoder, encode, shared_encoder
 
 WORDS = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("n", "r", "st", "lm")]
 
@@ -184,6 +184,14 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer, documents):
         assert got == [e.ids for e in whole]
 
 
+def test_later_tasks_know_the_words_of_earlier_ones(tokenizer, documents, monkeypatch):
+    texts = pa.array([t for _, t in documents[:80]])
+    ids, ends = encode(shared_encoder(tokenizer), texts)
+    monkeypatch.setattr(WordEncoder, "_ids", lambda *_: pytest.fail("a known word is encoded again"))
+    again, ends_again = encode(shared_encoder(tokenizer), texts)
+    assert (ids == again).all() and (ends == ends_again).all() and len(ids)
+
+
 def test_packing_round_trip(spark, tokenizer, documents):
     docs = spark.createDataFrame(documents, "doc_id long, text string").repartition(4)
     pieces = tokenized_pieces(docs, tokenizer, capacity=256).withColumn("offset", F.lit("old"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream.llm.common import join_summary
-from tickstream.llm.tokens import WordEncoder, encode, groups
+from tickstream.llm.tokens import encode, groups, shared_encoder
 
 #: Rows between two entries of a row index; long texts make for large rows.
 INDEX_STRIDE = 1000
@@ -46,7 +46,7 @@ def write_token_files(
     )
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, written = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, written = shared_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             names, texts = batch.column(0), batch.column(1)
             for start, stop in groups(texts):

@@ -62,7 +62,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.flat = np.zeros(1, np.uint32)  # ids of all known words, and one spare place
         self.starts = self.sizes = np.zeros(0, np.int64)
 
@@ -80,36 +80,50 @@ class WordEncoder:
         rows = self._ids(others)
         more = np.fromiter(map(len, rows), np.int64, len(rows))
         sizes = np.concatenate([np.diff(ends, prepend=0), more])
-        self.known.update(zip(plain + others, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.known = pa.concat_arrays([self.known, pa.array(plain + others, pa.large_string())])
         self.starts = np.concatenate([self.starts, len(self.flat) - 1 + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat[:-1], flat, np.fromiter(chain.from_iterable(rows), np.uint32), [0]]).astype(np.uint32)
 
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
         # The tokenizer ignores case, but for special tokens such as <|endoftext|>.
-        words = [w.lower() if w.isascii() and "<|" not in w else w for w in words]
-        marks = [self.marks.get(w[-1:], -1) if w[-2:-1].isalpha() else -1 for w in words]
-        words = [w if mark < 0 else w[:-1] for w, mark in zip(words, marks, strict=True)]
-        new = {w for w in words if w not in self.known}
-        if len(self.known) + len(new) > self.most:
-            self._forget()
-            new = set(words)
-        if new:
-            self._learn(list(new))
-        at, mark = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), np.array(marks, np.int64)
-        sizes = self.sizes[at] + (mark >= 0)
+        plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<|"))
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        marked = pc.match_substring_regex(words, r"\pL[.,]$")
+        stop = pc.ends_with(words, ".").to_numpy(zero_copy_only=False)
+        words = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words)
+        at = pc.index_in(words, self.known)
+        if at.null_count:
+            unknown = words.filter(at.is_null())
+            if len(self.known) + len(new := unknown.unique()) > self.most:
+                self._forget()
+                unknown, new = words, words.unique()
+                at = pa.nulls(len(words), pa.int32())
+            before = len(self.known)
+            self._learn(new.to_pylist())
+            found = pc.add(pc.index_in(unknown, self.known[before:]), pa.scalar(before, pa.int32()))
+            at = pc.replace_with_mask(at, at.is_null(), found)
+        at, marked = at.to_numpy(), marked.to_numpy(zero_copy_only=False)
+        sizes = self.sizes[at] + marked
         flat = gathered(self.flat, self.starts[at], sizes)
-        flat[np.cumsum(sizes)[mark >= 0] - 1] = mark[mark >= 0]
+        flat[np.cumsum(sizes)[marked] - 1] = np.where(stop[marked], self.marks["."], self.marks[","])
         return flat, sizes
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python process runs: most words of a task
+    are known from those before it."""
+    return WordEncoder(path, most=600_000)
+
+
 def encode(encoder: WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, and where each text's ids end.  Null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    flat, sizes = encoder(coded.dictionary.to_pylist())
+    flat, sizes = encoder(coded.dictionary)
     at = coded.indices.to_numpy(zero_copy_only=False)
     ids = gathered(flat, (np.cumsum(sizes) - sizes)[at], sizes[at])
     before = np.concatenate([[0], np.cumsum(sizes[at])])
