@@ -13,7 +13,7 @@ from tickstream.llm.common import WORD, Scratch, read_table
 from tickstream.llm.jobs import default_tokenizer, label_weight
 from tickstream.llm.language_id import UNKNOWN, label_documents
 from tickstream.llm.line_dedup import drop_common_lines
-from tickstream.llm.mixing import mix_sources
+from tickstream.llm.mixing import draw_number, mix_sources, word_count
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import pack, tokenized_pieces
 
@@ -39,10 +39,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each source up to its target; documents taken twice occur twice."""
-    mixed = mix_sources(label_weight(spark, docs, sf_dir), quality=F.col("quality_weight")).where("taken > 0")
+    """Each source up to its target; documents taken twice occur twice.  The mix is
+    made of word counts, and the texts are joined to its result once."""
+    row = ["doc_id", "source", draw_number("doc_id", "text").alias("draw")]
+    sizes = Scratch(spark, "mix").write(docs.select(*row, word_count("text").alias("words")), "sizes")
+    mixed = mix_sources(label_weight(spark, sizes, sf_dir), quality=F.col("quality_weight"), size=F.col("words"), draw=F.col("draw"))
     times = (F.col("taken") / F.col("size")).cast("int")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    # Repeated rows are taken equally often.
+    taken = mixed.where("taken > 0").select(F.struct("doc_id", "source", "draw").alias("row"), times.alias("times")).distinct()
+    found = docs.withColumn("row", F.struct(*row)).join(taken, "row")
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+from tickstream.llm.jobs import label_weight
+from tickstream.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, text string, n_chars int"
 
@@ -32,3 +37,25 @@ def test_texts_in_several_languages_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert got[900] == "aa" and 901 not in got and len(got) == 181
+
+
+def test_texts_are_shuffled_once_for_the_mix(spark, tmp_path):
+    """Made-up rows, some of them without an id or source, some repeated."""
+    rows = [(i, f"{'w ' * (1 + i % 9)}{i}", "ab"[i % 2]) for i in range(300)]
+    rows += [(None, "no id", "a"), (900, "no source", None), (901, None, "a")] + [(902, "twice here", "b")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    spark.createDataFrame([(i, i % 2) for i in range(0, 300, 3)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    whole = mix_sources(label_weight(spark, docs, str(tmp_path)), quality=F.col("quality_weight")).where("taken > 0")
+    want = Counter()
+    for r in whole.collect():
+        want[r["doc_id"], r["text"], r["source"]] += r["taken"] // r["size"]
+    assert Counter(map(tuple, mixed.collect())) == want and None in {i for i, _, _ in want}
+    # Of the plan's lines above the scan of the texts, one is a join.
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(k for k, line in enumerate(plan) if "Relation" in line and "text#" in line)
+    above = [line for k, line in enumerate(plan[:at]) if depth[k] < min(depth[k + 1 : at + 1])]
+    assert sum("Join" in line for line in above) == 1

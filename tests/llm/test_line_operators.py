@@ -66,6 +66,7 @@ def test_lines_are_counted_once_for_all_comparisons_of_texts(spark, monkeypatch)
     got = drop_common_lines(spark.createDataFrame(rows, SCHEMA), copy_percent=80)
     assert {r["text"] for r in got.collect()} == {f"line {i}" for i in range(12)}
     assert len(plans) == 1 and "Generate" not in plans[0] and "Aggregate" not in plans[0]
+    assert "Join" not in plans[0]  # nor are all texts joined again for each comparison
 
 
 def test_quality_measures(spark, odd_rows):

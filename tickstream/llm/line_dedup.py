@@ -29,8 +29,9 @@ def common_among_groups(hashes: DataFrame, common: DataFrame, texts: DataFrame,
     """The ``common`` hashes that occur in at least ``min_docs`` groups of texts.
     Texts are grouped if their five-word shingles agree to ``percent``.
 
-    Which text holds which common line is written once: every pass of the comparison
-    reads the texts again, and would otherwise split and count all lines again.
+    Which text holds which common line is written once, and so are the texts that hold
+    one: every pass of the comparison reads them again, and would otherwise count all
+    lines and shuffle all texts again.
     """
     scratch = Scratch(texts.sparkSession, "common-lines")
     common = scratch.write(common, "common")
@@ -39,10 +40,13 @@ def common_among_groups(hashes: DataFrame, common: DataFrame, texts: DataFrame,
     holding = scratch.write(holders.select("text_hash").distinct(), "holding")
     scratch.release_shuffles()
     # Copies of a text share its hash, and so count as one document.
-    compared = texts.join(holding, "text_hash", "left_semi")
+    compared = scratch.write(texts.join(holding, "text_hash", "left_semi"), "compared")
+    scratch.release_shuffles()
     groups = near_duplicates(compared, size=5, percent=percent, ident="text_hash").select("text_hash", "component_id").distinct()
     counts = holders.join(groups, "text_hash").select("hash", "component_id").distinct().groupBy("hash").agg(F.count("*").alias("n"))
     found = scratch.write(counts.where(F.col("n") >= min_docs).select("hash"), "common-among-groups")
+    for name in ("common", "holders", "holding", "compared"):
+        scratch.drop(name)
     scratch.release_shuffles()
     return found
 
@@ -64,9 +68,9 @@ def drop_common_lines(
     and rows without an id too.  With ``copy_percent``, equal texts and texts whose
     five-word shingles agree to that percentage count as one document instead.
     """
+    lines_of = lambda value: F.split(F.coalesce(value, F.lit("")), "\n", -1)
     wrapped = docs.select(
         F.struct("*").alias("doc"),
-        F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1).alias("lines"),
         # Two hashes name a row; rows that share both have the same lines.
         F.xxhash64(F.col(ident)).alias("id_hash"),
         F.xxhash64(F.col(text)).alias("text_hash"),
@@ -76,7 +80,7 @@ def drop_common_lines(
         key = line_key(line)
         return F.when(F.char_length(key) >= min_chars, F.unhex(F.md5(key)))
 
-    hashes = wrapped.select("id_hash", "text_hash", F.transform("lines", hashed).alias("hashes"))
+    hashes = wrapped.select("id_hash", "text_hash", F.transform(lines_of(F.col("doc").getField(text)), hashed).alias("hashes"))
     common = (
         hashes.select(F.explode(F.array_distinct("hashes")).alias("hash"))
         .where(F.col("hash").isNotNull())
@@ -95,7 +99,9 @@ def drop_common_lines(
         .groupBy("id_hash", "text_hash")
         .agg(F.collect_set("at").alias("drop"))
     )
-    joined = wrapped.join(found, ["id_hash", "text_hash"], "left").select(
+    # Texts are split after the join, so that they are shuffled once and not as lines too.
+    joined = wrapped.join(found, ["id_hash", "text_hash"], "left").withColumn("lines", lines_of(F.col("doc").getField(text)))
+    joined = joined.select(
         "doc",
         "lines",
         F.when(
