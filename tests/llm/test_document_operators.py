@@ -18,6 +18,7 @@ from tickstream.llm.language_id import label_documents
 from tickstream.llm.near_dedup import near_duplicates
 from tickstream.llm.packing import best_fit, pack, tokenized_pieces
 from tickstream.llm.repeated_passages import cut_repeated_passages
+from tickstream.llm.suffixes import equal_windows
 from tickstream.llm.tokens import WordEncoder, encode, shared_encoder
 
 WORDS = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("n", "r", "st", "lm")]
@@ -284,3 +285,22 @@ def test_vectors_of_different_labels_are_never_linked(spark):
 def test_vectors_of_nothing(spark):
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(rows).count() == 0
+
+
+def test_only_what_repeats_is_sorted(monkeypatch):
+    """Made-up bytes: few of the surroundings have a passage in common."""
+    rng = random.Random(6)
+    some = lambda n: bytes(rng.randrange(256) for _ in range(n))
+    shared = some(52)
+    contexts = [some(90) for _ in range(200)] + [some(9) + shared + some(20), shared + some(30), some(4) + shared]
+    lengths = []
+
+    def sorted_windows(text, *rest):
+        lengths.append(len(text))
+        return equal_windows(text, *rest)
+
+    monkeypatch.setattr(repeated_passages, "equal_windows", sorted_windows)
+    found = repeated_passages.earlier_windows(contexts, np.array([*range(200), 7, 9, 5]), 50)
+    assert [i for i, windows in enumerate(found) if windows is not None] == [200, 201]
+    assert found[200].tolist() == [9, 10, 11] and found[201].tolist() == [0, 1, 2]
+    assert lengths == [3 * (len(shared) + 1)]

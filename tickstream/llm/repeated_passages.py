@@ -7,10 +7,10 @@ surroundings of anchors that occur more than once can repeat.
 
 Most of them repeat as a whole, which their digests show.  Bytes are needed only
 where an anchor has different surroundings, and then once for each: they are dealt
-out by anchor, each shard's suffix array is built by induced sorting, and common
-prefixes of neighbouring suffixes show which windows are equal.  Anchors with more
-surroundings than a suffix array should hold are common phrases; their windows are
-dealt out by their own hashes instead.
+out by anchor, and hashes leave out what holds no window twice.  Each shard's suffix
+array is built by induced sorting, and common prefixes of neighbouring suffixes show
+which windows are equal.  Anchors with more surroundings than a suffix array should
+hold are common phrases; their windows are dealt out by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.common import Scratch, join_summary, with_outputs
-from tickstream.llm.shingles import mixed
+from tickstream.llm.shingles import FACTOR, mixed
 from tickstream.llm.suffixes import equal_windows
 from tickstream.llm.tokens import groups
 
@@ -37,21 +37,27 @@ ANCHOR = 24
 MAP_BITS = 29
 #: Bytes per suffix array.
 SHARD_BYTES = 4 << 20
+#: The eighth power of the factor, modulo 2 ** 64.
+_EIGHTH = np.uint64(pow(int(FACTOR), 8, 1 << 64))
 _SALT = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
 
 
+def eights(data: np.ndarray) -> np.ndarray:
+    """A hash of the eight bytes from each place."""
+    level, factor = _SALT[data], np.array([FACTOR])
+    for width in (1, 2, 4):
+        level = level[:-width] * factor + level[width:]
+        factor = factor * factor
+    return level
+
+
 def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each run of windows with the same anchor: its hash, the first window
     and the number of windows."""
     if len(data) < size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    # Hashes of 1, 2, 4, 8 and 16 bytes make those of 24.
-    level, width, factor = _SALT[data], 1, np.array([0x9E3779B97F4A7C15], np.uint64)
-    for _ in range(3):
-        level = level[:-width] * factor + level[width:]
-        factor, width = factor * factor, 2 * width
-    whole = (level[: -2 * width] * factor + level[width:-width]) * factor + level[2 * width :]
-    least = mixed(whole)
+    eight = eights(data)
+    least = mixed((eight[:-16] * _EIGHTH + eight[8:-8]) * _EIGHTH + eight[16:])
     # The lowest hash in each window, by overlapping halves.
     span, reach = size - ANCHOR + 1, 1
     hashes = least
@@ -199,6 +205,53 @@ def judged_by_hash(contexts: DataFrame, size: int) -> DataFrame:
     return contexts.select("anchor", "digest", "first").join(earlier, ["anchor", "digest"], "left")
 
 
+def shared_parts(contexts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts with windows that may occur twice, and for each of them the first
+    such window and the end of the last one.  Hashes tell, so none is missed."""
+    sizes = np.array([len(c) for c in contexts])
+    many = sizes - size + 1
+    owner = np.repeat(np.arange(len(sizes)), many)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many)
+    at = place + (np.cumsum(sizes) - sizes)[owner]
+    eight = eights(np.frombuffer(b"".join(contexts), np.uint8))
+    windows = np.zeros(len(at), np.uint64)
+    for step in [*range(0, size - 8, 8), size - 8]:
+        windows = windows * _EIGHTH + eight[at + step]
+    order = np.argsort(windows)
+    equal = np.flatnonzero(windows[order[1:]] == windows[order[:-1]])
+    twice = np.zeros(len(at), bool)
+    twice[order[equal]] = twice[order[equal + 1]] = True
+    owner, place = owner[twice], place[twice]
+    edge = np.flatnonzero(np.diff(owner, prepend=-1))
+    return owner[edge], place[edge], place[np.append(edge[1:], len(place))[: len(edge)] - 1] + size
+
+
+def earlier_windows(contexts: list[bytes], first: np.ndarray, size: int) -> list[np.ndarray | None]:
+    """For each context the windows that one with a smaller ``first`` has as well."""
+    lists: list[np.ndarray | None] = [None] * len(contexts)
+    used, low, high = shared_parts(contexts, size)
+    if not len(used):
+        return lists
+    sizes, first = high - low, first[used]
+    parts = [contexts[i][a:b] for i, a, b in zip(used.tolist(), low.tolist(), high.tolist(), strict=True)]
+    data = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    string = data.astype(np.uint16) + np.uint16(1)
+    string[starts + sizes] = 0
+    owner = np.repeat(np.arange(len(parts)), sizes + 1)
+    valid = np.arange(len(data)) + size <= (starts + sizes)[owner]
+    order, new = equal_windows(string, data, valid, size)
+    least = np.minimum.reduceat(first[owner[order]], np.flatnonzero(new))
+    earlier = order[least[np.cumsum(new) - 1] < first[owner[order]]]
+    earlier.sort()
+    at = owner[earlier]
+    cuts = np.flatnonzero(np.diff(at, prepend=-1))
+    windows = np.split((earlier - starts[at] + low[at]).astype(np.int32), cuts[1:]) if len(cuts) else []
+    for i, places in zip(used[at[cuts]].tolist(), windows, strict=True):
+        lists[i] = places
+    return lists
+
+
 def judged_contexts(contexts: DataFrame, size: int) -> DataFrame:
     """For each different context (``anchor``, ``digest``, ``first`` document,
     ``context``) the windows that an earlier document has as well."""
@@ -206,24 +259,8 @@ def judged_contexts(contexts: DataFrame, size: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sharded(batches):
-            sizes = np.array([len(r[1]) for r in rows])
             first = np.array([r[2] for r in rows])
-            data = np.frombuffer(b"\0".join(r[1] for r in rows) + b"\0", np.uint8)
-            starts = np.cumsum(sizes + 1) - sizes - 1
-            string = data.astype(np.uint16) + np.uint16(1)
-            string[starts + sizes] = 0
-            owner = np.repeat(np.arange(len(rows)), sizes + 1)
-            valid = np.arange(len(data)) + size <= (starts + sizes)[owner]
-            order, new = equal_windows(string, data, valid, size)
-            least = np.minimum.reduceat(first[owner[order]], np.flatnonzero(new))
-            earlier = order[least[np.cumsum(new) - 1] < first[owner[order]]]
-            earlier.sort()
-            at = owner[earlier]
-            cuts = np.flatnonzero(np.diff(at, prepend=-1))
-            windows = np.split((earlier - starts[at]).astype(np.int32), cuts[1:]) if len(cuts) else []
-            lists: list = [None] * len(rows)
-            for i, places in zip(at[cuts], windows, strict=True):
-                lists[i] = places
+            lists = earlier_windows([r[1] for r in rows], first, size)
             columns = [pa.array([r[0] for r in rows]), pa.array([r[3] for r in rows], pa.int64()), pa.array(first), pa.array(lists, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, names=["anchor", "digest", "first", "earlier"])
 
