@@ -6,6 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from tickstream.llm.common import Scratch
 from tickstream.llm.jobs import label_weight
 from tickstream.llm.mixing import mix_sources
 
@@ -27,6 +28,24 @@ def test_boilerplate_goes_from_short_pages_but_copies_stay(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_boilerplate_goes_without_python_workers(spark, monkeypatch):
+    """Made-up pages under one banner, and near copies of a page."""
+    plans, write = [], Scratch.write
+
+    def recorded(self, df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, df, name)
+
+    monkeypatch.setattr(Scratch, "write", recorded)
+    page = " ".join(f"p{i}" for i in range(60))
+    texts = [f"banner\nown {i}" for i in range(12)] + [f"{page}\nlast {i}" for i in range(12)]
+    rows = [(i, text, len(text)) for i, text in enumerate(texts)]
+    got = corpus_pipeline.drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA).repartition(2), "")
+    plans.append(got._jdf.queryExecution().optimizedPlan().toString())
+    assert {r["text"] for r in got.collect()} == {text.removeprefix("banner\n") for text in texts}
+    assert len(plans) > 5 and not [plan for plan in plans if "Arrow" in plan or "Python" in plan]
+
+
 def test_texts_in_several_languages_stay(spark):
     """Made-up languages without common syllables."""
     rng = random.Random(2)

@@ -16,6 +16,7 @@ from tickstream.llm.components import connected_components
 from tickstream.llm.embedding_dedup import near_duplicate_vectors
 from tickstream.llm.language_id import label_documents
 from tickstream.llm.near_dedup import near_duplicates
+from tickstream.llm.sketches import Sketches
 from tickstream.llm.packing import best_fit, pack, tokenized_pieces
 from tickstream.llm.repeated_passages import cut_repeated_passages
 from tickstream.llm.suffixes import equal_windows
@@ -108,6 +109,18 @@ def test_variants_around_the_threshold_lose_no_link(spark, monkeypatch, rows):
     assert 1 < len(set(want.values())) < len(texts)
 
 
+def test_sketches_find_the_same_groups(spark, documents):
+    """Made-up variants of one text are added, many of them close to the threshold."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    edited = lambda: " ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.03 else word for word in base)
+    rows = documents + [(1000 + i, edited()) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted(map(tuple, near_duplicates(docs, size=3, percent=85, **o).collect()), key=repr) for o in ({}, {"banding": Sketches()})]
+    assert found[0] == found[1]
+    assert 1 < len({r[3] for r in found[0] if r[0] and r[0] >= 1000}) < 150
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.common import UPPER, WHITE_SPACE, Scratch, with_outputs
 from tickstream.llm.near_dedup import near_duplicates
+from tickstream.llm.sketches import Sketches
 
 
 def line_key(line: Column) -> Column:
@@ -42,7 +43,8 @@ def common_among_groups(hashes: DataFrame, common: DataFrame, texts: DataFrame,
     # Copies of a text share its hash, and so count as one document.
     compared = scratch.write(texts.join(holding, "text_hash", "left_semi"), "compared")
     scratch.release_shuffles()
-    groups = near_duplicates(compared, size=5, percent=percent, ident="text_hash").select("text_hash", "component_id").distinct()
+    groups = near_duplicates(compared, size=5, percent=percent, banding=Sketches(), ident="text_hash")
+    groups = groups.select("text_hash", "component_id").distinct()
     counts = holders.join(groups, "text_hash").select("hash", "component_id").distinct().groupBy("hash").agg(F.count("*").alias("n"))
     found = scratch.write(counts.where(F.col("n") >= min_docs).select("hash"), "common-among-groups")
     for name in ("common", "holders", "holding", "compared"):
